@@ -116,7 +116,7 @@ def decode_login_messages(messages: DataFrame) -> DataFrame:
     return messages.select(
         *[c for c in MESSAGE_COLUMNS if c in messages.columns],
         F.coalesce(ok, F.lit(False)).alias("accepted"),
-        F.try_cast(F.col("msg_key"), "bigint").alias("id"),
+        F.col("msg_key").try_cast("bigint").alias("id"),
         F.try_variant_get(v, "$.login", "string").alias("login"),
         balance.alias("balance"),
         reg.alias("registration_time"),
@@ -127,7 +127,7 @@ def decode_login_messages(messages: DataFrame) -> DataFrame:
 def store_once(decoded: DataFrame) -> DataFrame:
     """One row per message key from its earliest accepted message
     (published_at, msg_partition, msg_offset); unkeyed messages once per
-    distinct payload with a null id."""
+    distinct payload with a null id. ``store_key`` names the stored unit."""
     accepted = decoded.filter("accepted")
     dedupe_key = F.when(F.col("msg_key").isNotNull(), F.concat(F.lit("k"), "msg_key")).otherwise(
         F.concat(F.lit("p"), "payload")
@@ -135,9 +135,9 @@ def store_once(decoded: DataFrame) -> DataFrame:
     order = F.struct("published_at", "msg_partition", "msg_offset")
     row = F.struct(*LOGIN_COLUMNS)
     return (
-        accepted.groupBy(dedupe_key.alias("_k"))
+        accepted.groupBy(dedupe_key.alias("store_key"))
         .agg(F.min_by(row, order).alias("_r"))
-        .select(*[F.col(f"_r.{c}").alias(c) for c in LOGIN_COLUMNS])
+        .select(*[F.col(f"_r.{c}").alias(c) for c in LOGIN_COLUMNS], "store_key")
     )
 
 

@@ -125,3 +125,15 @@ SELECT COUNT(*) AS total_rows,
        COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM user_events)) AS repeated_rows
 FROM user_events
 """
+
+
+def maintain_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the event table into a fresh states table and serve the merged
+    metrics from it."""
+    from tessera.session import scratch_path
+    from tessera.streaming.metrics import event_stream, maintain_daily_metrics as maintain, serve_daily_metrics
+
+    use_utc(spark)
+    out = scratch_path(spark, "daily-metrics")
+    maintain(event_stream(spark, root, "user_events.parquet"), f"{out}/states", f"{out}/checkpoint")
+    return serve_daily_metrics(spark, f"{out}/states")
