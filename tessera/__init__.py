@@ -6,3 +6,11 @@ Every operator is a ``DataFrame -> DataFrame`` function; I/O lives in
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming", "session"]
+
+from pyspark import cloudpickle as _cloudpickle
+
+import tessera as _self
+
+# Python stages (page extraction) ship this package's code with each task,
+# so executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_self)
