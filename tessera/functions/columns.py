@@ -38,8 +38,8 @@ def calendar_parts(
     """Add ``day_of_week`` (1 = Sunday .. 7) and ``transaction_month``.
 
     ``month_part="month"`` gives the calendar month; ``"dayofmonth"`` gives the
-    day of the month under the same column name, as the original monthly
-    report actually computed.
+    day of the month under the same column name, which is what the
+    day-of-month spend report groups by.
     """
     part = {"month": F.month, "dayofmonth": F.dayofmonth}[month_part]
     return df.withColumn("day_of_week", F.dayofweek(date_col)).withColumn(

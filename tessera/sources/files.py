@@ -42,10 +42,15 @@ def write_report(df: DataFrame, root: str, as_of: dt.date | dt.datetime | str) -
 
 def append_sorted(df: DataFrame, path: str, time_col: str, order_by: list[str] = ()) -> None:
     """Append to a date-partitioned table, sorted by time (and keys) within
-    each file; duplicates are kept."""
+    each file; duplicates are kept.
+
+    Rows are range-partitioned on ``(day, time)``, so a busy day is spread
+    over several tasks (each writing its own sorted file) instead of landing
+    in one, and each task writes few day folders.
+    """
     (
         df.withColumn("event_day", F.to_date(time_col))
-        .repartition("event_day")
+        .repartitionByRange("event_day", time_col)
         .sortWithinPartitions("event_day", time_col, *order_by)
         .write.mode("append")
         .partitionBy("event_day")

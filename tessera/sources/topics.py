@@ -9,9 +9,11 @@ key and value columns renamed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.upserts import number_within
+
 MESSAGE_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, msg_key string, payload string, published_at timestamp"
 )
@@ -48,13 +50,12 @@ def publish(
 
     Keyed messages go to the partition of their key's hash, unkeyed ones by
     payload hash; offsets continue after the partition's current last offset
-    in ``existing``. Offsets are numbered per partition of the topic, which
-    is the unit a broker orders by as well.
+    in ``existing``. Offsets are dense per partition of the topic, the unit a
+    broker orders by, and are numbered across many tasks, so a topic with few
+    partitions does not funnel the publish through few tasks.
     """
     part = F.pmod(F.hash(F.coalesce("msg_key", "payload")), F.lit(partitions)).cast("int")
-    staged = messages.withColumn("msg_partition", part)
-    position = F.row_number().over(Window.partitionBy("msg_partition").orderBy("msg_key", "payload")) - 1
-    staged = staged.withColumn("_pos", position)
+    staged = number_within(messages.withColumn("msg_partition", part), "msg_partition", "_pos")
     if existing is not None:
         last = existing.filter(F.col("topic") == topic).groupBy("msg_partition").agg(
             F.max("msg_offset").alias("_last")

@@ -1,8 +1,10 @@
 """Keyed updates and surrogate ids."""
 
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
-from tessera.operators.upserts import assign_ids, dedupe, upsert_columns, upsert_rows
+from tessera.operators.upserts import assign_ids, dedupe, number_within, upsert_columns, upsert_rows
 
 
 def test_upsert_rows_is_idempotent(spark):
@@ -31,3 +33,16 @@ def test_dedupe_picks_smallest_order(spark):
     df = spark.createDataFrame([("k", 3, "c"), ("k", 1, "a"), ("j", 2, "b")], "k string, o long, v string")
     out = sorted(map(tuple, dedupe(df, ["k"], [F.col("o")]).collect()))
     assert out == [("j", 2, "b"), ("k", 1, "a")]
+
+
+def test_number_within_is_dense_per_group(spark):
+    # A hot group (g = 0) holds most rows and a null group is its own value.
+    rows = [(i, 0 if i % 4 else (None if i % 8 == 0 else i % 3)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "x long, g int").repartition(9)
+    got = defaultdict(list)
+    for r in number_within(df, "g", "pos").collect():
+        got[r["g"]].append(r["pos"])
+    want = defaultdict(int)
+    for _, g in rows:
+        want[g] += 1
+    assert {g: sorted(p) for g, p in got.items()} == {g: list(range(n)) for g, n in want.items()}
