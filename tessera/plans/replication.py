@@ -113,7 +113,7 @@ def ingest_logins(spark: SparkSession, root: str) -> DataFrame:
 def ingest_login_rejects(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     paths = consume_logins(spark, root, scratch_path(spark, "ingest-logins"), "topic_messages.parquet")
-    return spark.read.parquet(paths["rejects"]).select(*S.REJECT_COLUMNS)
+    return S.rejects_table(spark, paths["rejects"])
 
 
 def ingest_user_events(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +122,7 @@ def ingest_user_events(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "ingest-events")
     stream = read_topic_stream(spark, root, ACTIVITY_TOPIC, "topic_messages.parquet")
     S.ingest_user_events(stream, f"{out}/events", f"{out}/rejects", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/events").select("username", "event_type", "event_time")
+    return S.events_table(spark, f"{out}/events")
 
 
 def activity_daily_metrics(spark: SparkSession, root: str) -> DataFrame:

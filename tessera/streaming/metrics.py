@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.metrics import daily_metric_states, merge_daily_metrics
-from tessera.streaming.common import run_available, write_batch_partition
+from tessera.streaming.common import read_or_empty, run_available, write_batch_partition
 
 EVENT_SCHEMA = "user_id bigint, event_type string, point_spent bigint, event_time timestamp"
+STATES_TABLE_SCHEMA = (
+    "event_date date, event_type string, user_bucket bigint, user_bitmap binary, points bigint, "
+    "actions bigint, batch_id bigint"
+)
 
 
 def event_stream(spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,4 +40,4 @@ def maintain_daily_metrics(stream: DataFrame, states_path: str, checkpoint: str)
 
 def serve_daily_metrics(spark: SparkSession, states_path: str) -> DataFrame:
     """Merged daily metrics from the stored states."""
-    return merge_daily_metrics(spark.read.parquet(states_path).drop("batch_id"))
+    return merge_daily_metrics(read_or_empty(spark, states_path, STATES_TABLE_SCHEMA).drop("batch_id"))

@@ -19,6 +19,8 @@ LOGIN_TABLE_SCHEMA = (
     "purchase_date timestamp, store_key string, batch_id bigint"
 )
 REJECT_COLUMNS = ["msg_partition", "msg_offset", "payload"]
+REJECTS_TABLE_SCHEMA = "msg_partition int, msg_offset bigint, payload string, batch_id bigint"
+EVENTS_TABLE_SCHEMA = "username string, event_type string, event_time timestamp, batch_id bigint"
 
 
 def ingest_logins(stream: DataFrame, target: str, rejects: str, checkpoint: str) -> None:
@@ -46,6 +48,16 @@ def login_table(spark: SparkSession, target: str) -> DataFrame:
     return read_or_empty(spark, target, LOGIN_TABLE_SCHEMA).select(*LOGIN_COLUMNS)
 
 
+def rejects_table(spark: SparkSession, rejects: str) -> DataFrame:
+    """The quarantined messages (empty when none was rejected)."""
+    return read_or_empty(spark, rejects, REJECTS_TABLE_SCHEMA).select(*REJECT_COLUMNS)
+
+
+def events_table(spark: SparkSession, target: str) -> DataFrame:
+    """The consumed activity events (empty when none was accepted)."""
+    return read_or_empty(spark, target, EVENTS_TABLE_SCHEMA).select("username", "event_type", "event_time")
+
+
 def ingest_user_events(stream: DataFrame, target: str, rejects: str, checkpoint: str) -> None:
     """Consume activity messages into ``username, event_type, event_time``
     rows; unkeyed replays are stored again, each batch once."""
