@@ -78,3 +78,13 @@ def archive_report(users: DataFrame, as_of: str | dt.datetime) -> DataFrame:
         "archived_users_count",
         F.coalesce("archived_user_ids", F.array().cast("array<bigint>")).alias("archived_user_ids"),
     )
+
+
+def archived_user_ids(users: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """The report's id list as a table, one row per archived user:
+    ``date, user_id``. Unlike the one-row report it has no size limit, so it
+    is the form to read when millions of users qualify."""
+    return users.select(
+        format_time(timestamp_literal(as_of), "yyyy-MM-dd").alias("date"),
+        F.col("user_id").cast("long").alias("user_id"),
+    ).distinct()

@@ -95,6 +95,43 @@ def clean_sales(raw: DataFrame, month_part: str = "month") -> DataFrame:
     )
 
 
+# Repaired column and the name of its repair count.
+REPAIR_COUNTS = {
+    "item": "items_restored",
+    "total_spent": "totals_imputed",
+    "quantity": "quantities_imputed",
+    "price_per_unit": "prices_imputed",
+}
+
+
+def repair_summary(raw: DataFrame) -> DataFrame:
+    """One row counting what :func:`clean_sales` does to the raw lines.
+
+    ``raw_rows``; per repaired column, the rows where it was null and the
+    repair filled it (also when the row is dropped later for another missing
+    number); ``dropped_rows`` still incomplete after repair; ``clean_rows``
+    kept. Computed in the same single pass as the cleaning itself.
+    """
+    typed = require_columns(raw.select(*SALES_COLUMNS), REQUIRED)
+    flagged = typed.withColumns({f"_null_{c}": F.col(c).isNull() for c in REPAIR_COUNTS})
+    catalog = product_catalog(typed)
+    repaired = (
+        flagged.transform(lambda d: restore_item_names(d, catalog))
+        .transform(impute_total)
+        .transform(impute_quantity)
+        .transform(impute_price)
+    )
+    complete = F.lit(True)
+    for c in COMPLETE:
+        complete = complete & F.col(c).isNotNull()
+    return repaired.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        *[F.count_if(F.col(f"_null_{c}") & F.col(c).isNotNull()).alias(n) for c, n in REPAIR_COUNTS.items()],
+        F.count_if(~complete).alias("dropped_rows"),
+        F.count_if(complete).alias("clean_rows"),
+    )
+
+
 def avg_spend(sales: DataFrame, key: str, name: str = "avg_total_spent", ordered: bool = False) -> DataFrame:
     """Mean ``total_spent`` per ``key`` rounded half-up to 2 places."""
     out = sales.groupBy(key).agg(F.round(F.avg("total_spent"), 2).alias(name))

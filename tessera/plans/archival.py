@@ -48,13 +48,19 @@ def archive_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFr
     return A.archive_report(_dormant(_docs(spark, root), as_of), as_of)
 
 
+def archived_user_ids(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The archived users of a run as a table of ``date, user_id``."""
+    return A.archived_user_ids(_dormant(_docs(spark, root), as_of), as_of)
+
+
 def run_archive(
     spark: SparkSession, docs: DataFrame, archive: DataFrame | None, out: str, as_of: str = AS_OF
 ) -> tuple[str, str]:
     """One archival run: upsert every document of a dormant user into the
     archive by ``_id`` and write the dated report (also when nobody
     qualifies). The source is only read. The new archive version goes to
-    ``<out>/archive`` and the report to ``<out>/reports/<date>``; returns both
+    ``<out>/archive``, the report to ``<out>/reports/<date>`` and its ids, as
+    a table, to ``<out>/reports/<date>-user-ids``; returns the first two
     paths. Running again with the same ``as_of`` yields the same archive and
     report."""
     dormant = _dormant(docs, as_of).cache()
@@ -65,6 +71,7 @@ def run_archive(
     upsert_rows(archive, changes, "_id").write.mode("overwrite").parquet(archive_path)
     report = A.archive_report(dormant, as_of)
     report_path = write_report(report, out, dt.datetime.fromisoformat(as_of))
+    A.archived_user_ids(dormant, as_of).write.mode("overwrite").parquet(f"{report_path}-user-ids")
     dormant.unpersist()
     return archive_path, report_path
 
@@ -103,3 +110,6 @@ SELECT '2024-04-01' AS date, COUNT(*) AS archived_users_count,
        COALESCE(list_sort(list(user_id)), []::BIGINT[]) AS archived_user_ids
 FROM dormant
 """
+ARCHIVED_USER_IDS_SQL = _ACTIVITY_SQL + """
+SELECT DISTINCT '2024-04-01' AS date, user_id FROM dormant
+"""

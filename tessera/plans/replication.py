@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import replication as P
 from tessera.functions import event_day
+from tessera.operators.metrics import duplicate_audit
 from tessera.session import scratch_path, use_utc
 from tessera.sources.tables import read_table
 from tessera.sources.topics import publish, read_topic, read_topic_stream
@@ -125,6 +126,12 @@ def ingest_user_events(spark: SparkSession, root: str) -> DataFrame:
     return S.events_table(spark, f"{out}/events")
 
 
+def replica_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-row repeats in the replicated login table: keys are stored once,
+    but differently written payloads of one unkeyed login can still repeat."""
+    return duplicate_audit(ingest_logins(spark, root))
+
+
 def activity_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Daily distinct users and actions per type over the consumed activity
     events (the consumer's accepted rows, replays included)."""

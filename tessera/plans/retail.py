@@ -66,6 +66,11 @@ def sales_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_audit(_raw(spark, root))
 
 
+def sales_repair_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How many raw lines had each number or name repaired, dropped or kept."""
+    return R.repair_summary(_raw(spark, root))
+
+
 _CATALOG_SQL = """
 catalog AS (
   SELECT category, item, MIN(price_per_unit) AS price_per_unit FROM retail_txns
@@ -139,3 +144,28 @@ SELECT COUNT(*) AS total_rows,
        COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM retail_txns)) AS repeated_rows
 FROM retail_txns
 """
+
+SALES_REPAIR_SUMMARY_SQL = "WITH " + _CATALOG_SQL + """,
+restored AS (
+  SELECT r.* EXCLUDE (item), r.item IS NULL AS null_item, r.total_spent IS NULL AS null_total,
+         r.quantity IS NULL AS null_quantity, r.price_per_unit IS NULL AS null_price,
+         COALESCE(r.item, l.catalog_item) AS item
+  FROM retail_txns r LEFT JOIN lookup l
+    ON r.category = l.category AND r.price_per_unit = l.price_per_unit),
+t AS (SELECT * EXCLUDE (total_spent), COALESCE(total_spent, price_per_unit * quantity) AS total_spent FROM restored),
+q AS (SELECT * EXCLUDE (quantity),
+        COALESCE(quantity, CASE WHEN price_per_unit <> 0 THEN round(total_spent / price_per_unit, 0) END) AS quantity
+      FROM t),
+p AS (SELECT * EXCLUDE (price_per_unit),
+        COALESCE(price_per_unit, CASE WHEN quantity <> 0 THEN round(total_spent / quantity, 2) END) AS price_per_unit
+      FROM q)
+SELECT COUNT(*) AS raw_rows,
+       COUNT(*) FILTER (WHERE null_item AND item IS NOT NULL) AS items_restored,
+       COUNT(*) FILTER (WHERE null_total AND total_spent IS NOT NULL) AS totals_imputed,
+       COUNT(*) FILTER (WHERE null_quantity AND quantity IS NOT NULL) AS quantities_imputed,
+       COUNT(*) FILTER (WHERE null_price AND price_per_unit IS NOT NULL) AS prices_imputed,
+       COUNT(*) FILTER (WHERE quantity IS NULL OR total_spent IS NULL OR price_per_unit IS NULL) AS dropped_rows,
+       COUNT(*) FILTER (WHERE quantity IS NOT NULL AND total_spent IS NOT NULL AND price_per_unit IS NOT NULL)
+         AS clean_rows
+FROM p
+"""
