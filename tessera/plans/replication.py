@@ -173,3 +173,74 @@ MARK_SENT_SQL = """
 SELECT id, sent_to_kafka OR (NOT sent_to_kafka AND id IN (SELECT id FROM user_logins)) AS sent_to_kafka
 FROM login_status
 """
+
+_JSON_NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+
+def _field_is(field: str, types: str) -> str:
+    return f"coalesce(json_type(payload, '$.{field}'), 'NULL') IN {types}"
+
+
+_LOGINS_DECODED_SQL = f"""
+logins AS (
+  SELECT *,
+         CASE WHEN json_valid(payload) THEN
+           json_type(payload) = 'OBJECT'
+           AND {_field_is('login', "('VARCHAR', 'NULL')")}
+           AND {_field_is('balance', "('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')")}
+           AND {_field_is('registration_time', "('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')")}
+           AND {_field_is('purchase_date', "('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')")}
+         ELSE false END AS well_formed
+  FROM topic_messages WHERE topic = 'logins_replica'),
+decoded AS (
+  SELECT *,
+         CASE WHEN well_formed THEN json_extract_string(payload, '$.login') END AS login,
+         CASE WHEN well_formed THEN TRY_CAST(round(TRY_CAST(json_extract_string(payload, '$.balance')
+              AS DECIMAL(38, 10)), 2) AS DECIMAL(9, 2)) END AS balance,
+         CASE WHEN well_formed THEN to_timestamp(floor(CAST(json_extract_string(payload, '$.registration_time')
+              AS DOUBLE))) END AS registration_time,
+         CASE WHEN well_formed THEN to_timestamp(floor(CAST(json_extract_string(payload, '$.purchase_date')
+              AS DOUBLE))) END AS purchase_date,
+         CASE WHEN well_formed THEN NOT (json_type(payload, '$.balance') IN {_JSON_NUMBER}
+           AND TRY_CAST(round(TRY_CAST(json_extract_string(payload, '$.balance') AS DECIMAL(38, 10)), 2)
+                        AS DECIMAL(9, 2)) IS NULL) ELSE false END AS accepted
+  FROM logins),
+stored AS (
+  SELECT TRY_CAST(msg_key AS BIGINT) AS id, login, balance, registration_time, purchase_date
+  FROM (SELECT *, ROW_NUMBER() OVER (
+          PARTITION BY CASE WHEN msg_key IS NOT NULL THEN 'k' || msg_key ELSE 'p' || payload END
+          ORDER BY published_at, msg_partition, msg_offset) AS rn
+        FROM decoded WHERE accepted)
+  WHERE rn = 1)
+"""
+
+INGEST_LOGINS_SQL = "WITH " + _LOGINS_DECODED_SQL + "SELECT * FROM stored"
+INGEST_LOGIN_REJECTS_SQL = (
+    "WITH " + _LOGINS_DECODED_SQL + "SELECT msg_partition, msg_offset, payload FROM decoded WHERE NOT accepted"
+)
+RECONCILE_REPLICATION_SQL = "WITH " + _LOGINS_DECODED_SQL + """
+SELECT s.n AS source_rows, t.n AS target_rows, s.n = t.n AS counts_match
+FROM (SELECT COUNT(*) AS n FROM user_logins) s, (SELECT COUNT(*) AS n FROM stored) t
+"""
+
+_ACTIVITY_SQL = f"""
+activity AS (
+  SELECT json_extract_string(payload, '$.user') AS username,
+         json_extract_string(payload, '$.event') AS event_type,
+         to_timestamp(floor(CAST(json_extract_string(payload, '$.timestamp') AS DOUBLE))) AS event_time
+  FROM topic_messages
+  WHERE topic = 'activity'
+    AND CASE WHEN json_valid(payload) THEN
+          json_type(payload) = 'OBJECT'
+          AND json_type(payload, '$.user') = 'VARCHAR'
+          AND json_type(payload, '$.event') = 'VARCHAR'
+          AND json_type(payload, '$.timestamp') IN {_JSON_NUMBER}
+        ELSE false END)
+"""
+
+INGEST_USER_EVENTS_SQL = "WITH " + _ACTIVITY_SQL + "SELECT * FROM activity"
+ACTIVITY_DAILY_METRICS_SQL = "WITH " + _ACTIVITY_SQL + """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, event_type,
+       COUNT(DISTINCT username) AS unique_users, COUNT(*) AS total_actions
+FROM activity GROUP BY 1, 2 ORDER BY 1, 2
+"""
