@@ -181,7 +181,7 @@ def _field_is(field: str, types: str) -> str:
     return f"coalesce(json_type(payload, '$.{field}'), 'NULL') IN {types}"
 
 
-_LOGINS_DECODED_SQL = f"""
+LOGIN_CONSUMER_CTES_SQL = f"""
 logins AS (
   SELECT *,
          CASE WHEN json_valid(payload) THEN
@@ -214,11 +214,11 @@ stored AS (
   WHERE rn = 1)
 """
 
-INGEST_LOGINS_SQL = "WITH " + _LOGINS_DECODED_SQL + "SELECT * FROM stored"
+INGEST_LOGINS_SQL = "WITH " + LOGIN_CONSUMER_CTES_SQL + "SELECT * FROM stored"
 INGEST_LOGIN_REJECTS_SQL = (
-    "WITH " + _LOGINS_DECODED_SQL + "SELECT msg_partition, msg_offset, payload FROM decoded WHERE NOT accepted"
+    "WITH " + LOGIN_CONSUMER_CTES_SQL + "SELECT msg_partition, msg_offset, payload FROM decoded WHERE NOT accepted"
 )
-RECONCILE_REPLICATION_SQL = "WITH " + _LOGINS_DECODED_SQL + """
+RECONCILE_REPLICATION_SQL = "WITH " + LOGIN_CONSUMER_CTES_SQL + """
 SELECT s.n AS source_rows, t.n AS target_rows, s.n = t.n AS counts_match
 FROM (SELECT COUNT(*) AS n FROM user_logins) s, (SELECT COUNT(*) AS n FROM stored) t
 """
@@ -244,3 +244,11 @@ SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, event_type,
        COUNT(DISTINCT username) AS unique_users, COUNT(*) AS total_actions
 FROM activity GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+RELAY_OUTBOX_SQL = """
+SELECT id, login, CAST(balance AS DOUBLE) AS balance,
+       epoch_us(registration_time) / 1e6 AS registration_time,
+       epoch_us(purchase_date) / 1e6 AS purchase_date
+FROM user_logins
+WHERE id NOT IN (SELECT id FROM login_status WHERE sent_to_kafka)
+"""
