@@ -163,11 +163,18 @@ def retention_by_cohort(events: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def approx_daily_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct users per day and type, for cheap dashboards."""
+def approx_daily_users(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct users per day and type, for cheap dashboards.
+
+    Uses HLL sketches (``hll_sketch_agg``): small groups are kept as exact
+    lists of hashed ids, so a group of a few users is counted exactly, and
+    large groups have a relative standard error of about ``1.04 / 2**(k/2)``
+    (0.8% at the default ``k = 14``). Sketches aggregate partially on the map
+    side and merge across batches with ``hll_union_agg``.
+    """
     return (
         events.groupBy(event_day("event_time").alias("event_date"), "event_type")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_unique_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("approx_unique_users"))
         .orderBy("event_date", "event_type")
     )
 

@@ -1,10 +1,14 @@
 """Event metrics: retention boundaries, state merging and expiry."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics as M
+from tessera.streaming.common import write_batch_partition
+from tessera.streaming.metrics import event_stream, maintain_daily_metrics, serve_daily_metrics
+from tests.conftest import data_dir, duck
 
 SCHEMA = "user_id long, event_type string, point_spent long, event_time timestamp"
 
@@ -59,3 +63,39 @@ def test_expiry_removes_rows_exactly_at_deadline(spark):
 def test_duplicate_audit_counts_null_and_nan_rows_as_equal(spark):
     df = spark.createDataFrame([(1, None, float("nan")), (1, None, float("nan")), (2, "a", 1.0)], "a long, b string, c double")
     assert M.duplicate_audit(df).collect()[0] == (3, 2, 1)
+
+
+def test_approx_daily_users_within_five_percent_of_exact(spark):
+    root = f"{data_dir()}/sf0.01"
+    events = spark.read.parquet(f"{root}/user_events.parquet")
+    approx = {(r[0], r[1]): r[2] for r in M.approx_daily_users(events).collect()}
+    exact = dict(
+        ((d, t), n)
+        for d, t, n in duck(root)
+        .execute("SELECT CAST(event_time AS DATE), event_type, COUNT(DISTINCT user_id) FROM user_events GROUP BY 1, 2")
+        .fetchall()
+    )
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_stream_restart_and_replay_equal_one_pass(spark, tmp_dir):
+    rows = [(u % 5, "view" if u % 2 else "buy", u, ts("2024-01-01 10:00") + dt.timedelta(hours=u)) for u in range(60)]
+    events = spark.createDataFrame(rows, SCHEMA)
+    inbox = f"{tmp_dir}/events"
+    for k in range(3):
+        events.filter(F.col("point_spent") % 3 == k).coalesce(1).write.mode("append").parquet(inbox)
+    files = sorted(f for f in os.listdir(inbox) if f.endswith(".parquet"))
+    late = f"{tmp_dir}/late"
+    os.makedirs(late)
+    os.rename(f"{inbox}/{files[-1]}", f"{late}/{files[-1]}")
+    states, ckpt = f"{tmp_dir}/states", f"{tmp_dir}/ckpt"
+    maintain_daily_metrics(event_stream(spark, inbox, max_files_per_trigger=1), states, ckpt)
+    os.rename(f"{late}/{files[-1]}", f"{inbox}/{files[-1]}")
+    maintain_daily_metrics(event_stream(spark, inbox, max_files_per_trigger=1), states, ckpt)
+    expected = M.daily_metrics(events).collect()
+    assert serve_daily_metrics(spark, states).collect() == expected
+    # Replaying a batch rewrites its own partition and changes nothing.
+    replay = M.daily_metric_states(spark.read.parquet(f"{inbox}/{files[0]}"))
+    write_batch_partition(replay, states, 0)
+    assert serve_daily_metrics(spark, states).collect() == expected
