@@ -99,3 +99,14 @@ def test_link_following_matches_brute_force(spark):
         spark.createDataFrame([(s,) for s in seeds], "seed_url string"),
     ).collect()
     assert {tuple(r) for r in got} == brute_force(edges, seeds)
+
+
+def test_attach_authors_keeps_every_quote_once(spark):
+    q_url = "https://quotes.demo-words.test/s/page/1/"
+    a_url = "https://quotes.demo-words.test/author/Ann/"
+    pages = spark.createDataFrame(
+        [(q_url, QUOTES, T, 200), (a_url, AUTHOR, T, 200), (a_url, AUTHOR, T - dt.timedelta(days=1), 200)], SCHEMA
+    )
+    rows = X.attach_authors(X.extract_quotes(pages), X.extract_authors(pages)).orderBy("position").collect()
+    assert [(r["position"], r["author_born_date"]) for r in rows] == [(1, "May 1, 1900"), (2, None)]
+    assert rows[0]["author_description"] == "Line one.\n    Line two."
