@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import event_day, timestamp_literal
@@ -106,22 +106,16 @@ def user_return_flags(events: DataFrame, days: int = 7) -> DataFrame:
     """Per user: ``first_user_day`` and whether any event falls on a day in
     ``(first, first + days]``.
 
-    Events are first reduced to distinct (user, day) pairs with map-side
-    aggregation, so a user with millions of rows becomes at most one row per
-    calendar day before the per-user window.
+    Each user's distinct event days are gathered in one aggregation that
+    combines partially on the map side, so a user with millions of rows
+    sends at most one day set per input partition through the single
+    shuffle, and no sort is needed. A set holds at most the number of
+    calendar days the log spans.
     """
-    user_days = events.select("user_id", event_day("event_time").alias("day")).distinct()
-    first = F.min("day").over(Window.partitionBy("user_id"))
-    return (
-        user_days.withColumn("first_user_day", first)
-        .groupBy("user_id", "first_user_day")
-        .agg(
-            F.max(
-                (F.col("day") > F.col("first_user_day"))
-                & (F.col("day") <= F.date_add("first_user_day", days))
-            ).alias("returned")
-        )
-    )
+    per_user = events.groupBy("user_id").agg(F.collect_set(event_day("event_time")).alias("_days"))
+    first = F.array_min("_days")
+    returned = F.exists("_days", lambda d: (d > first) & (d <= F.date_add(first, days)))
+    return per_user.select("user_id", first.alias("first_user_day"), returned.alias("returned"))
 
 
 def _percent(part: str, whole: str) -> F.Column:

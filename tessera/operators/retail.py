@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import calendar_parts
 from tessera.operators.cleaning import drop_incomplete, require_columns
+from tessera.operators.joins import checked_broadcast
 
 SALES_COLUMNS = [
     "transaction_id", "customer_id", "category", "item", "price_per_unit", "quantity",
@@ -41,10 +42,11 @@ def restore_item_names(sales: DataFrame, catalog: DataFrame | None = None) -> Da
     """Fill null items from the catalogue item at the same category and price.
 
     The lookup has one row per (category, price), bounded by the product
-    catalogue rather than by sales; adaptive execution broadcasts it after
-    measuring it and falls back to a skew-split sort-merge join if it is large.
+    catalogue rather than by sales. It is broadcast after a size check, since
+    a shuffle join on so few keys would send each hot (category, price) pair
+    of the sales to a single task.
     """
-    lookup = item_lookup(catalog if catalog is not None else product_catalog(sales))
+    lookup = checked_broadcast(item_lookup(catalog if catalog is not None else product_catalog(sales)))
     joined = sales.join(lookup, ["category", "price_per_unit"], "left")
     return joined.select(
         *[
