@@ -12,6 +12,8 @@ from tessera.operators.replication import (
     decode_login_messages,
     store_once,
 )
+from tessera.operators.joins import checked_broadcast
+from tessera.session import checkpoint_root
 from tessera.streaming.common import read_or_empty, run_available, write_batch_partition
 
 LOGIN_TABLE_SCHEMA = (
@@ -26,19 +28,24 @@ EVENTS_TABLE_SCHEMA = "username string, event_type string, event_time timestamp,
 def ingest_logins(stream: DataFrame, target: str, rejects: str, checkpoint: str) -> None:
     """Consume login messages: quarantine rejects and store each key once.
 
-    Within a batch the earliest accepted message per key wins; keys stored
-    by earlier batches are skipped with an anti-join on the stored keys.
-    Only partitions of earlier batches are consulted, so a replay of batch N
-    rewrites exactly what batch N wrote.
+    Within a batch the earliest accepted message per key wins. Keys stored
+    by earlier batches are skipped: the batch's keys (bounded by the trigger
+    size, and broadcast only after a size check) select the matching stored
+    keys with a broadcast semi-join, so the stored table is scanned on its
+    key column but never shuffled. Only partitions of earlier batches are
+    consulted, so a replay of batch N rewrites exactly what batch N wrote.
     """
     spark = stream.sparkSession
+    checkpoint_root(spark)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_login_messages(batch)
         write_batch_partition(decoded.filter(~F.col("accepted")).select(*REJECT_COLUMNS), rejects, batch_id)
+        candidates = store_once(decoded).checkpoint()
+        keys = checked_broadcast(candidates.select("store_key"))
         stored = read_or_empty(spark, target, LOGIN_TABLE_SCHEMA)
-        seen = stored.filter(F.col("batch_id") < batch_id).select("store_key")
-        fresh = store_once(decoded).join(seen, "store_key", "left_anti")
+        seen = stored.filter(F.col("batch_id") < batch_id).select("store_key").join(keys, "store_key", "left_semi")
+        fresh = candidates.join(seen, "store_key", "left_anti")
         write_batch_partition(fresh, target, batch_id)
 
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
