@@ -1,6 +1,7 @@
 """Event metrics: retention boundaries, state merging and expiry."""
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -95,7 +96,10 @@ def test_stream_restart_and_replay_equal_one_pass(spark, tmp_dir):
     maintain_daily_metrics(event_stream(spark, inbox, max_files_per_trigger=1), states, ckpt)
     expected = M.daily_metrics(events).collect()
     assert serve_daily_metrics(spark, states).collect() == expected
-    # Replaying a batch rewrites its own partition and changes nothing.
-    replay = M.daily_metric_states(spark.read.parquet(f"{inbox}/{files[0]}"))
+    # Replaying a batch rewrites its own partition and changes nothing. The
+    # file batch 0 read is listed in the stream's source log.
+    with open(f"{ckpt}/sources/0/0", encoding="utf-8") as log:
+        first_file = json.loads(log.read().splitlines()[1])["path"]
+    replay = M.daily_metric_states(spark.read.parquet(first_file))
     write_batch_partition(replay, states, 0)
     assert serve_daily_metrics(spark, states).collect() == expected
