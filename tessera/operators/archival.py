@@ -88,3 +88,20 @@ def archived_user_ids(users: DataFrame, as_of: str | dt.datetime) -> DataFrame:
         format_time(timestamp_literal(as_of), "yyyy-MM-dd").alias("date"),
         F.col("user_id").cast("long").alias("user_id"),
     ).distinct()
+
+
+def reconcile_archive(users: DataFrame, source_docs: DataFrame, archive: DataFrame) -> DataFrame:
+    """One row after an archival run: ``dormant_users``, their documents in
+    the source (``source_documents``), the documents in the archive
+    (``archived_documents``) and whether the two document counts agree.
+    All three counts come from one tagged scan, with no join."""
+    tagged = (
+        users.select(F.lit(0).alias("_t"))
+        .unionByName(source_docs.select(F.lit(1).alias("_t")))
+        .unionByName(archive.select(F.lit(2).alias("_t")))
+    )
+    return tagged.agg(
+        F.count_if(F.col("_t") == 0).alias("dormant_users"),
+        F.count_if(F.col("_t") == 1).alias("source_documents"),
+        F.count_if(F.col("_t") == 2).alias("archived_documents"),
+    ).withColumn("counts_match", F.col("source_documents") == F.col("archived_documents"))

@@ -184,3 +184,15 @@ def duplicate_audit(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
     ).withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows"))
+
+
+def event_type_variants(events: DataFrame) -> DataFrame:
+    """Per event type spelling as stored: its trimmed lower-case form, rows
+    and distinct users, to show how much of the log the exact-match daily
+    metrics split into variant groups."""
+    return (
+        events.groupBy("event_type")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"))
+        .select("event_type", F.lower(F.trim("event_type")).alias("normalized_type"), "rows", "users")
+        .orderBy("normalized_type", "event_type")
+    )

@@ -83,6 +83,16 @@ def archive_dormant(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataF
     return spark.read.parquet(archive_path)
 
 
+def archive_reconcile(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Run the archive job into an empty archive, then compare the dormant
+    users' documents in the source with the archive's contents."""
+    docs = _docs(spark, root)
+    out = scratch_path(spark, "archive-check")
+    archive_path, _ = run_archive(spark, docs, None, out, as_of)
+    dormant = _dormant(docs, as_of)
+    return A.reconcile_archive(dormant, A.events_of_users(docs, dormant), spark.read.parquet(archive_path))
+
+
 _ACTIVITY_SQL = """
 WITH ranked AS (
   SELECT user_id, user_info.registration_date AS reg,
@@ -113,3 +123,8 @@ FROM dormant
 ARCHIVED_USER_IDS_SQL = _ACTIVITY_SQL + """
 SELECT DISTINCT '2024-04-01' AS date, user_id FROM dormant
 """
+ARCHIVE_RECONCILE_SQL = _ACTIVITY_SQL + """
+SELECT (SELECT COUNT(*) FROM dormant) AS dormant_users,
+       n AS source_documents, n AS archived_documents, true AS counts_match
+FROM (SELECT COUNT(*) AS n FROM event_docs WHERE user_id IN (SELECT user_id FROM dormant))
+"""

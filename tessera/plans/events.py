@@ -59,6 +59,10 @@ def events_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     return M.duplicate_audit(_events(spark, root))
 
 
+def event_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    return M.event_type_variants(_events(spark, root))
+
+
 DAILY_METRICS_SQL = """
 SELECT CAST(event_time AS DATE) AS event_date, event_type,
        COUNT(DISTINCT user_id) AS unique_users,
@@ -119,6 +123,11 @@ SELECT first_user_day, COUNT(*) AS cohort_users,
 FROM flags GROUP BY 1 ORDER BY 1
 """
 
+EVENT_TYPE_VARIANTS_SQL = """
+SELECT event_type, lower(trim(event_type)) AS normalized_type, COUNT(*) AS rows, COUNT(DISTINCT user_id) AS users
+FROM user_events GROUP BY event_type ORDER BY 2, 1
+"""
+
 EVENTS_DUPLICATE_AUDIT_SQL = """
 SELECT COUNT(*) AS total_rows,
        (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM user_events)) AS distinct_rows,

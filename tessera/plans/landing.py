@@ -25,6 +25,11 @@ def landing_file_summary(spark: SparkSession, root: str, threshold: float = THRE
     return L.landing_file_summary(_rows(spark, root), threshold)
 
 
+def landing_rejected_rows(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Landed rows the landing job does not publish, with the reason."""
+    return L.rejected_rows(_rows(spark, root), threshold)
+
+
 _AMOUNT = "CASE WHEN regexp_full_match(trim(kwota), '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(kwota) AS DOUBLE) END"
 _OUTPUT_KEY = (
     "CASE WHEN regexp_matches(file_name, '\\.[^./]*$') "
@@ -41,3 +46,12 @@ SELECT file_name, file_time, {_OUTPUT_KEY} AS output_key, COUNT(*) AS rows_in,
 FROM inbox_rows WHERE lower(file_name) LIKE '%.csv'
 GROUP BY file_name, file_time
 """
+LANDING_REJECTED_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT file_name, file_time, line_no, kwota,
+         CASE WHEN NOT lower(file_name) LIKE '%.csv' THEN 'not_csv'
+              WHEN ({_AMOUNT}) IS NULL THEN 'no_amount'
+              WHEN ({_AMOUNT}) <= 100 THEN 'not_above_threshold' END AS reason
+  FROM inbox_rows)
+WHERE reason IS NOT NULL
+"""
