@@ -4,6 +4,7 @@ import datetime as dt
 
 from tessera.operators import extraction as X
 from tessera.operators.links import follow_links
+from tessera.plans.pages import pages_to_quote_warehouse
 
 T = dt.datetime(2024, 1, 1)
 SCHEMA = "url string, html string, fetched_at timestamp, status int"
@@ -110,3 +111,22 @@ def test_attach_authors_keeps_every_quote_once(spark):
     rows = X.attach_authors(X.extract_quotes(pages), X.extract_authors(pages)).orderBy("position").collect()
     assert [(r["position"], r["author_born_date"]) for r in rows] == [(1, "May 1, 1900"), (2, None)]
     assert rows[0]["author_description"] == "Line one.\n    Line two."
+
+
+def test_pages_to_quote_warehouse_keeps_earliest_pair(spark, tmp_dir):
+    page = (
+        '<html><body><div class="quote"><span class="text">Same</span>'
+        '<span>by <small class="author">Ann</small> <a href="/author/Ann/">(about)</a></span>'
+        '<a class="tag">{tag}</a></div>'
+        '<div class="quote"><span class="text"></span><span>by <small class="author">Bob</small></span></div>'
+        '<div class="quote"><span class="text">Lonely</span></div></body></html>'
+    )
+    host = "https://quotes.demo-words.test"
+    rows = [
+        (f"{host}/a/page/1/", page.format(tag="early"), T, 200),
+        (f"{host}/b/page/1/", page.format(tag="late"), T + dt.timedelta(hours=1), 200),
+        (f"{host}/author/Ann/", AUTHOR, T, 200),
+    ]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_dir}/web_pages.parquet")
+    out = sorted(map(tuple, pages_to_quote_warehouse(spark, tmp_dir).collect()))
+    assert out == [("Lonely", "Unknown", [], T), ("Same", "Ann", ["early"], T)]
