@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import cutoff, format_time, timestamp_literal
+from tessera.operators.joins import checked_broadcast
 
 # Ids per bucket when the report's id list is sorted bucket by bucket.
 REPORT_ID_BUCKET = 1 << 20
@@ -54,8 +55,11 @@ def dormant_users(
 
 def events_of_users(docs: DataFrame, users: DataFrame) -> DataFrame:
     """Every document of the selected users, as a semi-join (ids never leave
-    the cluster)."""
-    return docs.join(users.select("user_id"), "user_id", "left_semi").select(*docs.columns)
+    the cluster). The id list is broadcast after a size check, so the
+    documents are never shuffled and a user holding a large share of them
+    does not land in one task."""
+    ids = checked_broadcast(users.select("user_id").distinct())
+    return docs.join(ids, "user_id", "left_semi").select(*docs.columns)
 
 
 def archive_report(users: DataFrame, as_of: str | dt.datetime) -> DataFrame:
