@@ -4,13 +4,20 @@ Each micro-batch appends its partial states (bitmap per user bucket, points,
 actions) as its own ``batch_id`` partition of the states table; a replayed
 batch overwrites that partition, so neither replays nor restarts count twice.
 Late rows simply add states to their own day; no day is ever closed.
+
+States grow with every batch, so committed batches are compacted from time
+to time: their states are merged into one row per (day, type, user bucket)
+and written as a new version ``<states>_compacted/upto=<batch>``. Serving
+reads the latest compacted version plus the batches after it; nothing is
+deleted, and a compaction that stops half way is simply not the latest.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.operators.metrics import daily_metric_states, merge_daily_metrics
+from tessera.operators.metrics import STATE_COLUMNS, daily_metric_states, merge_daily_metrics
 from tessera.streaming.common import read_or_empty, run_available, write_batch_partition
 
 EVENT_SCHEMA = "user_id bigint, event_type string, point_spent bigint, event_time timestamp"
@@ -18,6 +25,7 @@ STATES_TABLE_SCHEMA = (
     "event_date date, event_type string, user_bucket bigint, user_bitmap binary, points bigint, "
     "actions bigint, batch_id bigint"
 )
+COMPACTED_TABLE_SCHEMA = STATES_TABLE_SCHEMA.replace("batch_id bigint", "upto bigint")
 
 
 def event_stream(spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,6 +46,63 @@ def maintain_daily_metrics(stream: DataFrame, states_path: str, checkpoint: str)
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
+def compacted_path(states_path: str) -> str:
+    return f"{states_path.rstrip('/')}_compacted"
+
+
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The id of the last micro-batch the stream committed, from its checkpoint."""
+    jvm = spark.sparkContext._jvm
+    commits = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits")
+    fs = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(commits):
+        return None
+    ids = [int(st.getPath().getName()) for st in fs.listStatus(commits) if st.getPath().getName().isdigit()]
+    return max(ids) if ids else None
+
+
+def _latest_compaction(spark: SparkSession, states_path: str) -> tuple[DataFrame, int]:
+    compacted = read_or_empty(spark, compacted_path(states_path), COMPACTED_TABLE_SCHEMA)
+    latest = compacted.agg(F.max("upto")).first()[0]
+    return compacted, -1 if latest is None else int(latest)
+
+
+def _current_states(spark: SparkSession, states_path: str, upto_batch: int | None = None) -> DataFrame:
+    """States as served: the latest compacted version and every batch after
+    it (up to ``upto_batch`` when given)."""
+    compacted, latest = _latest_compaction(spark, states_path)
+    batches = read_or_empty(spark, states_path, STATES_TABLE_SCHEMA).filter(F.col("batch_id") > latest)
+    if upto_batch is not None:
+        batches = batches.filter(F.col("batch_id") <= upto_batch)
+    return (
+        compacted.filter(F.col("upto") == latest)
+        .select(*STATE_COLUMNS)
+        .unionByName(batches.select(*STATE_COLUMNS))
+    )
+
+
+def compact_daily_states(spark: SparkSession, states_path: str, upto_batch: int) -> str:
+    """Merge the served states up to batch ``upto_batch`` (a committed batch,
+    see :func:`last_committed_batch`) into a new compacted version; returns
+    its path. Bitmaps are OR-ed and sums added per (day, type, user bucket),
+    so serving gives the same metrics before and after."""
+    _, latest = _latest_compaction(spark, states_path)
+    if upto_batch < latest:
+        raise ValueError(f"states are already compacted up to batch {latest}")
+    merged = (
+        _current_states(spark, states_path, upto_batch)
+        .groupBy("event_date", "event_type", "user_bucket")
+        .agg(
+            F.bitmap_or_agg("user_bitmap").alias("user_bitmap"),
+            F.sum("points").alias("points"),
+            F.sum("actions").alias("actions"),
+        )
+    )
+    out = f"{compacted_path(states_path)}/upto={upto_batch}"
+    merged.write.mode("overwrite").parquet(out)
+    return out
+
+
 def serve_daily_metrics(spark: SparkSession, states_path: str) -> DataFrame:
     """Merged daily metrics from the stored states."""
-    return merge_daily_metrics(read_or_empty(spark, states_path, STATES_TABLE_SCHEMA).drop("batch_id"))
+    return merge_daily_metrics(_current_states(spark, states_path))

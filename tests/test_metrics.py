@@ -4,11 +4,18 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics as M
 from tessera.streaming.common import write_batch_partition
-from tessera.streaming.metrics import event_stream, maintain_daily_metrics, serve_daily_metrics
+from tessera.streaming.metrics import (
+    compact_daily_states,
+    event_stream,
+    last_committed_batch,
+    maintain_daily_metrics,
+    serve_daily_metrics,
+)
 from tests.conftest import data_dir, duck
 
 SCHEMA = "user_id long, event_type string, point_spent long, event_time timestamp"
@@ -103,3 +110,24 @@ def test_stream_restart_and_replay_equal_one_pass(spark, tmp_dir):
     replay = M.daily_metric_states(spark.read.parquet(first_file))
     write_batch_partition(replay, states, 0)
     assert serve_daily_metrics(spark, states).collect() == expected
+
+
+def test_compaction_keeps_served_metrics_unchanged(spark, tmp_dir):
+    rows = [(u % 7, "view" if u % 3 else "buy", u, ts("2024-01-01 00:00") + dt.timedelta(hours=5 * u)) for u in range(80)]
+    events = spark.createDataFrame(rows, SCHEMA)
+    inbox, states, ckpt = f"{tmp_dir}/events", f"{tmp_dir}/states", f"{tmp_dir}/ckpt"
+    for k in range(3):
+        events.filter(F.col("point_spent") % 4 == k).coalesce(1).write.mode("append").parquet(inbox)
+    maintain_daily_metrics(event_stream(spark, inbox, max_files_per_trigger=1), states, ckpt)
+    first_three = events.filter(F.col("point_spent") % 4 < 3)
+    assert last_committed_batch(spark, ckpt) == 2
+    compact_daily_states(spark, states, last_committed_batch(spark, ckpt))
+    assert serve_daily_metrics(spark, states).collect() == M.daily_metrics(first_three).collect()
+    events.filter(F.col("point_spent") % 4 == 3).coalesce(1).write.mode("append").parquet(inbox)
+    maintain_daily_metrics(event_stream(spark, inbox, max_files_per_trigger=1), states, ckpt)
+    expected = M.daily_metrics(events).collect()
+    assert serve_daily_metrics(spark, states).collect() == expected
+    compact_daily_states(spark, states, last_committed_batch(spark, ckpt))
+    assert serve_daily_metrics(spark, states).collect() == expected
+    with pytest.raises(ValueError):
+        compact_daily_states(spark, states, 1)
