@@ -109,3 +109,23 @@ def reconcile_archive(users: DataFrame, source_docs: DataFrame, archive: DataFra
         F.count_if(F.col("_t") == 1).alias("source_documents"),
         F.count_if(F.col("_t") == 2).alias("archived_documents"),
     ).withColumn("counts_match", F.col("source_documents") == F.col("archived_documents"))
+
+
+def registration_conflicts(docs: DataFrame) -> DataFrame:
+    """Users whose documents disagree on the registration date: the number
+    of distinct non-null dates, the earliest and latest of them and the
+    user's document count. The dormancy rule reads the date of the earliest
+    document only, so these users' status depends on which document is
+    first."""
+    reg = F.col("user_info.registration_date")
+    return (
+        docs.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.count_distinct(reg).alias("registration_dates"),
+            F.min(reg).alias("earliest_registration"),
+            F.max(reg).alias("latest_registration"),
+            F.count(F.lit(1)).alias("documents"),
+        )
+        .filter(F.col("registration_dates") > 1)
+    )

@@ -67,3 +67,17 @@ def objects_exist(names: DataFrame, inventory: DataFrame, prefix: str, name_col:
     return wanted.join(found.withColumn("exists", F.lit(True)), "archive_key", "left").select(
         name_col, "archive_key", F.coalesce("exists", F.lit(False)).alias("exists")
     )
+
+
+def storage_by_class(inventory: DataFrame) -> DataFrame:
+    """Object count, bytes and readable size per storage class and top-level
+    prefix, to see what each class holds."""
+    return (
+        inventory.groupBy("storage_class", top_prefix().alias("top_prefix"))
+        .agg(
+            F.count(F.lit(1)).alias("object_count"),
+            F.sum("size_bytes").cast("long").alias("total_bytes"),
+        )
+        .withColumn("total_size", format_size("total_bytes"))
+        .orderBy("storage_class", "top_prefix")
+    )

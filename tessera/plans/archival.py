@@ -83,6 +83,10 @@ def archive_dormant(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataF
     return spark.read.parquet(archive_path)
 
 
+def registration_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return A.registration_conflicts(_docs(spark, root))
+
+
 def archive_reconcile(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Run the archive job into an empty archive, then compare the dormant
     users' documents in the source with the archive's contents."""
@@ -128,3 +132,10 @@ SELECT (SELECT COUNT(*) FROM dormant) AS dormant_users,
        n AS source_documents, n AS archived_documents, true AS counts_match
 FROM (SELECT COUNT(*) AS n FROM event_docs WHERE user_id IN (SELECT user_id FROM dormant))
 """
+REGISTRATION_CONFLICTS_SQL = """
+SELECT user_id, COUNT(DISTINCT user_info.registration_date) AS registration_dates,
+       MIN(user_info.registration_date) AS earliest_registration,
+       MAX(user_info.registration_date) AS latest_registration, COUNT(*) AS documents
+FROM event_docs WHERE user_id IS NOT NULL
+GROUP BY user_id HAVING COUNT(DISTINCT user_info.registration_date) > 1
+"""

@@ -29,6 +29,10 @@ def storage_size_by_prefix(spark: SparkSession, root: str) -> DataFrame:
     return I.storage_size_by_prefix(_objects(spark, root))
 
 
+def bytes_by_storage_class(spark: SparkSession, root: str) -> DataFrame:
+    return I.storage_by_class(_objects(spark, root))
+
+
 def format_sizes(spark: SparkSession, root: str) -> DataFrame:
     return I.format_sizes(_objects(spark, root))
 
@@ -61,3 +65,10 @@ SELECT n.file_name, 'raw/landing/archive/' || n.file_name AS archive_key,
        EXISTS (SELECT 1 FROM bucket_objects b WHERE b.object_key = 'raw/landing/archive/' || n.file_name) AS "exists"
 FROM (SELECT DISTINCT file_name FROM inbox_rows) n
 """
+BYTES_BY_STORAGE_CLASS_SQL = (
+    "SELECT storage_class, top_prefix, object_count, total_bytes, " + _SIZE_TEXT.format(n="total_bytes")
+    + " AS total_size FROM (SELECT storage_class, "
+    "CASE WHEN strpos(object_key, '/') > 0 THEN split_part(object_key, '/', 1) ELSE '' END AS top_prefix, "
+    "COUNT(*) AS object_count, CAST(SUM(size_bytes) AS BIGINT) AS total_bytes FROM bucket_objects GROUP BY 1, 2) "
+    "ORDER BY 1, 2"
+)
