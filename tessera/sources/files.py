@@ -10,16 +10,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",") -> DataFrame:
-    """CSV with a header; types are inferred only when no schema is given."""
-    reader = spark.read.option("header", True).option("sep", sep)
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    sep: str = ",",
+    multiline: bool = False,
+) -> DataFrame:
+    """CSV with a header; types are inferred only when no schema is given.
+
+    ``multiline=True`` reads quoted values that span lines, at the price of
+    reading each file in one task; leave it off for large files without
+    such values, so Spark can split them.
+    """
+    reader = (
+        spark.read.option("header", True).option("sep", sep).option("multiLine", multiline).option("escape", '"')
+    )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with a header row and no index column, plain UTF-8."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """CSV with a header row and no index column, plain UTF-8; quotes inside
+    values are doubled, as standard CSV readers expect."""
+    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "json") -> DataFrame:
