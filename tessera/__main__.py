@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -25,11 +26,21 @@ def find_job(name: str):
         raise SystemExit(f"unknown job {name!r}; use <module>.<function> with module in {', '.join(PLAN_MODULES)}")
     module = importlib.import_module(f"tessera.plans.{module_name}")
     job = getattr(module, function, None)
-    if not callable(job):
+    if not callable(job) or getattr(job, "__module__", None) != module.__name__ or not _takes_spark_and_root(job):
         raise SystemExit(f"unknown job {name!r}")
     return job
 
 
+def _takes_spark_and_root(job) -> bool:
+    """Jobs take ``(spark, root)``; any further parameters have defaults."""
+    params = list(inspect.signature(job).parameters.values())
+    return (
+        len(params) >= 2
+        and [p.name for p in params[:2]] == ["spark", "root"]
+        and all(p.default is not inspect.Parameter.empty for p in params[2:])
+    )
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tessera", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>.<function>, e.g. events.daily_metrics")

@@ -9,7 +9,8 @@ from tests.conftest import data_dir
 
 def test_find_job_names_plan_functions():
     assert find_job("events.daily_metrics") is events.daily_metrics
-    for bad in ("events", "nope.daily_metrics", "events._events", "events.no_such_job"):
+    bad_names = ("events", "nope.daily_metrics", "events._events", "events.no_such_job", "events.read_table")
+    for bad in bad_names + ("archival.run_archive", "replication.relay"):
         with pytest.raises(SystemExit):
             find_job(bad)
 
