@@ -7,21 +7,28 @@ from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
 
-# Rows a lookup may hold and still be broadcast to every task (a few
-# hundred MB at most for narrow lookup rows).
+# Bounds for a side to be broadcast to every task: rows, and bytes as
+# measured by the rows' JSON text (close to their size in memory for the
+# narrow lookups broadcast here).
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small``, marked for broadcast when it holds at most ``max_rows`` rows.
+def checked_broadcast(
+    small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``small``, marked for broadcast when it holds at most ``max_rows`` rows
+    and about ``max_bytes`` bytes.
 
     The side is first written to the session's checkpoint folder, so it is
-    computed once, its rows are counted from the stored copy, and the join
-    reads that copy. Above the bound it is returned unmarked and the planner
-    picks a shuffle join, with adaptive skew splitting. Broadcasting a
-    lookup keyed on few values (such as category and price) keeps the large
-    side from being shuffled onto a handful of hot keys.
+    computed once, measured from the stored copy in one pass, and the join
+    reads that copy. Above either bound it is returned unmarked and the
+    planner picks a shuffle join, with adaptive skew splitting. Broadcasting
+    a lookup keyed on few values (such as category and price) keeps the
+    large side from being shuffled onto a handful of hot keys.
     """
     checkpoint_root(small.sparkSession)
     stored = small.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in stored.columns])))
+    rows, nbytes = stored.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(stored) if rows <= max_rows and nbytes <= max_bytes else stored
