@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
@@ -20,15 +20,18 @@ def checked_broadcast(
     """``small``, marked for broadcast when it holds at most ``max_rows`` rows
     and about ``max_bytes`` bytes.
 
-    The side is first written to the session's checkpoint folder, so it is
-    computed once, measured from the stored copy in one pass, and the join
-    reads that copy. Above either bound it is returned unmarked and the
-    planner picks a shuffle join, with adaptive skew splitting. Broadcasting
-    a lookup keyed on few values (such as category and price) keeps the
-    large side from being shuffled onto a handful of hot keys.
+    The side is written to the session's checkpoint folder, so it is
+    computed once and the join reads the stored copy; its rows and bytes are
+    observed while it is written, in the same pass. Above either bound it is
+    returned unmarked and the planner picks a shuffle join, with adaptive
+    skew splitting. (A retried task can only make the observed size larger,
+    which errs towards the shuffle join.) Broadcasting a lookup keyed on few
+    values (such as category and price) keeps the large side from being
+    shuffled onto a handful of hot keys.
     """
     checkpoint_root(small.sparkSession)
-    stored = small.checkpoint(eager=True)
-    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in stored.columns])))
-    rows, nbytes = stored.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in small.columns])))
+    seen = Observation()
+    stored = small.observe(seen, F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes")).checkpoint(eager=True)
+    rows, nbytes = seen.get["rows"], seen.get["bytes"] or 0
     return F.broadcast(stored) if rows <= max_rows and nbytes <= max_bytes else stored
