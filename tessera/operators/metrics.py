@@ -4,6 +4,10 @@ Distinct users are kept as mergeable states: user ids are split into buckets of
 32,768 and each (day, type, bucket) holds a 4 KiB bitmap of the ids seen. Bitmap
 union is idempotent, points and actions are sums, so states from any split of
 the input merge to the same numbers as one pass over all of it.
+
+Bitmaps suit dense integer ids. For sparse ids, where a bitmap would hold a
+single user, :func:`daily_user_states` keeps states at (day, type, user)
+grain instead; they merge to the same metrics.
 """
 
 from __future__ import annotations
@@ -58,6 +62,36 @@ def merge_daily_metrics(states: DataFrame) -> DataFrame:
     )
 
 
+USER_STATE_COLUMNS = ["event_date", "event_type", "user_id", "points", "actions"]
+
+
+def daily_user_states(events: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """Partial states per (event_date, event_type, user_id): points and row
+    count. The form for sparse ids; partial aggregation folds a hot user into
+    one row per input partition before the shuffle."""
+    return events.groupBy(event_day(time_col).alias("event_date"), "event_type", "user_id").agg(
+        F.sum(F.col("point_spent").cast("long")).alias("points"),
+        F.count(F.lit(1)).alias("actions"),
+    )
+
+
+def merge_daily_user_states(states: DataFrame) -> DataFrame:
+    """Merge per-user states into the daily metrics; a user seen in several
+    batches counts once."""
+    per_user = states.groupBy("event_date", "event_type", "user_id").agg(
+        F.sum("points").alias("points"), F.sum("actions").alias("actions")
+    )
+    return (
+        per_user.groupBy("event_date", "event_type")
+        .agg(
+            F.count(F.lit(1)).alias("unique_users"),
+            F.sum("points").cast("long").alias("total_spent"),
+            F.sum("actions").cast("long").alias("total_actions"),
+        )
+        .orderBy("event_date", "event_type")
+    )
+
+
 def daily_metrics(events: DataFrame) -> DataFrame:
     """Daily metrics straight from raw events, through the same states."""
     return merge_daily_metrics(daily_metric_states(events))

@@ -56,6 +56,10 @@ def test_states_merge_across_batches_equals_one_pass(spark):
     # A replayed batch adds the same bits again; the distinct count is unchanged.
     merged = M.merge_daily_metrics(states).collect()
     assert merged == whole
+    user_states = M.daily_user_states(parts[0])
+    for p in parts[1:]:
+        user_states = user_states.unionByName(M.daily_user_states(p))
+    assert M.merge_daily_user_states(user_states).collect() == whole
     r = whole[0]
     assert r["unique_users"] == 7 and r["total_actions"] == 9
     assert r["total_spent"] == 2 * 4294967295 + 5 * 3 + (3 + 4)
@@ -131,3 +135,8 @@ def test_compaction_keeps_served_metrics_unchanged(spark, tmp_dir):
     assert serve_daily_metrics(spark, states).collect() == expected
     with pytest.raises(ValueError):
         compact_daily_states(spark, states, 1)
+
+
+def test_user_states_equal_bitmap_states_on_the_event_log(spark):
+    events = spark.read.parquet(f"{data_dir()}/sf0.01/user_events.parquet")
+    assert M.merge_daily_user_states(M.daily_user_states(events)).collect() == M.daily_metrics(events).collect()
