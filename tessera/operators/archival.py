@@ -129,3 +129,12 @@ def registration_conflicts(docs: DataFrame) -> DataFrame:
         )
         .filter(F.col("registration_dates") > 1)
     )
+
+
+def dormant_users_by_month(users: DataFrame) -> DataFrame:
+    """Dormant users counted per registration month and month of last
+    activity, to size an archival run before it starts."""
+    return users.groupBy(
+        F.trunc(F.to_date("registration_date"), "month").alias("registration_month"),
+        F.trunc(F.to_date("last_event_time"), "month").alias("last_active_month"),
+    ).agg(F.count(F.lit(1)).alias("users"))

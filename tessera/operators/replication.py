@@ -173,3 +173,17 @@ def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
         F.count_if(F.col("_src")).alias("source_rows"),
         F.count_if(~F.col("_src")).alias("target_rows"),
     ).withColumn("counts_match", F.col("source_rows") == F.col("target_rows"))
+
+
+def relay_backlog(logins: DataFrame, status: DataFrame) -> DataFrame:
+    """Per registration month of the source logins (null when the time is
+    missing): logins sent, pending and without a status row, to watch the
+    outbox drain."""
+    state = logins.select("id", F.trunc(F.to_date("registration_time"), "month").alias("registration_month")).join(
+        status.select("id", "sent_to_kafka"), "id", "left"
+    )
+    return state.groupBy("registration_month").agg(
+        F.count_if(F.col("sent_to_kafka")).alias("sent"),
+        F.count_if(~F.col("sent_to_kafka")).alias("pending"),
+        F.count_if(F.col("sent_to_kafka").isNull()).alias("unregistered"),
+    )

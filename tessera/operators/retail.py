@@ -174,3 +174,14 @@ def customer_lifetime_value(sales: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.desc("customer_lifetime_value"), F.asc("customer_id"))
         .limit(k)
     )
+
+
+def customer_category_spend(sales: DataFrame) -> DataFrame:
+    """Per customer and category: rows, quantity and spend (rounded half-up
+    to 2 places), the breakdown behind the lifetime-value ranking. Partial
+    aggregation reduces a heavy customer before the shuffle."""
+    return sales.groupBy("customer_id", "category").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("quantity").alias("quantity"),
+        F.round(F.sum("total_spent"), 2).alias("spend"),
+    )

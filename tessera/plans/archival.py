@@ -83,6 +83,10 @@ def archive_dormant(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataF
     return spark.read.parquet(archive_path)
 
 
+def dormant_users_by_registration_month(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return A.dormant_users_by_month(_dormant(_docs(spark, root), as_of))
+
+
 def registration_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return A.registration_conflicts(_docs(spark, root))
 
@@ -139,3 +143,9 @@ SELECT user_id, COUNT(DISTINCT user_info.registration_date) AS registration_date
 FROM event_docs WHERE user_id IS NOT NULL
 GROUP BY user_id HAVING COUNT(DISTINCT user_info.registration_date) > 1
 """
+DORMANT_USERS_BY_REGISTRATION_MONTH_SQL = _ACTIVITY_SQL + """
+SELECT CAST(date_trunc('month', timezone('UTC', registration_date)) AS DATE) AS registration_month,
+       CAST(date_trunc('month', timezone('UTC', last_event_time)) AS DATE) AS last_active_month,
+       COUNT(*) AS users
+FROM dormant GROUP BY 1, 2
+"""

@@ -44,6 +44,11 @@ def mark_sent(spark: SparkSession, root: str) -> DataFrame:
     return P.mark_sent(status, P.pending_logins(logins, status))
 
 
+def relay_backlog(spark: SparkSession, root: str) -> DataFrame:
+    logins, status = _tables(spark, root, "user_logins", "login_status")
+    return P.relay_backlog(logins, status)
+
+
 def relay(
     spark: SparkSession,
     logins: DataFrame,
@@ -252,3 +257,12 @@ SELECT id, login, CAST(balance AS DOUBLE) AS balance,
 FROM user_logins
 WHERE id NOT IN (SELECT id FROM login_status WHERE sent_to_kafka)
 """
+
+RELAY_BACKLOG_SQL = """
+SELECT CAST(date_trunc('month', timezone('UTC', l.registration_time)) AS DATE) AS registration_month,
+       COUNT(*) FILTER (WHERE s.sent_to_kafka) AS sent,
+       COUNT(*) FILTER (WHERE NOT s.sent_to_kafka) AS pending,
+       COUNT(*) FILTER (WHERE s.id IS NULL) AS unregistered
+FROM user_logins l LEFT JOIN login_status s USING (id)
+GROUP BY 1
+"""

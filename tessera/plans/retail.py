@@ -54,6 +54,10 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     return R.customer_lifetime_value(clean_sales(spark, root), 10)
 
 
+def customer_category_spend(spark: SparkSession, root: str) -> DataFrame:
+    return R.customer_category_spend(clean_sales(spark, root))
+
+
 def product_catalog(spark: SparkSession, root: str) -> DataFrame:
     return R.product_catalog(_raw(spark, root))
 
@@ -169,3 +173,7 @@ SELECT COUNT(*) AS raw_rows,
          AS clean_rows
 FROM p
 """
+CUSTOMER_CATEGORY_SPEND_SQL = _report_sql(
+    "SELECT customer_id, category, COUNT(*) AS rows, SUM(quantity) AS quantity, "
+    "round(SUM(total_spent), 2) AS spend FROM clean GROUP BY 1, 2"
+)
