@@ -72,16 +72,26 @@ def append_sorted(df: DataFrame, path: str, time_col: str, order_by: list[str] =
     )
 
 
-def prepare_table(spark: SparkSession, name: str, schema: StructType, mode: str = "create") -> None:
+def prepare_table(
+    spark: SparkSession, name: str, schema: StructType | str, mode: str = "create", path: str | None = None
+) -> None:
     """Create a catalog table if absent, replace it, or empty it
-    (``mode`` = ``create``, ``replace`` or ``truncate``)."""
+    (``mode`` = ``create``, ``replace`` or ``truncate``).
+
+    With ``path`` the table's files live there (a table over a shared
+    folder); emptying overwrites it with no rows, which works for such tables
+    too.
+    """
     empty = spark.createDataFrame([], schema)
+    writer = empty.write.format("parquet")
+    if path is not None:
+        writer = writer.option("path", path)
     if mode == "create":
         if not spark.catalog.tableExists(name):
-            empty.write.saveAsTable(name)
+            writer.saveAsTable(name)
     elif mode == "replace":
-        empty.write.mode("overwrite").saveAsTable(name)
+        writer.mode("overwrite").saveAsTable(name)
     elif mode == "truncate":
-        spark.sql(f"TRUNCATE TABLE {name}")
+        empty.write.insertInto(name, overwrite=True)
     else:
         raise ValueError(f"unknown mode {mode}")

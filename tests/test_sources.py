@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tessera.sources.files import append_sorted, read_csv, read_documents, write_csv, write_report
+from tessera.sources.files import append_sorted, prepare_table, read_csv, read_documents, write_csv, write_report
 from tessera.sources.listing import list_files
 
 DOCS = "_id string, user_id bigint, user_info struct<email:string,registration_date:timestamp>"
@@ -66,3 +66,24 @@ def test_report_replaces_the_days_report(spark, tmp_dir):
     path = write_report(first, tmp_dir, dt.date(2024, 4, 1))
     assert write_report(second, tmp_dir, dt.date(2024, 4, 1)) == path
     assert [tuple(r) for r in spark.read.json(path).collect()] == [("2024-04-01", 3)]
+
+
+def test_prepare_table_creates_keeps_replaces_and_empties(spark, tmp_dir):
+    name = f"prepared_{os.path.basename(tmp_dir).replace('-', '_')}"
+    schema = "id long, sent_to_kafka boolean"
+    prepare_table(spark, name, schema, "create", f"{tmp_dir}/t")
+    spark.createDataFrame([(1, True), (2, False)], schema).write.insertInto(name)
+    prepare_table(spark, name, schema, "create", f"{tmp_dir}/t")
+    assert spark.table(name).count() == 2
+    prepare_table(spark, name, schema, "truncate")
+    assert spark.table(name).count() == 0
+    spark.createDataFrame([(3, True)], schema).write.insertInto(name)
+    prepare_table(spark, name, "id long, sent_to_kafka boolean, note string", "replace", f"{tmp_dir}/t2")
+    assert spark.table(name).count() == 0 and spark.table(name).columns == ["id", "sent_to_kafka", "note"]
+    try:
+        prepare_table(spark, name, schema, "drop")
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("unknown mode accepted")
+    spark.sql(f"DROP TABLE {name}")
