@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.upserts import number_within
 
+DEFAULT_PARTITIONS = 4
 MESSAGE_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, msg_key string, payload string, published_at timestamp"
 )
@@ -44,16 +45,24 @@ def publish(
     topic: str,
     published_at: Column,
     existing: DataFrame | None = None,
-    partitions: int = 4,
+    partitions: int | None = None,
 ) -> None:
     """Append ``(msg_key, payload)`` rows to a topic folder.
 
     Keyed messages go to the partition of their key's hash, unkeyed ones by
     payload hash; offsets continue after the partition's current last offset
-    in ``existing``. Offsets are dense per partition of the topic, the unit a
-    broker orders by, and are numbered across many tasks, so a topic with few
-    partitions does not funnel the publish through few tasks.
+    in ``existing``, whose partition count is kept unless ``partitions`` is
+    given (a new topic gets ``DEFAULT_PARTITIONS``). Offsets are dense per
+    partition of the topic, the unit a broker orders by, and are numbered
+    across many tasks, so a topic with few partitions does not funnel the
+    publish through few tasks. The table of last offsets has one row per
+    topic partition, so broadcasting it is bounded.
     """
+    if partitions is None:
+        last_partition = None
+        if existing is not None:
+            last_partition = existing.filter(F.col("topic") == topic).agg(F.max("msg_partition")).first()[0]
+        partitions = DEFAULT_PARTITIONS if last_partition is None else int(last_partition) + 1
     part = F.pmod(F.hash(F.coalesce("msg_key", "payload")), F.lit(partitions)).cast("int")
     staged = number_within(messages.withColumn("msg_partition", part), "msg_partition", "_pos")
     if existing is not None:
