@@ -39,7 +39,9 @@ def ingest_logins(stream: DataFrame, target: str, rejects: str, checkpoint: str)
     checkpoint_root(spark)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_login_messages(batch)
+        # The batch feeds two outputs; keep it for the body so the source is
+        # read once (a micro-batch is bounded by the trigger size).
+        decoded = decode_login_messages(batch).persist()
         write_batch_partition(decoded.filter(~F.col("accepted")).select(*REJECT_COLUMNS), rejects, batch_id)
         candidates = store_once(decoded).checkpoint()
         keys = checked_broadcast(candidates.select("store_key"))
@@ -47,6 +49,7 @@ def ingest_logins(stream: DataFrame, target: str, rejects: str, checkpoint: str)
         seen = stored.filter(F.col("batch_id") < batch_id).select("store_key").join(keys, "store_key", "left_semi")
         fresh = candidates.join(seen, "store_key", "left_anti")
         write_batch_partition(fresh, target, batch_id)
+        decoded.unpersist()
 
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
@@ -70,10 +73,11 @@ def ingest_user_events(stream: DataFrame, target: str, rejects: str, checkpoint:
     rows; unkeyed replays are stored again, each batch once."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_activity_messages(batch)
+        decoded = decode_activity_messages(batch).persist()
         write_batch_partition(decoded.filter(~F.col("accepted")).select(*REJECT_COLUMNS), rejects, batch_id)
         write_batch_partition(
             decoded.filter("accepted").select("username", "event_type", "event_time"), target, batch_id
         )
+        decoded.unpersist()
 
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
