@@ -134,13 +134,15 @@ def object_key(prefix: str, name: str | Column, suffix: str = "") -> Column:
     """Join a key prefix and a name with exactly one ``/``.
 
     A non-empty ``suffix`` goes before the name's extension, so ``a.Csv`` with
-    ``_with_filter`` gives ``a_with_filter.Csv``.
+    ``_with_filter`` gives ``a_with_filter.Csv``. As with file paths, the
+    extension is the text from the last dot, and a name whose only dot leads
+    it (``.csv``) has none: it gives ``.csv_with_filter``.
     """
     name = _col(name)
     if suffix:
         name = F.when(
-            name.rlike(r"\.[^./]*$"),
-            F.regexp_replace(name, r"^(.*)(\.[^./]*)$", "$1" + suffix + "$2"),
+            name.rlike(r"^.+\.[^./]+$"),
+            F.regexp_replace(name, r"^(.+)(\.[^./]+)$", "$1" + suffix + "$2"),
         ).otherwise(F.concat(name, F.lit(suffix)))
     head = prefix.rstrip("/")
     return F.concat(F.lit(head + "/"), name) if head else name

@@ -32,8 +32,8 @@ def landing_rejected_rows(spark: SparkSession, root: str, threshold: float = THR
 
 _AMOUNT = "CASE WHEN regexp_full_match(trim(kwota), '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(kwota) AS DOUBLE) END"
 _OUTPUT_KEY = (
-    "CASE WHEN regexp_matches(file_name, '\\.[^./]*$') "
-    "THEN 'new_csv_analise/' || regexp_replace(file_name, '^(.*)(\\.[^./]*)$', '\\1_with_filter\\2') "
+    "CASE WHEN regexp_matches(file_name, '^.+\\.[^./]+$') "
+    "THEN 'new_csv_analise/' || regexp_replace(file_name, '^(.+)(\\.[^./]+)$', '\\1_with_filter\\2') "
     "ELSE 'new_csv_analise/' || file_name || '_with_filter' END"
 )
 
