@@ -25,6 +25,11 @@ def landing_file_summary(spark: SparkSession, root: str, threshold: float = THRE
     return L.landing_file_summary(_rows(spark, root), threshold)
 
 
+def landing_version_history(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Every landed CSV version and whether its object currently holds it."""
+    return L.version_history(_rows(spark, root), threshold)
+
+
 def landing_rejected_rows(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:
     """Landed rows the landing job does not publish, with the reason."""
     return L.rejected_rows(_rows(spark, root), threshold)
@@ -55,3 +60,8 @@ SELECT * FROM (
   FROM inbox_rows)
 WHERE reason IS NOT NULL
 """
+LANDING_VERSION_HISTORY_SQL = "WITH summary AS (" + LANDING_FILE_SUMMARY_SQL + """)
+SELECT file_name, file_time, output_key, rows_in, rows_published,
+       file_time = MAX(file_time) OVER (PARTITION BY output_key) AS is_current
+FROM summary
+"""
