@@ -1,10 +1,11 @@
-"""Message topics stored as folders of Parquet files.
+"""Message topics: folders of Parquet files, or Kafka through the same shape.
 
 A topic folder holds messages as ``(topic, msg_partition, msg_offset,
 msg_key, payload, published_at)`` rows, the shape of a broker's records. It
-can be read as a batch or as a file stream from the earliest message; the
-same code reads a Kafka topic when pointed at ``format("kafka")`` with the
-key and value columns renamed.
+can be read as a batch or as a file stream from the earliest message.
+:func:`read_kafka_stream` and :func:`write_kafka` map a Kafka topic to and
+from the same message shape, so the consumers and the relay run unchanged on
+a broker.
 """
 
 from __future__ import annotations
@@ -81,3 +82,46 @@ def publish(
         published_at.cast("timestamp").alias("published_at"),
     )
     written.write.mode("append").parquet(path)
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka source rows (``topic, partition, offset, key, value, timestamp``)
+    as messages of :data:`MESSAGE_SCHEMA`; key and value are UTF-8 text."""
+    return records.select(
+        "topic",
+        F.col("partition").cast("int").alias("msg_partition"),
+        F.col("offset").cast("long").alias("msg_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("published_at"),
+    )
+
+
+def to_kafka_records(messages: DataFrame, topic: str) -> DataFrame:
+    """``(msg_key, payload)`` messages as Kafka sink rows: UTF-8 key and
+    value bytes and the target topic; the broker assigns partitions and
+    offsets."""
+    return messages.select(
+        F.lit(topic).alias("topic"),
+        F.col("msg_key").cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"),
+    )
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """A Kafka topic as a stream of messages from its earliest offset; needs
+    the Spark Kafka connector on the classpath."""
+    records = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .load()
+    )
+    return from_kafka_records(records)
+
+
+def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Publish ``(msg_key, payload)`` messages to a Kafka topic (batch write);
+    needs the Spark Kafka connector on the classpath."""
+    to_kafka_records(messages, topic).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
