@@ -36,13 +36,32 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
 
 
-def read_documents(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "json") -> DataFrame:
-    """A collection of nested documents, read with a declared schema."""
-    return spark.read.format(fmt).schema(schema).load(path)
+def read_documents(
+    spark: SparkSession,
+    path: str | None,
+    schema: StructType | str,
+    fmt: str = "json",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """A collection of nested documents, read with a declared schema.
+
+    ``fmt`` and ``options`` select the store: JSON or Parquet files by path,
+    or a document-store connector configured through its options (then
+    ``path`` may be None).
+    """
+    reader = spark.read.format(fmt).schema(schema).options(**(options or {}))
+    return reader.load(path) if path is not None else reader.load()
 
 
-def append_documents(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.mode("append").format(fmt).save(path)
+def append_documents(
+    df: DataFrame, path: str | None, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> None:
+    """Append documents to files at ``path`` or to a connector's collection."""
+    writer = df.write.mode("append").format(fmt).options(**(options or {}))
+    if path is None:
+        writer.save()
+    else:
+        writer.save(path)
 
 
 def write_report(df: DataFrame, root: str, as_of: dt.date | dt.datetime | str) -> str:

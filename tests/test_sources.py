@@ -7,7 +7,15 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tessera.sources.files import append_sorted, prepare_table, read_csv, read_documents, write_csv, write_report
+from tessera.sources.files import (
+    append_documents,
+    append_sorted,
+    prepare_table,
+    read_csv,
+    read_documents,
+    write_csv,
+    write_report,
+)
 from tessera.sources.listing import list_files
 
 DOCS = "_id string, user_id bigint, user_info struct<email:string,registration_date:timestamp>"
@@ -87,3 +95,11 @@ def test_prepare_table_creates_keeps_replaces_and_empties(spark, tmp_dir):
     else:
         raise AssertionError("unknown mode accepted")
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_documents_append_and_read_with_options(spark, tmp_dir):
+    docs = spark.createDataFrame([("a" * 24, 1, ("u@example.test", dt.datetime(2024, 1, 1)))], DOCS)
+    append_documents(docs, f"{tmp_dir}/col", "json", {"compression": "gzip"})
+    append_documents(docs, f"{tmp_dir}/col", "json", {"compression": "gzip"})
+    back = read_documents(spark, f"{tmp_dir}/col", DOCS, "json", {"mode": "FAILFAST"})
+    assert back.count() == 2 and back.first()["user_info"]["email"] == "u@example.test"
