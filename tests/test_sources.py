@@ -16,7 +16,7 @@ from tessera.sources.files import (
     write_csv,
     write_report,
 )
-from tessera.sources.listing import list_files
+from tessera.sources.listing import list_files, list_files_exact
 
 DOCS = "_id string, user_id bigint, user_info struct<email:string,registration_date:timestamp>"
 
@@ -103,3 +103,18 @@ def test_documents_append_and_read_with_options(spark, tmp_dir):
     append_documents(docs, f"{tmp_dir}/col", "json", {"compression": "gzip"})
     back = read_documents(spark, f"{tmp_dir}/col", DOCS, "json", {"mode": "FAILFAST"})
     assert back.count() == 2 and back.first()["user_info"]["email"] == "u@example.test"
+
+
+def test_exact_listing_counts_empty_and_hidden_files(spark, tmp_dir):
+    files = {"src1/a.csv": b"12345", "src1/_tmp/x": b"", "src1/.hidden": b"ab", "src2/deep/er/c": b"c", "top.txt": b""}
+    for key, body in files.items():
+        os.makedirs(os.path.dirname(f"{tmp_dir}/{key}") or tmp_dir, exist_ok=True)
+        with open(f"{tmp_dir}/{key}", "wb") as f:
+            f.write(body)
+    exact = {r["object_key"]: r["size_bytes"] for r in list_files_exact(spark, tmp_dir).collect()}
+    assert exact == {k: len(v) for k, v in files.items()}
+    assert {r["object_key"] for r in list_files_exact(spark, tmp_dir, "src1").collect()} == {
+        "src1/a.csv", "src1/_tmp/x", "src1/.hidden"
+    }
+    skipped = {r["object_key"] for r in list_files(spark, tmp_dir).collect()}
+    assert skipped < set(exact)
