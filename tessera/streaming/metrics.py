@@ -37,11 +37,21 @@ def event_stream(spark: SparkSession, path: str, glob: str | None = None, max_fi
     return reader.parquet(path)
 
 
-def maintain_daily_metrics(stream: DataFrame, states_path: str, checkpoint: str) -> None:
-    """Run the stream until all available input is processed."""
+def maintain_daily_metrics(
+    stream: DataFrame, states_path: str, checkpoint: str, compact_every: int | None = None
+) -> None:
+    """Run the stream until all available input is processed.
+
+    With ``compact_every = k``, every k-th batch also compacts the states of
+    the batches before it: inside batch N, batches up to N - 1 are committed.
+    A replayed batch repeats the same compaction, which gives the same table.
+    """
+    spark = stream.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(daily_metric_states(batch), states_path, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_daily_states(spark, states_path, batch_id - 1)
 
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
 

@@ -140,3 +140,14 @@ def test_compaction_keeps_served_metrics_unchanged(spark, tmp_dir):
 def test_user_states_equal_bitmap_states_on_the_event_log(spark):
     events = spark.read.parquet(f"{data_dir()}/sf0.01/user_events.parquet")
     assert M.merge_daily_user_states(M.daily_user_states(events)).collect() == M.daily_metrics(events).collect()
+
+
+def test_stream_compacting_as_it_goes_serves_one_pass_metrics(spark, tmp_dir):
+    rows = [(u % 9, "buy" if u % 4 else "view", u, ts("2024-02-01 00:00") + dt.timedelta(hours=3 * u)) for u in range(90)]
+    events = spark.createDataFrame(rows, SCHEMA)
+    inbox, states, ckpt = f"{tmp_dir}/events", f"{tmp_dir}/states", f"{tmp_dir}/ckpt"
+    for k in range(5):
+        events.filter(F.col("point_spent") % 5 == k).coalesce(1).write.mode("append").parquet(inbox)
+    maintain_daily_metrics(event_stream(spark, inbox, max_files_per_trigger=1), states, ckpt, compact_every=2)
+    assert sorted(os.listdir(f"{states}_compacted")) == ["upto=1", "upto=3"]
+    assert serve_daily_metrics(spark, states).collect() == M.daily_metrics(events).collect()
