@@ -7,9 +7,10 @@ Late rows simply add states to their own day; no day is ever closed.
 
 States grow with every batch, so committed batches are compacted from time
 to time: their states are merged into one row per (day, type, user bucket)
-and written as a new version ``<states>_compacted/upto=<batch>``. Serving
-reads the latest compacted version plus the batches after it; nothing is
-deleted, and a compaction that stops half way is simply not the latest.
+and written as a new version ``<states>_compacted/upto=<batch>``, then
+recorded in ``<states>_compactions``. Serving reads the latest recorded
+version plus the batches after it; nothing is deleted, and a compaction
+that stops half way is never recorded, so it is never read.
 """
 
 from __future__ import annotations
@@ -71,9 +72,16 @@ def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
     return max(ids) if ids else None
 
 
+def _done_path(states_path: str) -> str:
+    return f"{states_path.rstrip('/')}_compactions"
+
+
 def _latest_compaction(spark: SparkSession, states_path: str) -> tuple[DataFrame, int]:
+    """The compacted states and the batch the latest completed compaction
+    covers (-1 when none). A compaction counts once its marker row is
+    written, after its data, so one that stopped half way is never read."""
     compacted = read_or_empty(spark, compacted_path(states_path), COMPACTED_TABLE_SCHEMA)
-    latest = compacted.agg(F.max("upto")).first()[0]
+    latest = read_or_empty(spark, _done_path(states_path), "upto bigint").agg(F.max("upto")).first()[0]
     return compacted, -1 if latest is None else int(latest)
 
 
@@ -110,6 +118,8 @@ def compact_daily_states(spark: SparkSession, states_path: str, upto_batch: int)
     )
     out = f"{compacted_path(states_path)}/upto={upto_batch}"
     merged.write.mode("overwrite").parquet(out)
+    marker = spark.createDataFrame([(upto_batch,)], "upto bigint")
+    marker.write.mode("overwrite").parquet(f"{_done_path(states_path)}/version={upto_batch}")
     return out
 
 

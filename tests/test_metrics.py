@@ -150,4 +150,8 @@ def test_stream_compacting_as_it_goes_serves_one_pass_metrics(spark, tmp_dir):
         events.filter(F.col("point_spent") % 5 == k).coalesce(1).write.mode("append").parquet(inbox)
     maintain_daily_metrics(event_stream(spark, inbox, max_files_per_trigger=1), states, ckpt, compact_every=2)
     assert sorted(os.listdir(f"{states}_compacted")) == ["upto=1", "upto=3"]
-    assert serve_daily_metrics(spark, states).collect() == M.daily_metrics(events).collect()
+    expected = M.daily_metrics(events).collect()
+    assert serve_daily_metrics(spark, states).collect() == expected
+    # A compaction that stopped before it was recorded is never served.
+    M.daily_metric_states(events).write.parquet(f"{states}_compacted/upto=9")
+    assert serve_daily_metrics(spark, states).collect() == expected
