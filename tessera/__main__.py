@@ -45,12 +45,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tessera", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>.<function>, e.g. events.daily_metrics")
     parser.add_argument("tables", help="folder holding <name>.parquet for each input table")
-    parser.add_argument("output", help="folder to write the result to (replaced)")
+    parser.add_argument("output", help="folder to write the result to (must not exist unless --overwrite)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
     args = parser.parse_args(argv)
     job = find_job(args.job)
     spark = SparkSession.builder.appName(f"tessera {args.job}").getOrCreate()
-    writer = job(spark, args.tables).write.mode("overwrite")
+    writer = job(spark, args.tables).write.mode("overwrite" if args.overwrite else "errorifexists")
     if args.format == "csv":
         writer = writer.option("header", True).option("escape", '"')
     writer.format(args.format).save(args.output)

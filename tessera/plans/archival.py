@@ -68,10 +68,10 @@ def run_archive(
     if archive is None:
         archive = spark.createDataFrame([], DOC_SCHEMA)
     archive_path = f"{out}/archive"
-    upsert_rows(archive, changes, "_id").write.mode("overwrite").parquet(archive_path)
+    upsert_rows(archive, changes, "_id").write.parquet(archive_path)
     report = A.archive_report(dormant, as_of)
     report_path = write_report(report, out, dt.datetime.fromisoformat(as_of))
-    A.archived_user_ids(dormant, as_of).write.mode("overwrite").parquet(f"{report_path}-user-ids")
+    A.archived_user_ids(dormant, as_of).write.parquet(f"{report_path}-user-ids")
     dormant.unpersist()
     return archive_path, report_path
 

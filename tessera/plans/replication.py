@@ -69,13 +69,13 @@ def relay(
     consumer stores once per key. Returns the written paths.
     """
     paths = {k: f"{out}/{k}" for k in ("registered", "batch", "status")}
-    P.register_outbox(logins, status).write.mode("overwrite").parquet(paths["registered"])
+    P.register_outbox(logins, status).write.parquet(paths["registered"])
     registered = spark.read.parquet(paths["registered"])
-    P.pending_logins(logins, registered).write.mode("overwrite").parquet(paths["batch"])
+    P.pending_logins(logins, registered).write.parquet(paths["batch"])
     batch = spark.read.parquet(paths["batch"])
     when = published_at if published_at is not None else F.current_timestamp()
     publish(P.login_messages(batch), topic_path, LOGINS_TOPIC, when, existing=existing_topic)
-    P.mark_sent(registered, batch).write.mode("overwrite").parquet(paths["status"])
+    P.mark_sent(registered, batch).write.parquet(paths["status"])
     return paths
 
 

@@ -22,7 +22,7 @@ def clean_sales(spark: SparkSession, root: str) -> DataFrame:
 def write_clean_sales(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Build the clean sales table and store it as Parquet at ``target``
     (a null required field fails the job before anything is committed)."""
-    R.clean_sales(_raw(spark, root)).write.mode("overwrite").parquet(target)
+    R.clean_sales(_raw(spark, root)).write.parquet(target)
     return spark.read.parquet(target)
 
 

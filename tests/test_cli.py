@@ -21,3 +21,12 @@ def test_main_writes_the_result(spark, tmp_dir):
     written = spark.read.parquet(f"{tmp_dir}/out")
     assert written.columns == ["category", "sum_quantity"]
     assert written.count() == 5
+
+
+def test_existing_output_needs_overwrite(spark, tmp_dir):
+    root = f"{data_dir()}/sf0.001"
+    main(["retail.top_categories", root, f"{tmp_dir}/out"])
+    with pytest.raises(Exception, match="already exists"):
+        main(["retail.top_categories", root, f"{tmp_dir}/out"])
+    main(["retail.top_categories", root, f"{tmp_dir}/out", "--overwrite"])
+    assert spark.read.parquet(f"{tmp_dir}/out").count() == 5
