@@ -99,8 +99,14 @@ def encode_json(columns: list[str]) -> Column:
 
 
 def parse_tags(c: str | Column) -> Column:
-    """JSON text of an array of strings; malformed or null text gives null."""
-    return F.from_json(_col(c), "array<string>")
+    """JSON text of an array of strings; malformed or null text gives null.
+
+    The array is read as a field with another behind it, since JSON readers
+    ignore what follows the first value.
+    """
+    wrapped = F.concat(F.lit('{"tags":'), _col(c), F.lit(',"end":1}'))
+    read = F.from_json(wrapped, "tags array<string>, end int")
+    return F.when(read["end"] == 1, read["tags"])
 
 
 def parse_amount(c: str | Column) -> Column:

@@ -14,10 +14,11 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 
 def conform_schema(df: DataFrame, schema: StructType, required: list[str] = ()) -> DataFrame:
-    """Apply ``schema`` by position (cast and rename); a null in a required
+    """Apply ``schema`` by position (cast and rename); another number of
+    columns is an error, and a null in a required
     field fails the job rather than passing silently."""
     cols = []
-    for src, field in zip(df.columns, schema.fields):
+    for src, field in zip(df.columns, schema.fields, strict=True):
         c = F.col(f"`{src}`").cast(field.dataType)
         if field.name in required:
             c = F.when(
@@ -38,6 +39,21 @@ def require_columns(df: DataFrame, required: list[str]) -> DataFrame:
     return df.select(*[checked.get(c, F.col(c)) for c in df.columns])
 
 
+def keep_complete(df: DataFrame, complete: list[str], required: list[str]) -> DataFrame:
+    """Drop rows with a null in ``complete``, and fail the job on any row, dropped
+    or not, with a null in ``required``.
+
+    Both are one condition of the filter, so the check neither follows the
+    drop nor goes away when later steps read other columns only.
+    """
+    missing = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(c)) for c in required])
+    fail = F.raise_error(F.concat(F.lit("null in required field: "), missing)).cast("boolean")
+    whole: Column = F.lit(True)
+    for c in complete:
+        whole = whole & F.col(c).isNotNull()
+    return df.filter(F.when(missing != "", fail).otherwise(whole))
+
+
 def drop_incomplete(df: DataFrame, required: list[str]) -> DataFrame:
     """Drop rows with a null in any listed column; NaN is not null."""
     cond: Column = F.lit(True)

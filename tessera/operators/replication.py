@@ -18,8 +18,8 @@ MESSAGE_COLUMNS = ["topic", "msg_partition", "msg_offset", "msg_key", "payload",
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
-# Epoch seconds that a timestamp can hold comfortably (years 0001 to 9999).
-_EPOCH_MIN, _EPOCH_MAX = -62135596800, 253402300799
+# Epoch seconds that a timestamp, a 64-bit count of microseconds, can hold.
+_EPOCH_MIN, _EPOCH_MAX = -9223372036854, 9223372036853
 
 
 def register_outbox(logins: DataFrame, status: DataFrame) -> DataFrame:
@@ -66,6 +66,12 @@ def login_messages(pending: DataFrame) -> DataFrame:
     )
 
 
+def _payload() -> Column:
+    """The parsed payload; null if it is malformed or anything follows its first value."""
+    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), F.col("payload"), F.lit(',"end":1}')))
+    return F.when(F.try_variant_get(wrapped, "$.end", "int") == 1, F.try_variant_get(wrapped, "$.value", "variant"))
+
+
 def _field_type(v: Column, name: str) -> Column:
     """Variant type name of a top-level JSON field; null when the field is absent."""
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
@@ -97,10 +103,10 @@ def decode_login_messages(messages: DataFrame) -> DataFrame:
     ignored; times are truncated to whole seconds. Types are read from the
     parsed variant, so a number in a text field (or the reverse) is caught.
     """
-    v = F.try_parse_json("payload")
+    v = _payload()
     t_login, t_bal = _field_type(v, "login"), _field_type(v, "balance")
     t_reg, t_pur = _field_type(v, "registration_time"), _field_type(v, "purchase_date")
-    raw_balance = F.try_variant_get(v, "$.balance", "decimal(38,10)")
+    raw_balance = F.try_variant_get(v, "$.balance", "decimal(38,28)")
     balance = to_money(raw_balance)
     reg, pur = _epoch_time(v, "registration_time"), _epoch_time(v, "purchase_date")
     ok = (
@@ -144,7 +150,7 @@ def store_once(decoded: DataFrame) -> DataFrame:
 def decode_activity_messages(messages: DataFrame) -> DataFrame:
     """Decode activity payloads into ``username, event_type, event_time`` and
     flag them: ``user`` and ``event`` must be text and ``timestamp`` a number."""
-    v = F.try_parse_json("payload")
+    v = _payload()
     t_user, t_event, t_ts = _field_type(v, "user"), _field_type(v, "event"), _field_type(v, "timestamp")
     ts = _epoch_time(v, "timestamp")
     ok = (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import calendar_parts
-from tessera.operators.cleaning import drop_incomplete, require_columns
+from tessera.operators.cleaning import keep_complete, require_columns
 from tessera.operators.joins import checked_broadcast
 
 SALES_COLUMNS = [
@@ -84,14 +84,14 @@ def clean_sales(raw: DataFrame, month_part: str = "month") -> DataFrame:
     raw prices, totals, quantities and prices imputed in that order, and rows
     still missing a number dropped. Present values never change.
     """
-    typed = require_columns(raw.select(*SALES_COLUMNS), REQUIRED)
+    typed = raw.select(*SALES_COLUMNS)
     catalog = product_catalog(typed)
     return (
         typed.transform(lambda d: restore_item_names(d, catalog))
         .transform(impute_total)
         .transform(impute_quantity)
         .transform(impute_price)
-        .transform(lambda d: drop_incomplete(d, COMPLETE))
+        .transform(lambda d: keep_complete(d, COMPLETE, REQUIRED))
         .transform(lambda d: calendar_parts(d, "transaction_date", month_part))
         .select(*SALES_COLUMNS, "day_of_week", "transaction_month")
     )

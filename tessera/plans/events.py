@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import metrics as M
 from tessera.session import use_utc
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, stream_path
 
 RAW_TTL_AS_OF = "2024-03-15 00:00:00"
 RAW_TTL_DAYS = 30
@@ -144,5 +144,5 @@ def maintain_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
 
     use_utc(spark)
     out = scratch_path(spark, "daily-metrics")
-    maintain(event_stream(spark, root, "user_events.parquet"), f"{out}/states", f"{out}/checkpoint")
+    maintain(event_stream(spark, stream_path(root, "user_events")), f"{out}/states", f"{out}/checkpoint")
     return serve_daily_metrics(spark, f"{out}/states")

@@ -10,7 +10,7 @@ from tessera.operators import replication as P
 from tessera.functions import event_day
 from tessera.operators.metrics import duplicate_audit
 from tessera.session import scratch_path, use_utc
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, stream_path
 from tessera.sources.topics import publish, read_topic, read_topic_stream
 from tessera.streaming import replication as S
 
@@ -112,13 +112,13 @@ def consume_logins(spark: SparkSession, topic_path: str, out: str, glob: str | N
 def ingest_logins(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored login topic into the analytic login table."""
     use_utc(spark)
-    paths = consume_logins(spark, root, scratch_path(spark, "ingest-logins"), "topic_messages.parquet")
+    paths = consume_logins(spark, stream_path(root, "topic_messages"), scratch_path(spark, "ingest-logins"))
     return S.login_table(spark, paths["logins"])
 
 
 def ingest_login_rejects(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    paths = consume_logins(spark, root, scratch_path(spark, "ingest-logins"), "topic_messages.parquet")
+    paths = consume_logins(spark, stream_path(root, "topic_messages"), scratch_path(spark, "ingest-logins"))
     return S.rejects_table(spark, paths["rejects"])
 
 
@@ -126,7 +126,7 @@ def ingest_user_events(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored activity topic into the events table."""
     use_utc(spark)
     out = scratch_path(spark, "ingest-events")
-    stream = read_topic_stream(spark, root, ACTIVITY_TOPIC, "topic_messages.parquet")
+    stream = read_topic_stream(spark, stream_path(root, "topic_messages"), ACTIVITY_TOPIC)
     S.ingest_user_events(stream, f"{out}/events", f"{out}/rejects", f"{out}/checkpoint")
     return S.events_table(spark, f"{out}/events")
 

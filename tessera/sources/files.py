@@ -34,7 +34,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header row and no index column, plain UTF-8; quotes inside
     values are doubled, as standard CSV readers expect. An existing ``path``
     is an error unless ``mode`` says otherwise."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_documents(

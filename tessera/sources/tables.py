@@ -8,3 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def stream_path(root: str, name: str) -> str:
+    """Table ``name`` as a file stream reads it, be it one file or a folder.
+
+    File streams take a plain path for a folder; as a pattern, it also matches
+    a single file.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
