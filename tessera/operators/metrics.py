@@ -84,7 +84,7 @@ def merge_daily_user_states(states: DataFrame) -> DataFrame:
     return (
         per_user.groupBy("event_date", "event_type")
         .agg(
-            F.count(F.lit(1)).alias("unique_users"),
+            F.count("user_id").alias("unique_users"),
             F.sum("points").cast("long").alias("total_spent"),
             F.sum("actions").cast("long").alias("total_actions"),
         )
@@ -93,8 +93,9 @@ def merge_daily_user_states(states: DataFrame) -> DataFrame:
 
 
 def daily_metrics(events: DataFrame) -> DataFrame:
-    """Daily metrics straight from raw events, through the same states."""
-    return merge_daily_metrics(daily_metric_states(events))
+    """Daily metrics straight from raw events, through per-user states: they
+    are hash-aggregated before the shuffle, and cost the same for sparse ids."""
+    return merge_daily_user_states(daily_user_states(events))
 
 
 def expire_rows(

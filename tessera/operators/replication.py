@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tessera.functions import encode_json, from_epoch, to_epoch, to_money
 
 LOGIN_COLUMNS = ["id", "login", "balance", "registration_time", "purchase_date"]
+# Messages of one key are ordered by these.
+ORDER_COLUMNS = ["published_at", "msg_partition", "msg_offset"]
 MESSAGE_COLUMNS = ["topic", "msg_partition", "msg_offset", "msg_key", "payload", "published_at"]
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -133,17 +135,18 @@ def decode_login_messages(messages: DataFrame) -> DataFrame:
 def store_once(decoded: DataFrame) -> DataFrame:
     """One row per message key from its earliest accepted message
     (published_at, msg_partition, msg_offset); unkeyed messages once per
-    distinct payload with a null id. ``store_key`` names the stored unit."""
+    distinct payload with a null id. ``store_key`` names the stored unit, and
+    the columns of that order are kept."""
     accepted = decoded.filter("accepted")
     dedupe_key = F.when(F.col("msg_key").isNotNull(), F.concat(F.lit("k"), "msg_key")).otherwise(
         F.concat(F.lit("p"), "payload")
     )
-    order = F.struct("published_at", "msg_partition", "msg_offset")
+    order = F.struct(*ORDER_COLUMNS)
     row = F.struct(*LOGIN_COLUMNS)
     return (
         accepted.groupBy(dedupe_key.alias("store_key"))
-        .agg(F.min_by(row, order).alias("_r"))
-        .select(*[F.col(f"_r.{c}").alias(c) for c in LOGIN_COLUMNS], "store_key")
+        .agg(F.min_by(row, order).alias("_r"), F.min(order).alias("_o"))
+        .select("_r.*", "store_key", "_o.*")
     )
 
 

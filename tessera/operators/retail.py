@@ -77,17 +77,11 @@ def impute_price(df: DataFrame) -> DataFrame:
     return df.withColumn("price_per_unit", F.coalesce("price_per_unit", p))
 
 
-def clean_sales(raw: DataFrame, month_part: str = "month") -> DataFrame:
-    """Raw sales to the clean table behind every report.
-
-    Required fields fail the job when null; then item names are restored from
-    raw prices, totals, quantities and prices imputed in that order, and rows
-    still missing a number dropped. Present values never change.
-    """
-    typed = raw.select(*SALES_COLUMNS)
-    catalog = product_catalog(typed)
+def repair_numbers(raw: DataFrame, month_part: str = "month") -> DataFrame:
+    """The rows of :func:`clean_sales` with item names left as they are: all
+    that the spend reports need, in one pass over the sales."""
     return (
-        typed.transform(lambda d: restore_item_names(d, catalog))
+        raw.select(*SALES_COLUMNS)
         .transform(impute_total)
         .transform(impute_quantity)
         .transform(impute_price)
@@ -97,6 +91,16 @@ def clean_sales(raw: DataFrame, month_part: str = "month") -> DataFrame:
     )
 
 
+def clean_sales(raw: DataFrame, month_part: str = "month") -> DataFrame:
+    """Raw sales to the clean sales table.
+
+    Required fields fail the job when null; then item names are restored from
+    raw prices, totals, quantities and prices imputed in that order, and rows
+    still missing a number dropped. Present values never change.
+    """
+    return repair_numbers(restore_item_names(raw.select(*SALES_COLUMNS)), month_part)
+
+
 # Repaired column and the name of its repair count.
 REPAIR_COUNTS = {
     "item": "items_restored",

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import archival as A
-from tessera.operators.upserts import upsert_rows
+from tessera.operators.upserts import read_upserted, upsert_rows
 from tessera.session import scratch_path, use_utc
 from tessera.sources.files import write_report
 from tessera.sources.tables import read_table
@@ -53,34 +53,34 @@ def archived_user_ids(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     return A.archived_user_ids(_dormant(_docs(spark, root), as_of), as_of)
 
 
-def run_archive(
-    spark: SparkSession, docs: DataFrame, archive: DataFrame | None, out: str, as_of: str = AS_OF
-) -> tuple[str, str]:
+def read_archive(spark: SparkSession, out: str) -> DataFrame:
+    """The documents archived under ``out`` so far."""
+    return read_upserted(spark, f"{out}/archive", DOC_SCHEMA)
+
+
+def run_archive(spark: SparkSession, docs: DataFrame, out: str, as_of: str = AS_OF) -> str:
     """One archival run: upsert every document of a dormant user into the
     archive by ``_id`` and write the dated report (also when nobody
-    qualifies). The source is only read. The new archive version goes to
-    ``<out>/archive``, the report to ``<out>/reports/<date>`` and its ids, as
-    a table, to ``<out>/reports/<date>-user-ids``; returns the first two
-    paths. Running again with the same ``as_of`` yields the same archive and
-    report."""
+    qualifies). The source is only read. The archive under ``out``
+    (``read_archive``) gains the documents that are new or changed. The report
+    goes to ``<out>/reports/<date>``, whose path is returned, and its ids, as a
+    table, to ``<out>/reports/<date>-user-ids``. Running again with the same
+    ``as_of`` leaves the archive as it is and replaces that day's report."""
     dormant = _dormant(docs, as_of).cache()
     changes = A.events_of_users(docs, dormant)
-    if archive is None:
-        archive = spark.createDataFrame([], DOC_SCHEMA)
-    archive_path = f"{out}/archive"
-    upsert_rows(archive, changes, "_id").write.parquet(archive_path)
+    upsert_rows(changes, f"{out}/archive", DOC_SCHEMA)
     report = A.archive_report(dormant, as_of)
     report_path = write_report(report, out, dt.datetime.fromisoformat(as_of))
-    A.archived_user_ids(dormant, as_of).write.parquet(f"{report_path}-user-ids")
+    A.archived_user_ids(dormant, as_of).write.mode("overwrite").parquet(f"{report_path}-user-ids")
     dormant.unpersist()
-    return archive_path, report_path
+    return report_path
 
 
 def archive_dormant(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Run the archive job into an empty archive and return its contents."""
     out = scratch_path(spark, "archive")
-    archive_path, _ = run_archive(spark, _docs(spark, root), None, out, as_of)
-    return spark.read.parquet(archive_path)
+    run_archive(spark, _docs(spark, root), out, as_of)
+    return read_archive(spark, out)
 
 
 def dormant_users_by_registration_month(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -96,9 +96,9 @@ def archive_reconcile(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     users' documents in the source with the archive's contents."""
     docs = _docs(spark, root)
     out = scratch_path(spark, "archive-check")
-    archive_path, _ = run_archive(spark, docs, None, out, as_of)
+    run_archive(spark, docs, out, as_of)
     dormant = _dormant(docs, as_of)
-    return A.reconcile_archive(dormant, A.events_of_users(docs, dormant), spark.read.parquet(archive_path))
+    return A.reconcile_archive(dormant, A.events_of_users(docs, dormant), read_archive(spark, out))
 
 
 _ACTIVITY_SQL = """

@@ -3,6 +3,8 @@ topic, the topic consumers and the count reconciliation."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from tessera.operators import replication as P
 from tessera.functions import event_day
 from tessera.operators.metrics import duplicate_audit
 from tessera.session import scratch_path, use_utc
-from tessera.sources.tables import read_table, stream_path
+from tessera.sources.tables import path_exists, read_table, stream_path
 from tessera.sources.topics import publish, read_topic, read_topic_stream
 from tessera.streaming import replication as S
 
 LOGINS_TOPIC = "logins_replica"
 ACTIVITY_TOPIC = "activity"
+# Topic files that a consumer takes in one batch.
+BATCH_FILES = 256
 PUBLISHED_SCHEMA = "login string, balance double, registration_time double, purchase_date double"
 
 
@@ -49,41 +53,67 @@ def relay_backlog(spark: SparkSession, root: str) -> DataFrame:
     return P.relay_backlog(logins, status)
 
 
-def relay(
+def relay_to(
     spark: SparkSession,
     logins: DataFrame,
     status: DataFrame,
-    topic_path: str,
     out: str,
-    published_at: Column | None = None,
-    existing_topic: DataFrame | None = None,
+    send: Callable[[DataFrame], None],
+    sent: Callable[[], DataFrame | None],
 ) -> dict[str, str]:
-    """One relay run, in steps that survive a stop between any two:
+    """One relay run over any transport, each step stored under ``out``:
 
     1. register logins without a status row as unsent;
     2. save the pending set as a fixed table (the batch to send);
-    3. publish one JSON message per saved row, keyed by id;
+    3. ``send`` one JSON message per saved row (``msg_key``, ``payload``);
     4. mark exactly the saved ids sent, as a new status version.
 
-    A stop after 3 re-sends the same rows on the next run, which the
-    consumer stores once per key. Returns the written paths.
+    A run that stopped goes on when it is called again with the same ``out``:
+    finished steps are kept, and of the saved batch only those messages are
+    sent that the topic lacks. For that, ``sent`` returns the topic's messages
+    so far, or None. A new run takes a new ``out``. Returns the written paths.
     """
     paths = {k: f"{out}/{k}" for k in ("registered", "batch", "status")}
-    P.register_outbox(logins, status).write.parquet(paths["registered"])
-    registered = spark.read.parquet(paths["registered"])
-    P.pending_logins(logins, registered).write.parquet(paths["batch"])
-    batch = spark.read.parquet(paths["batch"])
-    when = published_at if published_at is not None else F.current_timestamp()
-    publish(P.login_messages(batch), topic_path, LOGINS_TOPIC, when, existing=existing_topic)
-    P.mark_sent(registered, batch).write.parquet(paths["status"])
+
+    def finished(step: str) -> bool:
+        return path_exists(spark, f"{paths[step]}/_SUCCESS")
+
+    def stored(step: str, rows: DataFrame) -> DataFrame:
+        if not finished(step):
+            rows.write.mode("append").parquet(paths[step])
+        return spark.read.parquet(paths[step])
+
+    before = sent() if finished("batch") else None
+    registered = stored("registered", P.register_outbox(logins, status))
+    batch = stored("batch", P.pending_logins(logins, registered))
+    if not finished("status"):
+        messages = P.login_messages(batch)
+        if before is not None:
+            messages = messages.join(before.select("msg_key", "payload"), ["msg_key", "payload"], "left_anti")
+        send(messages)
+        stored("status", P.mark_sent(registered, batch))
     return paths
 
 
-def published_messages(spark: SparkSession, batch_path: str) -> DataFrame:
-    """The messages of a saved relay batch, decoded from their JSON payloads."""
-    msgs = P.login_messages(spark.read.parquet(batch_path))
+def relay(
+    spark: SparkSession, logins: DataFrame, status: DataFrame, topic_path: str, out: str, published_at: Column | None = None
+) -> dict[str, str]:
+    """One relay run (``relay_to``) into a topic folder, which may exist."""
+
+    def sent() -> DataFrame | None:
+        return read_topic(spark, topic_path, LOGINS_TOPIC) if path_exists(spark, topic_path) else None
+
+    def send(messages: DataFrame) -> None:
+        when = published_at if published_at is not None else F.current_timestamp()
+        publish(messages, topic_path, LOGINS_TOPIC, when, existing=sent())
+
+    return relay_to(spark, logins, status, out, send, sent)
+
+
+def published_messages(messages: DataFrame) -> DataFrame:
+    """Messages of the login topic, decoded from their JSON payloads."""
     body = F.from_json("payload", PUBLISHED_SCHEMA)
-    return msgs.select(
+    return messages.select(
         F.col("msg_key").cast("bigint").alias("id"),
         body["login"].alias("login"),
         body["balance"].alias("balance"),
@@ -93,18 +123,21 @@ def published_messages(spark: SparkSession, batch_path: str) -> DataFrame:
 
 
 def relay_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """Relay unsent logins into a new topic folder; return the published
+    """Relay unsent logins into a new topic folder; return the topic's
     messages, decoded."""
     logins, status = _tables(spark, root, "user_logins", "login_status")
     out = scratch_path(spark, "relay")
-    paths = relay(spark, logins, status, f"{out}/topic", out)
-    return published_messages(spark, paths["batch"])
+    relay(spark, logins, status, f"{out}/topic", out)
+    return published_messages(read_topic(spark, f"{out}/topic", LOGINS_TOPIC))
 
 
-def consume_logins(spark: SparkSession, topic_path: str, out: str, glob: str | None = None) -> dict[str, str]:
-    """Run the login consumer over a topic folder; returns table paths."""
+def consume_logins(
+    spark: SparkSession, topic_path: str, out: str, glob: str | None = None, max_files: int = BATCH_FILES
+) -> dict[str, str]:
+    """Run the login consumer over a topic folder, at most ``max_files`` of its
+    files in a batch; returns table paths."""
     paths = {k: f"{out}/{k}" for k in ("logins", "rejects", "checkpoint")}
-    stream = read_topic_stream(spark, topic_path, LOGINS_TOPIC, glob)
+    stream = read_topic_stream(spark, topic_path, LOGINS_TOPIC, glob, max_files)
     S.ingest_logins(stream, paths["logins"], paths["rejects"], paths["checkpoint"])
     return paths
 
@@ -126,7 +159,7 @@ def ingest_user_events(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored activity topic into the events table."""
     use_utc(spark)
     out = scratch_path(spark, "ingest-events")
-    stream = read_topic_stream(spark, stream_path(root, "topic_messages"), ACTIVITY_TOPIC)
+    stream = read_topic_stream(spark, stream_path(root, "topic_messages"), ACTIVITY_TOPIC, max_files_per_trigger=BATCH_FILES)
     S.ingest_user_events(stream, f"{out}/events", f"{out}/rejects", f"{out}/checkpoint")
     return S.events_table(spark, f"{out}/events")
 
@@ -159,8 +192,7 @@ def reconcile_replication(spark: SparkSession, root: str) -> DataFrame:
 def replicate(spark: SparkSession, logins: DataFrame, status: DataFrame, topic_path: str, out: str) -> DataFrame:
     """Relay unsent logins into the topic folder, then consume the whole
     topic into the target table; returns the target table."""
-    existing = read_topic(spark, topic_path, LOGINS_TOPIC)
-    relay(spark, logins, status, topic_path, f"{out}/relay", existing_topic=existing)
+    relay(spark, logins, status, topic_path, f"{out}/relay")
     paths = consume_logins(spark, topic_path, f"{out}/consumer")
     return S.login_table(spark, paths["logins"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import retail as R
 from tessera.operators.metrics import duplicate_audit
-from tessera.session import use_utc
+from tessera.session import scratch_path, use_utc
 from tessera.sources.tables import read_table
 
 
@@ -15,8 +15,13 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "retail_txns")
 
 
+def _repaired(spark: SparkSession, root: str) -> DataFrame:
+    return R.repair_numbers(_raw(spark, root))
+
+
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
-    return R.clean_sales(_raw(spark, root))
+    """Store the clean sales table in a new folder and return its rows."""
+    return write_clean_sales(spark, root, scratch_path(spark, "clean-sales"))
 
 
 def write_clean_sales(spark: SparkSession, root: str, target: str) -> DataFrame:
@@ -27,35 +32,35 @@ def write_clean_sales(spark: SparkSession, root: str, target: str) -> DataFrame:
 
 
 def avg_spend_by_payment(spark: SparkSession, root: str) -> DataFrame:
-    return R.avg_spend_by_payment(clean_sales(spark, root))
+    return R.avg_spend_by_payment(_repaired(spark, root))
 
 
 def avg_spend_by_location(spark: SparkSession, root: str) -> DataFrame:
-    return R.avg_spend_by_location(clean_sales(spark, root))
+    return R.avg_spend_by_location(_repaired(spark, root))
 
 
 def avg_spend_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return R.avg_spend_by_weekday(clean_sales(spark, root))
+    return R.avg_spend_by_weekday(_repaired(spark, root))
 
 
 def avg_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return R.avg_spend_by_month(clean_sales(spark, root))
+    return R.avg_spend_by_month(_repaired(spark, root))
 
 
 def avg_spend_by_day_of_month(spark: SparkSession, root: str) -> DataFrame:
-    return R.avg_spend_by_month(R.clean_sales(_raw(spark, root), month_part="dayofmonth"))
+    return R.avg_spend_by_month(R.repair_numbers(_raw(spark, root), month_part="dayofmonth"))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_categories(clean_sales(spark, root), 5)
+    return R.top_categories(_repaired(spark, root), 5)
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    return R.customer_lifetime_value(clean_sales(spark, root), 10)
+    return R.customer_lifetime_value(_repaired(spark, root), 10)
 
 
 def customer_category_spend(spark: SparkSession, root: str) -> DataFrame:
-    return R.customer_category_spend(clean_sales(spark, root))
+    return R.customer_category_spend(_repaired(spark, root))
 
 
 def product_catalog(spark: SparkSession, root: str) -> DataFrame:

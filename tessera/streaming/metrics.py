@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.metrics import STATE_COLUMNS, daily_metric_states, merge_daily_metrics
-from tessera.streaming.common import read_or_empty, run_available, write_batch_partition
+from tessera.sources.tables import read_or_empty
+from tessera.streaming.common import run_available, write_batch_partition
 
 EVENT_SCHEMA = "user_id bigint, event_type string, point_spent bigint, event_time timestamp"
 STATES_TABLE_SCHEMA = (

@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 
 from tessera.operators.replication import (
     LOGIN_COLUMNS,
+    ORDER_COLUMNS,
     decode_activity_messages,
     decode_login_messages,
     store_once,
 )
 from tessera.operators.joins import checked_broadcast
+from tessera.operators.upserts import dedupe
 from tessera.session import checkpoint_root
-from tessera.streaming.common import read_or_empty, run_available, write_batch_partition
+from tessera.sources.tables import read_or_empty
+from tessera.streaming.common import run_available, write_batch_partition
 
 LOGIN_TABLE_SCHEMA = (
     "id bigint, login string, balance decimal(9,2), registration_time timestamp, "
-    "purchase_date timestamp, store_key string, batch_id bigint"
+    "purchase_date timestamp, store_key string, published_at timestamp, msg_partition int, msg_offset bigint, "
+    "batch_id bigint"
 )
 REJECT_COLUMNS = ["msg_partition", "msg_offset", "payload"]
 REJECTS_TABLE_SCHEMA = "msg_partition int, msg_offset bigint, payload string, batch_id bigint"
@@ -28,11 +32,12 @@ EVENTS_TABLE_SCHEMA = "username string, event_type string, event_time timestamp,
 def ingest_logins(stream: DataFrame, target: str, rejects: str, checkpoint: str) -> None:
     """Consume login messages: quarantine rejects and store each key once.
 
-    Within a batch the earliest accepted message per key wins. Keys stored
-    by earlier batches are skipped: the batch's keys (bounded by the trigger
-    size, and broadcast only after a size check) select the matching stored
-    keys with a broadcast semi-join, so the stored table is scanned on its
-    key column but never shuffled. Only partitions of earlier batches are
+    The earliest accepted message per key wins, however the topic is cut into
+    batches: a batch stores a key that is new, or whose message is earlier than
+    the stored one, and ``login_table`` serves the earliest. The batch's keys
+    (bounded by the trigger size, and broadcast only after a size check) select
+    the matching stored keys with a broadcast semi-join, so the stored table is
+    scanned on its key and order columns but never shuffled. Only partitions of earlier batches are
     consulted, so a replay of batch N rewrites exactly what batch N wrote.
     """
     spark = stream.sparkSession
@@ -46,8 +51,14 @@ def ingest_logins(stream: DataFrame, target: str, rejects: str, checkpoint: str)
         candidates = store_once(decoded).checkpoint()
         keys = checked_broadcast(candidates.select("store_key"))
         stored = read_or_empty(spark, target, LOGIN_TABLE_SCHEMA)
-        seen = stored.filter(F.col("batch_id") < batch_id).select("store_key").join(keys, "store_key", "left_semi")
-        fresh = candidates.join(seen, "store_key", "left_anti")
+        seen = (
+            stored.filter(F.col("batch_id") < batch_id)
+            .join(keys, "store_key", "left_semi")
+            .groupBy("store_key")
+            .agg(F.min(F.struct(*ORDER_COLUMNS)).alias("_first"))
+        )
+        earlier = F.col("_first").isNull() | (F.struct(*ORDER_COLUMNS) < F.col("_first"))
+        fresh = candidates.join(seen, "store_key", "left").filter(earlier).drop("_first")
         write_batch_partition(fresh, target, batch_id)
         decoded.unpersist()
 
@@ -55,7 +66,9 @@ def ingest_logins(stream: DataFrame, target: str, rejects: str, checkpoint: str)
 
 
 def login_table(spark: SparkSession, target: str) -> DataFrame:
-    return read_or_empty(spark, target, LOGIN_TABLE_SCHEMA).select(*LOGIN_COLUMNS)
+    """The consumed logins: each key's earliest message."""
+    stored = read_or_empty(spark, target, LOGIN_TABLE_SCHEMA).drop("batch_id")
+    return dedupe(stored, ["store_key"], [F.col(c) for c in ORDER_COLUMNS]).select(*LOGIN_COLUMNS)
 
 
 def rejects_table(spark: SparkSession, rejects: str) -> DataFrame:

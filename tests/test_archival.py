@@ -3,7 +3,7 @@ for the tests)."""
 
 import datetime as dt
 
-from tessera.plans.archival import DOC_SCHEMA, run_archive
+from tessera.plans.archival import DOC_SCHEMA, read_archive, run_archive
 
 AS_OF = "2024-04-01 00:00:00"
 
@@ -28,22 +28,22 @@ def test_archive_rerun_changes_nothing_and_report_lists_ids(spark, tmp_dir):
         ],
         DOC_SCHEMA,
     )
-    archive_path, report_path = run_archive(spark, docs, None, f"{tmp_dir}/run1", AS_OF)
-    first = sorted(r["_id"] for r in spark.read.parquet(archive_path).collect())
+    report_path = run_archive(spark, docs, tmp_dir, AS_OF)
+    first = sorted(r["_id"] for r in read_archive(spark, tmp_dir).collect())
     assert first == [f"{i:024x}" for i in (1, 2, 3, 7)]
     report = spark.read.json(report_path).collect()[0]
     assert (report["date"], report["archived_users_count"], report["archived_user_ids"]) == ("2024-04-01", 2, [5, 9])
     ids = sorted(r["user_id"] for r in spark.read.parquet(f"{report_path}-user-ids").collect())
     assert ids == [5, 9]
 
-    again, report_again = run_archive(spark, docs, spark.read.parquet(archive_path), f"{tmp_dir}/run2", AS_OF)
-    assert sorted(r["_id"] for r in spark.read.parquet(again).collect()) == first
-    assert spark.read.json(report_again).collect()[0] == report
+    assert run_archive(spark, docs, tmp_dir, AS_OF) == report_path
+    assert sorted(r["_id"] for r in read_archive(spark, tmp_dir).collect()) == first
+    assert spark.read.json(report_path).collect() == [report]
 
 
 def test_report_is_written_when_nobody_qualifies(spark, tmp_dir):
     docs = spark.createDataFrame([_doc(1, 5, dt.datetime(2024, 3, 30), dt.datetime(2024, 1, 1))], DOC_SCHEMA)
-    archive_path, report_path = run_archive(spark, docs, None, tmp_dir, AS_OF)
-    assert spark.read.parquet(archive_path).count() == 0
+    report_path = run_archive(spark, docs, tmp_dir, AS_OF)
+    assert read_archive(spark, tmp_dir).count() == 0
     report = spark.read.json(report_path).collect()[0]
     assert (report["archived_users_count"], report["archived_user_ids"]) == (0, [])

@@ -7,16 +7,22 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import checked_broadcast
-from tessera.operators.upserts import assign_ids, dedupe, number_within, upsert_columns, upsert_rows
+from tessera.operators.upserts import assign_ids, dedupe, number_within, read_upserted, upsert_columns, upsert_rows
 
 
-def test_upsert_rows_is_idempotent(spark):
-    target = spark.createDataFrame([("a", 1), ("b", 2)], "_id string, v long")
-    changes = spark.createDataFrame([("b", 20), ("c", 30)], "_id string, v long")
-    once = upsert_rows(target, changes)
-    twice = upsert_rows(once, changes)
-    assert sorted(map(tuple, once.collect())) == [("a", 1), ("b", 20), ("c", 30)]
-    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+def test_upsert_rows_is_idempotent_and_writes_only_changes(spark, tmp_dir):
+    schema, path = "_id string, v long", f"{tmp_dir}/table"
+
+    def upsert(*rows):
+        upsert_rows(spark.createDataFrame(rows, schema), path, schema)
+        return sorted(map(tuple, read_upserted(spark, path, schema).collect()), key=str), spark.read.parquet(path).count()
+
+    assert read_upserted(spark, path, schema).count() == 0
+    assert upsert(("a", 1), ("b", 2), (None, 5)) == ([("a", 1), ("b", 2), (None, 5)], 3)
+    changed = [("a", 1), ("b", 20), ("c", 30), (None, 5)]
+    assert upsert(("b", 20), ("c", 30), ("a", 1), (None, 5)) == (changed, 5)
+    assert upsert(("b", 20), ("c", 30)) == (changed, 5)
+    assert upsert(("b", 2), ("c", 30)) == ([("a", 1), ("b", 2), ("c", 30), (None, 5)], 6)
 
 
 def test_assign_ids_dense_and_above_start(spark):
