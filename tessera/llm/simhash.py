@@ -142,15 +142,21 @@ def group_near_copies(documents: DataFrame, shingle: int = 4, distance: int = 4)
     seen = Observation()
     first = (
         marked.groupBy(F.col("fingerprint").alias("f"))
-        .agg(F.min("doc_id").alias("first"))
-        .observe(seen, F.count(F.lit(1)).alias("rows"))
+        .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+        .observe(seen, F.count(F.lit(1)).alias("rows"), F.sum("copies").alias("documents"))
         .checkpoint(eager=True)
     )
     roots = connect(close_pairs(first.select("f"), seen.get["rows"], distance))
     linked = first.join(roots, first["f"] == roots["node"]).select("f", "root", "first")
     smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
     moved = linked.join(smallest, "root").select("f", "smallest")
-    component = first.join(moved, "f", "left").select("f", F.coalesce("smallest", "first").alias("component_id"))
-    return marked.join(component, F.col("fingerprint") == F.col("f")).select(
+    component = first.join(moved, "f", "left").select("f", "copies", F.coalesce("smallest", "first").alias("component_id"))
+    component = component.checkpoint(eager=True)
+    # Fewer than 1000 fingerprints can each hold over a thousandth of the documents.
+    # They are broadcast, so no task gets all copies of a common text.
+    common = F.broadcast(component.filter(F.col("copies") * 1000 > (seen.get["documents"] or 0)))
+    same = F.col("fingerprint") == F.col("f")
+    rare = marked.join(common, same, "left_anti").join(component, same)
+    return marked.join(common, same).unionByName(rare).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
