@@ -25,7 +25,7 @@ def user_activity(docs: DataFrame) -> DataFrame:
 
     The earliest document is the smallest ``(event_time nulls last, _id)``; its
     registration date is taken even when null. ``min_by`` aggregates partially
-    on the map side, so a user with many documents needs no sort.
+    on the map side, so a user with many documents is reduced before the shuffle.
     """
     order = F.struct(F.col("event_time").isNull(), F.col("event_time"), F.col("_id"))
     return (
