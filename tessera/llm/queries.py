@@ -41,8 +41,7 @@ def line_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> dict:
     """A toxicity model from the labelled documents outside the held-out fold."""
-    learned = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return toxicity.train(learned.filter(fold(4) != 2))
+    return toxicity.train(toxicity.sample_labelled(documents.filter(fold(4) != 2), labels))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

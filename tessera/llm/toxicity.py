@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tessera.llm.columns import document
+from tessera.session import checkpoint_root
 
 BUCKETS = 1 << 18
 WORD = re.compile(r"[^\W\d_]+")
@@ -101,19 +102,36 @@ def fit(x: np.ndarray, y: np.ndarray, factors: int = 4, steps: int = 200, penalt
     return {"bias": float(weights[0][0]), "linear": weights[1], "vectors": weights[2]}
 
 
-def train(labelled: DataFrame, max_documents: int = 20_000, n_terms: int = 512) -> dict:
-    """Fit on ``text`` and ``toxic`` (0 or 1) of about ``max_documents`` rows, or
-    of all if there are fewer, chosen by a hash of their text.
+def sample_labelled(documents: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> DataFrame:
+    """``text`` and ``toxic`` of about ``max_documents`` labelled documents, or
+    of all if there are fewer, chosen by a hash of their id.
+
+    The choice joins ids alone. Only the chosen ids, whose number has a bound,
+    are broadcast to the texts, so no other text is shuffled or stored. An id
+    that occurs more than once counts once, with its first text in text order,
+    and is toxic if any label says so. Labels other than 0 and 1 are ignored.
+    """
+    checkpoint_root(documents.sparkSession)
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(F.col("toxic").isin(0, 1))
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    usable = known.join(documents.select("doc_id"), "doc_id", "left_semi")
+    share = min(1.0, max_documents / max(usable.count(), 1))
+    chosen = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("text", "toxic").checkpoint(eager=True)
+
+
+def train(labelled: DataFrame, n_terms: int = 512) -> dict:
+    """Fit on ``text`` and ``toxic`` (0 or 1) of all rows, which are held on the
+    driver as their terms: give it a bounded sample (``sample_labelled``).
 
     Rows with a null text or label are ignored. Unless both labels occur, the
     model scores every text alike. At most ``n_terms`` terms enter the
     machine, so its size has a bound.
     """
-    usable = labelled.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic")).filter(
+    sample = labelled.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic")).filter(
         F.col("text").isNotNull() & F.col("toxic").isin(0, 1)
     )
-    share = min(1.0, max_documents / max(usable.count(), 1))
-    sample = usable.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     by_label = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     size = np.array([by_label.get(0, 0), by_label.get(1, 0)])
     if not size.all():

@@ -25,6 +25,16 @@ def test_toxicity_learns_pairs_that_single_words_do_not_show(spark, documents, n
     assert toxicity.score(no_documents, model).count() == 0
 
 
+def test_labelled_sample_is_bounded_and_counts_an_id_once(spark, documents, no_documents):
+    labels = documents.select("doc_id", F.lit(0).alias("toxic")).unionByName(spark.createDataFrame([(40, 1), (50, 7), (999, 1)], "doc_id long, toxic int"))
+    found = toxicity.sample_labelled(documents, labels)
+    assert found.count() == documents.filter("doc_id is not null").select("doc_id").distinct().count()
+    assert found.agg(F.sum("toxic")).first()[0] == 1
+    many = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.lit(1).alias("toxic"))
+    assert 400 < toxicity.sample_labelled(many, many, 500).count() < 600
+    assert toxicity.sample_labelled(no_documents, labels).count() == 0
+
+
 def test_language_by_words_and_by_letters(spark, documents, no_documents):
     alphabets = {"one": "abcdeklm", "two": "abcdenop", "three": "abcdersz"}
     rows = [(i, prose(i, 30, a), name) for i in range(300) for name, a in [list(alphabets.items())[i % 3]]]
