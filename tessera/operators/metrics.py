@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import event_day, timestamp_literal
+from tessera.session import checkpoint_root
 
 METRIC_COLUMNS = ["event_date", "event_type", "unique_users", "total_spent", "total_actions"]
 STATE_COLUMNS = ["event_date", "event_type", "user_bucket", "user_bitmap", "points", "actions"]
@@ -231,3 +232,52 @@ def event_type_variants(events: DataFrame) -> DataFrame:
         .select("event_type", F.lower(F.trim("event_type")).alias("normalized_type"), "rows", "users")
         .orderBy("normalized_type", "event_type")
     )
+
+
+def purchase_funnel(events: DataFrame) -> DataFrame:
+    """Per day of a user's first ``view``: how many users viewed, then added to
+    the cart, then purchased, each at or after the step before.
+
+    Each step is one grouped minimum, reduced before the shuffle, so a busy
+    user is never gathered in one task.
+    """
+
+    def step(kind: str) -> DataFrame:
+        own = events.filter((F.col("event_type") == kind) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        return own.select("user_id", "event_time")
+
+    viewed = step("view").groupBy("user_id").agg(F.min("event_time").alias("viewed_at"))
+    added = step("add_to_cart").join(viewed, "user_id").filter("event_time >= viewed_at")
+    added = added.groupBy("user_id").agg(F.min("event_time").alias("added_at"))
+    bought = step("purchase").join(added, "user_id").filter("event_time >= added_at")
+    bought = bought.groupBy("user_id").agg(F.lit(True).alias("bought"))
+    users = viewed.join(added, "user_id", "left").join(bought, "user_id", "left")
+    return users.groupBy(event_day("viewed_at").alias("first_view_date")).agg(
+        F.count(F.lit(1)).alias("viewers"), F.count("added_at").alias("added_to_cart"), F.count("bought").alias("purchased")
+    )
+
+
+def late_event_days(arrivals: DataFrame, hours: int = 24) -> DataFrame:
+    """Per event day: rows, and rows that arrived more than ``hours`` behind the
+    newest event before them (in order of ``arrived_at``, then ``arrival_id``).
+
+    The running maximum covers the whole log without putting it in one task:
+    the log is cut into ranges of the arrival order, each range is judged on
+    its own, and starts from the newest event of the ranges before it (a table
+    with one row per range). The ranges are checkpointed, so a retry can't
+    move a row to another one.
+    """
+    checkpoint_root(arrivals.sparkSession)
+    order = ["arrived_at", "arrival_id"]
+    ranges = arrivals.select(*order, "event_time").repartitionByRange(*order)
+    ranges = ranges.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    tops = ranges.groupBy("_range").agg(F.max("event_time").alias("_top"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.broadcast(tops.select("_range", F.max("_top").over(earlier).alias("_before")))
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest(F.max("event_time").over(inside), F.col("_before"))
+    judged = ranges.join(before, "_range").select("event_time", newest.alias("newest"))
+    late = F.col("event_time") < F.col("newest") - F.make_dt_interval(hours=F.lit(hours))
+    return judged.groupBy(event_day("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("total_rows"), F.count_if(late).alias("late_rows")
+    )

@@ -52,6 +52,26 @@ def mark_sent(status: DataFrame, sent_ids: DataFrame) -> DataFrame:
     )
 
 
+def requeue_lost(status: DataFrame, logins: DataFrame, replica: DataFrame) -> DataFrame:
+    """Set back to unsent the existing logins that are marked sent but missing
+    from the replica. No row is added or removed.
+
+    A login is replicated if a replica row has its id, or one without an id
+    has its values, with times cut to whole seconds as the consumer stores them.
+    """
+    keyed = replica.filter("id is not null").select("id")
+    by_value = logins.select(
+        "id", "login", "balance", *[F.date_trunc("second", c).alias(c) for c in ("registration_time", "purchase_date")]
+    )
+    unkeyed = replica.filter("id is null").select(*[F.col(c).alias(f"_{c}") for c in LOGIN_COLUMNS[1:]]).distinct()
+    equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOGIN_COLUMNS[1:]]
+    found = keyed.unionByName(by_value.join(unkeyed, equal, "left_semi").select("id"))
+    lost = logins.select("id").distinct().join(found, "id", "left_anti").withColumn("_lost", F.lit(True))
+    return status.join(lost, "id", "left").select(
+        "id", (F.col("sent_to_kafka") & F.col("_lost").isNull()).alias("sent_to_kafka")
+    )
+
+
 def login_messages(pending: DataFrame) -> DataFrame:
     """One message per login: key is the id as text; the payload holds login,
     balance and both times as epoch seconds with the microsecond fraction.

@@ -63,6 +63,15 @@ def event_type_variants(spark: SparkSession, root: str) -> DataFrame:
     return M.event_type_variants(_events(spark, root))
 
 
+def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return M.purchase_funnel(_events(spark, root))
+
+
+def late_event_days(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return M.late_event_days(read_table(spark, root, "event_arrivals"))
+
+
 DAILY_METRICS_SQL = """
 SELECT CAST(event_time AS DATE) AS event_date, event_type,
        COUNT(DISTINCT user_id) AS unique_users,
@@ -146,3 +155,29 @@ def maintain_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "daily-metrics")
     maintain(event_stream(spark, stream_path(root, "user_events")), f"{out}/states", f"{out}/checkpoint")
     return serve_daily_metrics(spark, f"{out}/states")
+
+PURCHASE_FUNNEL_SQL = """
+WITH viewed AS (
+  SELECT user_id, MIN(event_time) AS viewed_at FROM user_events
+  WHERE event_type = 'view' AND user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1),
+added AS (
+  SELECT user_id, MIN(event_time) AS added_at FROM user_events JOIN viewed USING (user_id)
+  WHERE event_type = 'add_to_cart' AND event_time >= viewed_at GROUP BY 1),
+bought AS (
+  SELECT DISTINCT user_id, true AS bought FROM user_events JOIN added USING (user_id)
+  WHERE event_type = 'purchase' AND event_time >= added_at)
+SELECT CAST(viewed_at AS DATE) AS first_view_date, COUNT(*) AS viewers,
+       COUNT(added_at) AS added_to_cart, COUNT(bought) AS purchased
+FROM viewed LEFT JOIN added USING (user_id) LEFT JOIN bought USING (user_id)
+GROUP BY 1
+"""
+
+LATE_EVENT_DAYS_SQL = """
+WITH judged AS (
+  SELECT event_time, MAX(event_time) OVER (
+           ORDER BY arrived_at, arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM event_arrivals)
+SELECT CAST(event_time AS DATE) AS event_date, COUNT(*) AS total_rows,
+       COUNT(*) FILTER (WHERE event_time < newest - INTERVAL 24 HOUR) AS late_rows
+FROM judged GROUP BY 1
+"""

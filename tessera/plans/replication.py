@@ -170,6 +170,28 @@ def replica_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_audit(ingest_logins(spark, root))
 
 
+def write_compacted_logins(logins: DataFrame, target: str) -> DataFrame:
+    """Store a login table without whole-row repeats at ``target``, in order of
+    registration time, and return it in that order. Equal times are cut by the
+    other columns, so many of them don't land in one file."""
+    order = ["registration_time", "id", "login", "balance", "purchase_date"]
+    logins.distinct().orderBy(*order).write.parquet(target)
+    return logins.sparkSession.read.parquet(target).orderBy(*order)
+
+
+def compact_login_table(spark: SparkSession, root: str) -> DataFrame:
+    """Merge what the login consumer has appended into one ordered table."""
+    return write_compacted_logins(ingest_logins(spark, root), scratch_path(spark, "compact-logins"))
+
+
+def requeue_lost_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Store the status table with lost logins set back to unsent."""
+    logins, status = _tables(spark, root, "user_logins", "login_status")
+    target = scratch_path(spark, "repaired-status")
+    P.requeue_lost(status, logins, ingest_logins(spark, root)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def activity_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Daily distinct users and actions per type over the consumed activity
     events (the consumer's accepted rows, replays included)."""
@@ -252,6 +274,20 @@ stored AS (
 """
 
 INGEST_LOGINS_SQL = "WITH " + LOGIN_CONSUMER_CTES_SQL + "SELECT * FROM stored"
+COMPACT_LOGIN_TABLE_SQL = "WITH " + LOGIN_CONSUMER_CTES_SQL + "SELECT DISTINCT * FROM stored"
+
+REQUEUE_LOST_LOGINS_SQL = "WITH " + LOGIN_CONSUMER_CTES_SQL + """,
+replicated AS (
+  SELECT id FROM stored WHERE id IS NOT NULL
+  UNION
+  SELECT l.id FROM user_logins l JOIN stored s
+    ON s.id IS NULL AND l.login IS NOT DISTINCT FROM s.login AND l.balance IS NOT DISTINCT FROM s.balance
+   AND date_trunc('second', l.registration_time) IS NOT DISTINCT FROM s.registration_time
+   AND date_trunc('second', l.purchase_date) IS NOT DISTINCT FROM s.purchase_date),
+lost AS (SELECT id FROM user_logins EXCEPT SELECT id FROM replicated)
+SELECT s.id, s.sent_to_kafka AND l.id IS NULL AS sent_to_kafka FROM login_status s LEFT JOIN lost l ON s.id = l.id
+"""
+
 INGEST_LOGIN_REJECTS_SQL = (
     "WITH " + LOGIN_CONSUMER_CTES_SQL + "SELECT msg_partition, msg_offset, payload FROM decoded WHERE NOT accepted"
 )

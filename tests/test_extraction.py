@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from tessera.operators import extraction as extraction_operators
 from tessera.operators import extraction as X
 from tessera.operators.links import follow_links
 from tessera.plans.pages import pages_to_quote_warehouse
@@ -130,3 +133,18 @@ def test_pages_to_quote_warehouse_keeps_earliest_pair(spark, tmp_dir):
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_dir}/web_pages.parquet")
     out = sorted(map(tuple, pages_to_quote_warehouse(spark, tmp_dir).collect()))
     assert out == [("Lonely", "Unknown", [], T), ("Same", "Ann", ["early"], T)]
+
+
+def test_book_warehouse_takes_the_latest_listing_whole(spark):
+    # Made-up listings.
+    rows = [
+        ("u1", 1, "T", "A", "4.5", "10", "1", "1", "1", "2024-01-01 00:00:00"),
+        ("u3", 1, "T", "A", "5", "11", "1", "1", "1", "2024-01-02 00:00:00"),
+        ("u2", 2, "T", "A", "Нет рейтинга", "1 000", "99999999999999999999", "7", "1", "2024-01-02 00:00:00"),
+        ("u1", 2, "", "A", "5", "1", "1", "1", "1", "2024-01-01 00:00:00"),
+        ("u1", 3, "Название не указано", "A", "5", "1", "1", "1", "1", "2024-01-01 00:00:00"),
+    ]
+    names = ["url", "position", "title", "author", "rating", "read_count", "want_count", "review_count", "quote_count", "fetched_at"]
+    books = spark.createDataFrame(rows, names).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+    found = [tuple(r)[:7] for r in extraction_operators.books_to_warehouse(books).collect()]
+    assert found == [("T", "A", None, None, None, 7, 1)]
