@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LONGEST = 4
@@ -27,23 +27,26 @@ def train(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 50_
     """Word and n-gram log frequencies per language, from ``text`` and ``lang``.
 
     The model is fitted on about ``max_documents`` rows, or on all if there are
-    fewer, chosen by a hash of their text, and keeps the ``max_words`` most
-    frequent words of each language, so its size has a bound. Rows with a null
-    text or language are ignored; with none left, the model knows no language.
+    fewer: an equal share for each language, chosen by a hash of their text. It
+    keeps the ``max_words`` most frequent words of each language, so its size
+    has a bound. Rows with a null text or language are ignored, and a language
+    without a word isn't learned; with none left, the model knows no language.
     """
-    usable = labelled.select("text", "lang").filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    share = min(1.0, max_documents / max(usable.count(), 1))
+    usable = labelled.select("text", "lang").filter(F.col("lang").isNotNull())
+    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    shares = {a: int(1_000_000 * min(1.0, max_documents / len(sizes) / n)) for a, n in sizes.items()}
+    share = F.coalesce(*[F.when(F.col("lang") == a, F.lit(n)) for a, n in shares.items()], F.lit(0))
     words = (
-        usable.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        usable.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .groupBy("lang", "word")
         .count()
     )
-    languages = sorted(r["lang"] for r in usable.select("lang").distinct().collect())
-    found = {}
-    for language in languages:
-        rows = words.filter(F.col("lang") == language).orderBy(F.desc("count"), "word").limit(max_words).collect()
-        found[language] = {r["word"]: r["count"] for r in rows}
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    found: dict[str, dict[str, int]] = defaultdict(dict)
+    for r in words.withColumn("place", place).filter(F.col("place") <= max_words).collect():
+        found[r["lang"]][r["word"]] = r["count"]
+    languages = sorted(found)
     levels = []
     for n in [0, *range(LONGEST, 0, -1)]:  # 0: whole words
         counts: dict[str, dict[str, int]] = defaultdict(Counter)
