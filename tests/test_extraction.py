@@ -4,7 +4,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tessera.operators import extraction as extraction_operators
 from tessera.operators import extraction as X
 from tessera.operators.links import follow_links
 from tessera.plans.pages import pages_to_quote_warehouse
@@ -146,5 +145,5 @@ def test_book_warehouse_takes_the_latest_listing_whole(spark):
     ]
     names = ["url", "position", "title", "author", "rating", "read_count", "want_count", "review_count", "quote_count", "fetched_at"]
     books = spark.createDataFrame(rows, names).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
-    found = [tuple(r)[:7] for r in extraction_operators.books_to_warehouse(books).collect()]
+    found = [tuple(r)[:7] for r in X.books_to_warehouse(books).collect()]
     assert found == [("T", "A", None, None, None, 7, 1)]
