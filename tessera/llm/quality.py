@@ -17,6 +17,9 @@ BOILERPLATE = (
     r"(?i)all rights reserved|\bcookies?\b|privacy policy|terms of (?:use|service)|lorem ipsum|enable javascript"
     r"|\blicensed under\b|\breleased under\b|creative commons|\bcopyright\b"
 )
+SAME_WORD = r"(?<!\S)(\S+)(?:\s+\1){3,}(?!\S)"
+BAR = r" [|»›] "
+STRETCH = 40  # longest entry of a menu
 
 
 def repeated_words(words: Column) -> Column:
@@ -50,21 +53,41 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, counted).otherwise(0).cast("long")
 
 
+def letters(text: Column) -> Column:
+    """How many characters aren't blank."""
+    return F.length(F.regexp_replace(text, BLANK, ""))
+
+
+def fills(line: Column, pattern: str) -> Column:
+    """Whether over a tenth of a line's characters match ``pattern``."""
+    return line.rlike(pattern) & (10 * letters(F.regexp_replace(line, pattern, "")) < 9 * letters(line))
+
+
+def is_menu(line: Column) -> Column:
+    """Whether a line has two bars or more and over half of its text in short
+    stretches between them. Guillemets around a quotation aren't bars."""
+    unquoted = F.regexp_replace(F.regexp_replace(line, "‹([^‹›|]*)›", "$1"), "«([^«»|]*)»", "$1")
+    text = lambda stretches: F.length(F.array_join(stretches, ""))
+    return line.rlike(f"{BAR}.*{BAR}") & let(
+        F.split(unquoted, BAR),
+        lambda all_: (F.size(all_) > 2) & (2 * text(F.filter(all_, lambda s: F.length(s) <= STRETCH)) > text(all_)),
+    )
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line reads as text. It fails if over a tenth of its characters
-    are symbols, if it is a menu (stretches between bars), if it shouts (four
-    or more words without a lower-case letter), if it says a word four times in a
-    row, if it has ten or more words and
-    no sentence mark, or if it holds a boilerplate phrase. Blank lines pass."""
-    letters = F.length(F.regexp_replace(line, BLANK, ""))
+    are symbols, stand in runs of one word said four times or more, or belong to
+    boilerplate phrases, if it is a menu, if it shouts (four or more words
+    without a lower-case letter), or if it has ten or more words and no sentence
+    mark. So one small match doesn't fail a long line. Blank lines pass."""
     n_words = F.regexp_count(line, F.lit(WORD))
     return ~(
-        (10 * F.regexp_count(line, F.lit(SYMBOLS)) > letters)
-        | line.rlike(r" [|»›] .* [|»›] ")
-        | line.rlike(r"(?<!\S)(\S+)(?:\s+\1){3}(?!\S)")
+        (10 * F.regexp_count(line, F.lit(SYMBOLS)) > letters(line))
+        | is_menu(line)
+        | fills(line, SAME_WORD)
         | ((n_words >= 4) & line.rlike(r"\p{Lu}") & ~line.rlike(r"\p{Ll}"))
         | ((n_words >= 10) & ~line.rlike(r"[.!?…。！？؟।]"))
-        | line.rlike(BOILERPLATE)
+        | fills(line, BOILERPLATE)
     )
 
 

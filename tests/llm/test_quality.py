@@ -43,3 +43,26 @@ def test_lines_that_fail_are_removed(spark):
     bad = ["Home | About us | Contact | News", "BUY NOW!! ONLY HERE!! FAST!! CHEAP!!", "ab### cd$$$ ef%%%", "All rights reserved.", "word " * 12]
     df = spark.createDataFrame([("\n".join(good + bad),)], "text string").withColumn("doc_id", F.lit(1))
     assert quality.assess(df).first()["text"] == "\n".join(good)
+
+
+def test_a_small_match_does_not_fail_a_long_line(spark):
+    said = "Il a dit « oui » à Paul et « non » à Marie, puis ‹ peut-être › à Jean et ‹ jamais › à Luc. "
+    texts = [
+        said + prose(10, 60) + ".",
+        prose(8, 60) + " cookies " + prose(9, 60) + ".",
+        prose(8, 60) + " no no no no " + prose(9, 60) + ".",
+        prose(8, 60) + " | one | two | " + prose(9, 60) + ".",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["document"]["doc_id"]: r for r in quality.assess(df).collect()}
+    assert [rows[i]["text"] for i in range(len(texts))] == texts
+    assert all(r["kept"] for r in rows.values())
+
+
+def test_lines_made_up_of_matches_fail(spark):
+    bad = [
+        "« Previous | Home | Next »", "Home » Books » Poetry", "Home › Books › Poetry", "This site uses cookies.",
+        "Copyright 2020 Example Ltd. All rights reserved.", "well well well well well, here.",
+    ]
+    df = spark.createDataFrame([(1, "\n".join(bad))], "doc_id long, text string")
+    assert quality.assess(df).first()["text"] == ""
