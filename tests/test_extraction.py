@@ -52,6 +52,14 @@ def test_books_pad_counters_and_defaults(spark):
     assert X.first_book_per_page(pages).count() == 1
 
 
+def test_a_malformed_link_is_null_and_keeps_the_quotes(spark):
+    url = "https://quotes.demo-words.test/s/page/1/"
+    broken = QUOTES.replace("/author/Ann/", "http://[bad")
+    pages = spark.createDataFrame([(url, broken, T, 200)], SCHEMA)
+    rows = X.extract_quotes(pages).orderBy("position").collect()
+    assert [(r["author"], r["author_url"]) for r in rows] == [("Ann", None), ("Bob", None)]
+
+
 def test_quotes_own_text_tags_and_links(spark):
     url = "https://quotes.demo-words.test/s/page/1/"
     pages = spark.createDataFrame([(url, QUOTES, T, 200), (url, "", T - dt.timedelta(days=1), 200)], SCHEMA)
