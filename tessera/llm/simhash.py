@@ -45,17 +45,22 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * ones.ravel() > n).tobytes(), "big", signed=True)
 
 
+def row_key(documents: DataFrame) -> list[Column]:
+    """``doc_id`` and ``text_hash``, which tell apart rows that aren't copies of each other."""
+    return [documents["doc_id"].cast("long").alias("doc_id"), F.xxhash64(documents["text"].cast("binary")).alias("text_hash")]
+
+
 def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` (a long) of every whole text."""
-    schema = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64())])
+    """``doc_id``, ``text_hash`` and the ``fingerprint`` (a long) of every whole text."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("fingerprint", pa.int64())])
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.array([fingerprint(text.as_py(), shingle) for text in batch.column(1)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), values], schema=schema)
+            values = pa.array([fingerprint(text.as_py(), shingle) for text in batch.column(2)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), values], schema=schema)
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        computed, "doc_id long, fingerprint long"
+    return documents.select(*row_key(documents), F.col("text").cast("binary").alias("text")).mapInArrow(
+        computed, "doc_id long, text_hash long, fingerprint long"
     )
 
 
@@ -112,49 +117,68 @@ def close_pairs(distinct: DataFrame, count: int, distance: int, crowded: int = 2
 
 def drop_near_copies(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """``documents`` with one row of each group of near copies, the one with the
-    smallest ``doc_id`` (``group_near_copies``).
+    smallest ``doc_id`` and then text hash. Rows without an id come last.
 
-    Of rows that share that id one stays, and rows without an id all stay.
+    Only rows of the same group replace each other, even if others share their id.
     """
-    groups = group_near_copies(documents, shingle, distance)
-    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
-    left = documents.join(copies, documents["doc_id"] == copies["copy"], "left_anti")
-    repeated = documents.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select(F.col("doc_id").alias("again"))
+    marked, component = components(documents, shingle, distance)
+    # Equal keys have equal texts, so the smallest key of each fingerprint is enough to find the group's.
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    smallest = marked.groupBy("fingerprint").agg(F.min(key).alias("key")).join(component, F.col("fingerprint") == F.col("f"))
+    kept = smallest.groupBy("root").agg(F.min("key").alias("key")).select("key.doc_id", "key.text_hash")
+    repeated = marked.groupBy("doc_id", "text_hash").count().filter("count > 1").select("doc_id", "text_hash")
     again = repeated.checkpoint(eager=True)
+
+    def matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        doc_id, text_hash = row_key(rows)
+        return rows.join(keys, doc_id.eqNullSafe(keys["doc_id"]) & (text_hash == keys["text_hash"]), how)
+
+    left = matching(documents, kept, "left_semi")
     if again.isEmpty():
         return left
-    once = left.join(again, left["doc_id"] == again["again"], "left_semi").dropDuplicates(["doc_id"])
-    return left.join(again, left["doc_id"] == again["again"], "left_anti").unionByName(once)
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    once = matching(left, again, "left_semi").select(*row_key(left), row).dropDuplicates(["doc_id", "text_hash"]).select("row.*")
+    return matching(left, again, "left_anti").unionByName(once)
 
 
-def group_near_copies(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``
-    of every document: the smallest ``doc_id`` that can be reached over links
-    of at most ``distance`` differing bits.
-
-    Equal fingerprints are linked through one row, so a group of copies costs
-    no more than its members. Null and empty texts share the fingerprint 0 and
-    are linked like any other. A null ``doc_id`` is never a component's id
-    unless all its documents have none. Only ``doc_id`` and ``text`` are read.
-    """
+def components(documents: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The ``fingerprints`` of all documents, and for each distinct one, ``f``,
+    how many ``copies`` it has, the ``root`` that its group shares with no other
+    and the group's smallest ``doc_id`` as ``component_id``."""
     checkpoint_root(documents.sparkSession)
     marked = fingerprints(documents, shingle).checkpoint(eager=True)
     seen = Observation()
     first = (
         marked.groupBy(F.col("fingerprint").alias("f"))
         .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
-        .observe(seen, F.count(F.lit(1)).alias("rows"), F.sum("copies").alias("documents"))
+        .observe(seen, F.count(F.lit(1)).alias("rows"))
         .checkpoint(eager=True)
     )
     roots = connect(close_pairs(first.select("f"), seen.get["rows"], distance))
     linked = first.join(roots, first["f"] == roots["node"]).select("f", "root", "first")
     smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
-    moved = linked.join(smallest, "root").select("f", "smallest")
-    component = first.join(moved, "f", "left").select("f", "copies", F.coalesce("smallest", "first").alias("component_id"))
-    component = component.checkpoint(eager=True)
+    moved = linked.join(smallest, "root").select("f", "root", "smallest")
+    component = first.join(moved, "f", "left").select(
+        "f", "copies", F.coalesce("root", "f").alias("root"), F.coalesce("smallest", "first").alias("component_id")
+    )
+    return marked, component.checkpoint(eager=True)
+
+
+def group_near_copies(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``
+    of every document: the smallest ``doc_id`` that can be reached over links
+    of at most ``distance`` differing bits.
+
+    Equal fingerprints are linked through one row, so a group of copies costs
+    no more than its members. Null and empty texts share the fingerprint 0 and
+    are linked like any other. A null ``doc_id`` is never a component's id
+    unless all its documents have none. Only ``doc_id`` and ``text`` are read.
+    """
+    marked, component = components(documents, shingle, distance)
+    total = component.agg(F.sum("copies")).first()[0] or 0
     # Fewer than 1000 fingerprints can each hold over a thousandth of the documents.
     # They are broadcast, so no task gets all copies of a common text.
-    common = F.broadcast(component.filter(F.col("copies") * 1000 > (seen.get["documents"] or 0)))
+    common = F.broadcast(component.filter(F.col("copies") * 1000 > total))
     same = F.col("fingerprint") == F.col("f")
     rare = marked.join(common, same, "left_anti").join(component, same)
     return marked.join(common, same).unionByName(rare).select(

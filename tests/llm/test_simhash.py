@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import simhash
 from tessera.llm.components import connect
+from tests.llm.conftest import prose
 
 
 def plain(text):
@@ -26,6 +27,13 @@ def test_one_of_each_group_stays(documents, no_documents):
     assert simhash.drop_near_copies(no_documents).columns == no_documents.columns
 
 
+def test_only_copies_replace_each_other(spark):
+    a, b, c, d, e = (prose(i, 50) for i in range(20, 25))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (4, c), (None, e), (None, e), (None, a)]
+    left = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, a), (2, b), (3, c), (3, d), (None, e)], key=str)
+
+
 def roots(values, linked):
     root = {v: v for v in values}
 
