@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bytebpe, language, packing, pii, quality, secretscan, simhash, sketches, tokenfile, toxicity
+from tessera.llm import bytebpe, compression, language, packing, phrases, pii, quality, secretscan, simhash, sketches, tokenfile, toxicity
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
 
 
 def fold(folds: int) -> Column:
@@ -101,3 +102,24 @@ def version_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are linked."""
     return simhash.group_near_copies(read_table(spark, root, "documents"))
+
+
+def train_quality(documents: DataFrame, labels: DataFrame) -> dict:
+    """A compression model from up to 20,000 labelled documents outside the held-out fold."""
+    known = labels.select("doc_id", F.col("quality").alias("toxic"))  # the sampler reads this column as the label
+    sample = toxicity.sample_labelled(documents.filter(fold(4) != 2), known)
+    return compression.train(sample.withColumnRenamed("toxic", "label"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality, by a model learned outside the held-out fold."""
+    documents = read_table(spark, root, "documents")
+    model = train_quality(documents, read_table(spark, root, "labels"))
+    return compression.score(documents, model).select("document.doc_id", "score").select(
+        "doc_id", (F.coalesce(fold(4), F.lit(0)) == 2).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return phrases.mine_phrases(read_table(spark, root, "documents"))
