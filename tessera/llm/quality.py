@@ -13,11 +13,20 @@ from tessera.llm.columns import BLANK, WORD, document, let
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
+# Phrases of notices in English, German, Spanish and French.
 BOILERPLATE = (
-    r"(?i)all rights reserved|\bcookies?\b|privacy policy|terms of (?:use|service)|lorem ipsum|enable javascript"
+    r"(?iu)all rights reserved|\bcookies?\b|privacy policy|terms of (?:use|service)|lorem ipsum|enable javascript"
     r"|\blicensed under\b|\breleased under\b|creative commons|\bcopyright\b"
+    r"|alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen"
+    r"|todos los derechos reservados|política de privacidad|condiciones de uso"
+    r"|tous droits réservés|politique de confidentialité|conditions d['’]utilisation"
 )
-SAME_WORD = r"(?<!\S)(\S+)(?:\s+\1){3,}(?!\S)"
+# Possessive, so that Java's regex engine repeats in a loop and not by recursion.
+SAME_WORD = r"(?<!\S)(\S+)(?:\s+\1(?!\S)){3,}+"
+# Marks that end sentences in any script, and the scripts that have none or seldom use them.
+SENTENCE = r"[.!?…‽。．｡！？؟۔؞।॥።፧፨։՜՞။៕។།༎᠃᠉᙮꓿꘎꘏꛳꛷꯫𑁇𑁈]|\p{IsThai}|\p{IsLao}|\p{IsKhmer}|\p{IsMyanmar}|\p{IsTibetan}|\p{IsJavanese}|\p{IsBalinese}"
+ENTRY = r"^\s*(?:[-*+•·‣–—]|\(?\p{Alnum}{1,3}[).:])\s"
+BLANK_LINES = r"(?<=\n)(?=[\x20\t\r]*\n)"
 BAR = r" [|»›] "
 STRETCH = 40  # longest entry of a menu
 
@@ -74,23 +83,35 @@ def is_menu(line: Column) -> Column:
     )
 
 
-def line_passes(line: Column) -> Column:
+def line_passes(line: Column, in_sentences: Column) -> Column:
     """Whether a line reads as text. It fails if over a tenth of its characters
     are symbols, stand in runs of one word said four times or more, or belong to
     boilerplate phrases, if it is a menu, if it shouts (four or more words
-    without a lower-case letter), or if it has ten or more words and no sentence
-    mark. So one small match doesn't fail a long line. Blank lines pass."""
+    without a lower-case letter), or if it has ten or more words, isn't an entry
+    of a list and its paragraph isn't ``in_sentences``. So one small match
+    doesn't fail a long line. Blank lines pass."""
     n_words = F.regexp_count(line, F.lit(WORD))
     return ~(
         (10 * F.regexp_count(line, F.lit(SYMBOLS)) > letters(line))
         | is_menu(line)
         | fills(line, SAME_WORD)
         | ((n_words >= 4) & line.rlike(r"\p{Lu}") & ~line.rlike(r"\p{Ll}"))
-        | ((n_words >= 10) & ~line.rlike(r"[.!?…。！？؟।]"))
+        | (~in_sentences & (n_words >= 10) & ~line.rlike(ENTRY))
         | fills(line, BOILERPLATE)
     )
 
 
+def clean(text: Column) -> Column:
+    """A text without the lines that fail. Sentence marks count for the whole
+    paragraph, as wrapped prose has long sentences over several lines."""
+
+    def passing(paragraph: Column) -> Column:
+        kept = lambda marked: F.array_join(F.filter(F.split(paragraph, "\n"), lambda line: line_passes(line, marked)), "\n")
+        return let(paragraph.rlike(SENTENCE), kept)
+
+    return F.array_join(F.transform(F.split(text, BLANK_LINES), passing), "")
+
+
 def assess(documents: DataFrame, max_lost: float = 0.6, min_words: int = 20, whole: bool = False) -> DataFrame:
     """Clean and judge every whole text.
 
@@ -113,7 +134,6 @@ def assess(documents: DataFrame, max_lost: float = 0.6, min_words: int = 20, who
         ),
     )
     duplicates = let(worded, lambda lines: (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"))
-    cleaned = F.array_join(F.filter(F.split(text, "\n"), line_passes), "\n")
     failed = (F.col("m.n_words") < min_words) | (100 * F.col("m.n_repeat_words") > 30 * F.col("m.n_words"))
     lost = 1 - F.length("cleaned") / F.greatest(F.col("n_chars"), F.lit(1))
     return (
@@ -122,7 +142,7 @@ def assess(documents: DataFrame, max_lost: float = 0.6, min_words: int = 20, who
             measures.alias("m"),
             F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             duplicates.alias("n_dup_lines"),
-            cleaned.alias("cleaned"),
+            clean(text).alias("cleaned"),
             F.length(text).alias("n_chars"),
         )
         .select("*", failed.alias("base_failed"), lost.alias("lost"))

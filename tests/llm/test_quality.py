@@ -66,3 +66,28 @@ def test_lines_made_up_of_matches_fail(spark):
     ]
     df = spark.createDataFrame([(1, "\n".join(bad))], "doc_id long, text string")
     assert quality.assess(df).first()["text"] == ""
+
+
+def test_one_word_many_times(spark):
+    texts = ["ha " * 100_000, "ha ha ha hat. " * 3, prose(11, 40) + ". " + "ho " * 60_000]
+    rows = quality.assess(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["document"]["doc_id"]: r["text"] for r in rows} == {0: "", 1: texts[1], 2: ""}
+
+
+def test_clean_texts_of_any_script_and_layout_are_kept(spark):
+    # Made-up words in each script, with its own sentence marks or none.
+    alphabets = {"urdu": ("ابتثجحخدر", "۔"), "amharic": ("ሀለሐመሠረሰ", "።"), "armenian": ("աբգդեզէ", "։"), "thai": ("กขคงจฉช", ""), "chinese": ("的一是不了人我", "。")}
+    texts = {name: "\n".join(prose(i + 20 * k, 45, letters).replace(".", "") + mark for k in range(4)) for i, (name, (letters, mark)) in enumerate(alphabets.items())}
+    words = prose(77, 236).replace(".", "").split()
+    texts["wrapped"] = "\n".join(" ".join(words[i : i + 12]) + ("." if i % 59 > 46 else "") for i in range(0, len(words), 12)) + "."
+    texts["list"] = "\n".join("- " + prose(200 + i, 14).replace(".", "") for i in range(12))
+    bad = {"words": "\n\n".join(prose(300 + i, 30).replace(".", "") for i in range(6))}
+    rows = quality.assess(spark.createDataFrame([*texts.items(), *bad.items()], "doc_id string, text string")).collect()
+    assert {r["document"]["doc_id"] for r in rows if r["kept"]} == set(texts)
+    assert all(r["text"] == texts[r["document"]["doc_id"]] for r in rows if r["kept"])
+
+
+def test_notices_in_four_languages_fail(spark):
+    notices = ["All Rights Reserved", "Alle Rechte vorbehalten.", "TODOS LOS DERECHOS RESERVADOS", "Tous droits réservés", "Politique de Confidentialité"]
+    rows = quality.assess(spark.createDataFrame([(1, "\n".join(notices))], "doc_id long, text string")).collect()
+    assert rows[0]["text"] == ""
