@@ -27,7 +27,7 @@ ADDRESS = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 URL = re.compile(r"(?:https?|ftp)://[^\s<>\"']+", re.IGNORECASE)
-ACCOUNT = re.compile(r"(?:[ ]?(?:no|nr|number|id)\b\.?)?[ ]?[:#=]?[ ]?([A-Z]{0,2}[0-9][0-9A-Z]*(?:[ -][0-9A-Z]*[0-9][0-9A-Z]*)*)", re.IGNORECASE)
+ACCOUNT = re.compile(r"(?:[ ]?(?:no|nr|number|id)\b\.?)?[ ]?[:#=]?[ ]?([A-Z]{0,2}[0-9][0-9A-Z]*(?:[ -][0-9A-Z]*[0-9][0-9A-Z]*)*)", re.IGNORECASE | re.ASCII)
 CUES = ("account", "acct", "iban", "konto", "compte", "cuenta", "passport", "ssn")
 
 
@@ -66,7 +66,8 @@ def find(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, st
         """A dotted address or a card number whose first digit is at ``at``."""
         if at >= after["ip"] and (match := ADDRESS.match(text, at)):
             after["ip"] = match.end()
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.groups()):
+            parts = [part.lstrip("0") or "0" for part in match.groups()]
+            if all(len(part) <= 3 and int(part) <= 255 for part in parts):
                 spans.append((at, match.end(), "ip"))
         if at >= after["card"] and (match := CARD.match(text, at)):
             after["card"] = match.end()
@@ -101,9 +102,9 @@ def find(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, st
                 after["url"] = match.end()
                 spans.append((at, stop, "url"))
         elif not text[at - 1 : at].isalnum() and (match := ACCOUNT.match(text, end + 1)):
+            after["account"] = match.end()
             value = re.sub("[ -]", "", match[1]).upper()
             if 6 <= len(value) <= 34 and (iban(value) if value[:2].isalpha() and len(value) >= 15 else sum(c in DIGITS for c in value) >= 6):
-                after["account"] = match.end()
                 spans.append((*match.span(1), "account"))
     spans.sort(key=lambda s: (s[0], KINDS.index(s[2])))
     return spans

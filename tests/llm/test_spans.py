@@ -83,3 +83,14 @@ def test_trigram_queries():
     assert trigram_query("ab?c+") is None
     words = trigram_query("(?:secret|api_?key)=.+")
     assert frozenset({"sec", "ecr", "cre", "ret", "et="}) in words and frozenset({"api", "pik", "ike", "key", "ey="}) in words
+
+
+def test_odd_numbers_and_letters_end_no_search():
+    # Made-up values: a long run of zeros, letters that fold to ASCII ones, and a cue repeated without end.
+    automaton = pii.anchors()
+    zeros = "0" * 5000 + "1.1.1.1 and 1." + "7" * 5000 + ".1.1"
+    assert pii.find(zeros, automaton) == [(0, 5007, "ip")]
+    for letter in "\u0130\u212a":
+        assert [s for s in pii.find(f"IBAN TR330006100519786457841326{letter}", automaton) if s[2] == "account"] == [(5, 31, "account")]
+    assert pii.find("-ssn1" * 200_000, automaton) == []
+    assert [s[2] for s in pii.find("-ssn1" * 20 + " ssn 123-45-6789", automaton)] == ["account"]
