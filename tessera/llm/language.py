@@ -108,8 +108,9 @@ def identify(documents: DataFrame, model: dict) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = LETTERS.findall((text.as_py() or "").lower())
-                if not words or not languages:
+                lower = (text.as_py() or "").lower()
+                words = LETTERS.findall(lower)
+                if not languages or not any(map(str.isalpha, lower)):  # some numerals match as words
                     rows.append((doc, UNDETERMINED, 0.0))
                     continue
                 mean = np.array(list(map(scores.__getitem__, words))).mean(0)

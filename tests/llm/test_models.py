@@ -1,7 +1,11 @@
 """Held-out accuracy of the toxicity and language models on made-up texts."""
 
+import math
 import random
+import re
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm import language, toxicity
@@ -48,3 +52,48 @@ def test_language_by_words_and_by_letters(spark, documents, no_documents):
     assert language.identify(no_documents, model).count() == 0
     unknown = language.identify(documents, language.train(no_documents))
     assert unknown.filter("lang_pred != 'und'").count() == 0
+
+
+def test_toxicity_equals_a_plain_sum_over_pairs(spark, documents):
+    r = np.random.default_rng(1)
+    seen = sorted({t for text in documents.toPandas()["text"].dropna() for t in toxicity.WordTerms().of(text)})[::3]
+    n = len(seen)
+    model = {"terms": {t: i for i, t in enumerate(seen)}, "bias": -0.5, "linear": r.normal(0, 0.1, n), "vectors": r.normal(0, 0.02, (n, 4))}
+    for row in toxicity.score(documents, model, whole=True).collect():
+        words = set(toxicity.WORD.findall((row["document"]["text"] or "").lower()))
+        own = sorted({model["terms"][t] for w in words for t in toxicity.terms(w) if t in model["terms"]})[:400]
+        if len(own) == 400:
+            continue  # too many pairs to add one by one
+        logit = -0.5 + sum(model["linear"][i] for i in own)
+        logit += sum(float(model["vectors"][i] @ model["vectors"][j]) for i, j in combinations(own, 2))
+        assert abs(row["score"] - 1 / (1 + math.exp(-logit))) < 1e-9
+
+
+def test_language_equals_a_plain_lookup(spark):
+    rows = [("el gato la casa", "es"), ("der hund das haus", "de"), ("the cat the house", "en")] * 3
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    known, *levels = model["levels"]
+
+    def of(word):
+        if word in known:
+            return known[word]
+        for n, level in zip(range(language.LONGEST, 0, -1), levels):
+            marked = f"<{word}>"
+            seen = [level[marked[i : i + n]] for i in range(len(marked) - n + 1) if marked[i : i + n] in level]
+            if seen:
+                return [sum(s) / len(seen) for s in zip(*seen)]
+        return [0.0] * 3
+
+    texts = ["The house, the houses", "gata casas", "hunde Häuser x", "zzz"]
+    found = language.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    for row in found:
+        words = re.findall("[a-zä]+", texts[row["doc_id"]].lower())
+        mean = [sum(s) / len(words) for s in zip(*map(of, words))]
+        assert row["lang_pred"] == model["languages"][mean.index(max(mean))]
+        assert abs(row["score"] - 1 / sum(math.exp(m - max(mean)) for m in mean)) < 1e-9
+
+
+def test_texts_of_numerals_have_no_language(spark):
+    model = language.train(spark.createDataFrame([("the cat", "en"), ("el gato", "es")], "text string, lang string"))
+    rows = language.identify(spark.createDataFrame([(1, "½ ² ①"), (2, "Ⅷ 12"), (3, "² the")], "doc_id long, text string"), model).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in rows} == {1: "und", 2: "und", 3: "en"}
