@@ -88,8 +88,10 @@ def login_messages(pending: DataFrame) -> DataFrame:
     )
 
 
-def _payload() -> Column:
-    """The parsed payload; null if it is malformed or anything follows its first value."""
+def _payload(messages: DataFrame) -> Column:
+    """The parsed payload; null if it is malformed or anything follows its first
+    value. Objects may repeat a name; its last value counts."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), F.col("payload"), F.lit(',"end":1}')))
     return F.when(F.try_variant_get(wrapped, "$.end", "int") == 1, F.try_variant_get(wrapped, "$.value", "variant"))
 
@@ -125,7 +127,7 @@ def decode_login_messages(messages: DataFrame) -> DataFrame:
     ignored; times are truncated to whole seconds. Types are read from the
     parsed variant, so a number in a text field (or the reverse) is caught.
     """
-    v = _payload()
+    v = _payload(messages)
     t_login, t_bal = _field_type(v, "login"), _field_type(v, "balance")
     t_reg, t_pur = _field_type(v, "registration_time"), _field_type(v, "purchase_date")
     raw_balance = F.try_variant_get(v, "$.balance", "decimal(38,28)")
@@ -173,7 +175,7 @@ def store_once(decoded: DataFrame) -> DataFrame:
 def decode_activity_messages(messages: DataFrame) -> DataFrame:
     """Decode activity payloads into ``username, event_type, event_time`` and
     flag them: ``user`` and ``event`` must be text and ``timestamp`` a number."""
-    v = _payload()
+    v = _payload(messages)
     t_user, t_event, t_ts = _field_type(v, "user"), _field_type(v, "event"), _field_type(v, "timestamp")
     ts = _epoch_time(v, "timestamp")
     ok = (

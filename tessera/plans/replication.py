@@ -13,7 +13,7 @@ from tessera.functions import event_day
 from tessera.operators.metrics import duplicate_audit
 from tessera.session import scratch_path, use_utc
 from tessera.sources.tables import path_exists, read_table, stream_path
-from tessera.sources.topics import publish, read_topic, read_topic_stream
+from tessera.sources.topics import MESSAGE_SCHEMA, last_offsets, publish, read_topic, read_topic_stream
 from tessera.streaming import replication as S
 
 LOGINS_TOPIC = "logins_replica"
@@ -63,33 +63,42 @@ def relay_to(
 ) -> dict[str, str]:
     """One relay run over any transport, each step stored under ``out``:
 
-    1. register logins without a status row as unsent;
-    2. save the pending set as a fixed table (the batch to send);
+    1. save the logins that are unsent or have no status row yet as a fixed
+       table (the batch to send);
+    2. save a mark, the topic's last offset in each partition;
     3. ``send`` one JSON message per saved row (``msg_key``, ``payload``);
-    4. mark exactly the saved ids sent, as a new status version.
+    4. register new logins and mark exactly the saved ids sent, as a new status
+       version.
 
     A run that stopped goes on when it is called again with the same ``out``:
     finished steps are kept, and of the saved batch only those messages are
-    sent that the topic lacks. For that, ``sent`` returns the topic's messages
-    so far, or None. A new run takes a new ``out``. Returns the written paths.
+    sent that the topic lacks behind the mark. A login that was sent before and
+    queued again is therefore sent again, once. ``sent`` returns the topic's
+    messages so far, or None. A new run takes a new ``out``. Returns the
+    written paths.
     """
-    paths = {k: f"{out}/{k}" for k in ("registered", "batch", "status")}
+    paths = {k: f"{out}/{k}" for k in ("batch", "mark", "status")}
 
     def finished(step: str) -> bool:
         return path_exists(spark, f"{paths[step]}/_SUCCESS")
 
     def stored(step: str, rows: DataFrame) -> DataFrame:
         if not finished(step):
-            rows.write.mode("append").parquet(paths[step])
+            rows.write.mode("overwrite").parquet(paths[step])  # replaces what this run left there when it stopped
         return spark.read.parquet(paths[step])
 
-    before = sent() if finished("batch") else None
-    registered = stored("registered", P.register_outbox(logins, status))
+    registered = P.register_outbox(logins, status)
     batch = stored("batch", P.pending_logins(logins, registered))
+    resumed = finished("mark")
+    so_far = sent()
+    if so_far is None:
+        so_far = spark.createDataFrame([], MESSAGE_SCHEMA)
+    mark = stored("mark", last_offsets(so_far))
     if not finished("status"):
         messages = P.login_messages(batch)
-        if before is not None:
-            messages = messages.join(before.select("msg_key", "payload"), ["msg_key", "payload"], "left_anti")
+        if resumed:
+            own = so_far.join(F.broadcast(mark), "msg_partition", "left").filter("last_offset is null or msg_offset > last_offset")
+            messages = messages.join(own.select("msg_key", "payload"), ["msg_key", "payload"], "left_anti")
         send(messages)
         stored("status", P.mark_sent(registered, batch))
     return paths

@@ -40,6 +40,11 @@ def read_topic_stream(
     return reader.parquet(path).filter(F.col("topic") == topic)
 
 
+def last_offsets(messages: DataFrame) -> DataFrame:
+    """``msg_partition`` and ``last_offset``: one row for each partition of a topic."""
+    return messages.groupBy("msg_partition").agg(F.max("msg_offset").alias("last_offset"))
+
+
 def publish(
     messages: DataFrame,
     path: str,
@@ -67,16 +72,13 @@ def publish(
     part = F.pmod(F.hash(F.coalesce("msg_key", "payload")), F.lit(partitions)).cast("int")
     staged = number_within(messages.withColumn("msg_partition", part), "msg_partition", "_pos")
     if existing is not None:
-        last = existing.filter(F.col("topic") == topic).groupBy("msg_partition").agg(
-            F.max("msg_offset").alias("_last")
-        )
-        staged = staged.join(F.broadcast(last), "msg_partition", "left")
+        staged = staged.join(F.broadcast(last_offsets(existing.filter(F.col("topic") == topic))), "msg_partition", "left")
     else:
-        staged = staged.withColumn("_last", F.lit(None).cast("bigint"))
+        staged = staged.withColumn("last_offset", F.lit(None).cast("bigint"))
     written = staged.select(
         F.lit(topic).alias("topic"),
         "msg_partition",
-        (F.coalesce("_last", F.lit(-1)) + 1 + F.col("_pos")).cast("bigint").alias("msg_offset"),
+        (F.coalesce("last_offset", F.lit(-1)) + 1 + F.col("_pos")).cast("bigint").alias("msg_offset"),
         "msg_key",
         "payload",
         published_at.cast("timestamp").alias("published_at"),
