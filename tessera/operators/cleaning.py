@@ -14,12 +14,14 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 
 def conform_schema(df: DataFrame, schema: StructType, required: list[str] = ()) -> DataFrame:
-    """Apply ``schema`` by position (cast and rename); another number of
-    columns is an error, and a null in a required
-    field fails the job rather than passing silently."""
+    """Apply ``schema`` by position (cast and rename). Another number of columns
+    is an error. A value that can't be read as its type and a null in a
+    required field fail the job rather than passing silently."""
     cols = []
     for src, field in zip(df.columns, schema.fields, strict=True):
-        c = F.col(f"`{src}`").cast(field.dataType)
+        value = F.col(f"`{src}`")
+        unreadable = F.concat(F.lit(f"{field.name} can't be {field.dataType.simpleString()}: "), value.cast("string"))
+        c = F.coalesce(value.try_cast(field.dataType), F.when(value.isNotNull(), F.raise_error(unreadable)).cast(field.dataType))
         if field.name in required:
             c = F.when(
                 c.isNull(), F.raise_error(F.lit(f"required field {field.name} is null"))

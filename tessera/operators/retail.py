@@ -18,6 +18,7 @@ SALES_COLUMNS = [
     "transaction_id", "customer_id", "category", "item", "price_per_unit", "quantity",
     "total_spent", "payment_method", "location", "transaction_date", "discount_applied",
 ]
+SALES_TYPES = ["string"] * 4 + ["double"] * 3 + ["string"] * 2 + ["date", "boolean"]
 REQUIRED = ["transaction_id", "customer_id", "category", "transaction_date"]
 COMPLETE = ["category", "quantity", "total_spent", "price_per_unit"]
 
@@ -189,3 +190,41 @@ def customer_category_spend(sales: DataFrame) -> DataFrame:
         F.sum("quantity").alias("quantity"),
         F.round(F.sum("total_spent"), 2).alias("spend"),
     )
+
+
+# Key of each spend report.
+REPORT_KEYS = ["category", "payment_method", "location", "day_of_week", "transaction_month", "customer_id"]
+
+
+def spend_totals(sales: DataFrame) -> DataFrame:
+    """Rows, quantity and spend per value of every report key, in one pass over
+    the sales: ``report`` names the key that a row is about."""
+    report = F.coalesce(*[F.when(F.grouping(k) == 0, F.lit(k)) for k in REPORT_KEYS])
+    return sales.groupingSets([[k] for k in REPORT_KEYS], *REPORT_KEYS).agg(
+        report.alias("report"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("total_spent").alias("spend"),
+    )
+
+
+def sales_reports(totals: DataFrame) -> dict[str, DataFrame]:
+    """The six reports from the totals of :func:`spend_totals`, by name, with the
+    rows that the functions above compute from the sales themselves."""
+
+    def about(key: str) -> DataFrame:
+        return totals.filter(F.col("report") == key)
+
+    def average(key: str, name: str = "avg_total_spent") -> DataFrame:
+        return about(key).select(key, F.round(F.col("spend") / F.col("rows"), 2).alias(name))
+
+    categories = about("category").select("category", F.col("quantity").alias("sum_quantity"))
+    customers = about("customer_id").select("customer_id", F.round("spend", 2).alias("customer_lifetime_value"))
+    return {
+        "top_categories": categories.orderBy(F.desc("sum_quantity"), "category").limit(5),
+        "avg_spend_by_payment": average("payment_method", "avg_total_spend"),
+        "avg_spend_by_location": average("location"),
+        "avg_spend_by_weekday": average("day_of_week").orderBy("day_of_week"),
+        "avg_spend_by_month": average("transaction_month").orderBy("transaction_month"),
+        "customer_lifetime_value": customers.orderBy(F.desc("customer_lifetime_value"), "customer_id").limit(10),
+    }

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tessera.operators import retail as R
+from tessera.operators.cleaning import conform_schema, normalize_columns
 from tessera.operators.metrics import duplicate_audit
-from tessera.session import scratch_path, use_utc
+from tessera.session import checkpoint_root, scratch_path, use_utc
+from tessera.sources.files import read_csv
 from tessera.sources.tables import read_table
 
 
@@ -31,6 +34,37 @@ def write_clean_sales(spark: SparkSession, root: str, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw sales from CSV files whose header names the sales columns in any
+    letter case, with spaces for underscores. Any other header, an unreadable
+    value or a null required field fails the job."""
+    use_utc(spark)
+    raw = normalize_columns(read_csv(spark, path, multiline=True))
+    if raw.columns != R.SALES_COLUMNS:
+        raise ValueError(f"the header names {raw.columns}, not {R.SALES_COLUMNS}")
+    schema = StructType()
+    for name, kind in zip(R.SALES_COLUMNS, R.SALES_TYPES):
+        schema.add(name, kind)
+    return conform_schema(raw, schema, R.REQUIRED)
+
+
+def load_sales_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """The whole retail job: CSV files to the clean sales table, stored at
+    ``<target>/sales``, and from it the six reports under ``<target>/reports``.
+    Returns the clean sales.
+
+    The files are parsed once, and the reports take one pass over the sales.
+    Nothing is written to ``target`` if a file can't be read.
+    """
+    checkpoint_root(spark)
+    R.clean_sales(read_sales_csv(spark, path).checkpoint(eager=True)).write.parquet(f"{target}/sales")
+    sales = spark.read.parquet(f"{target}/sales")
+    totals = R.spend_totals(sales).checkpoint(eager=True)
+    for name, report in R.sales_reports(totals).items():
+        report.coalesce(1).write.parquet(f"{target}/reports/{name}")
+    return sales
+
+
 def avg_spend_by_payment(spark: SparkSession, root: str) -> DataFrame:
     return R.avg_spend_by_payment(_repaired(spark, root))
 

@@ -17,7 +17,12 @@ def read_csv(
     sep: str = ",",
     multiline: bool = False,
 ) -> DataFrame:
-    """CSV with a header; types are inferred only when no schema is given.
+    """CSV with a header.
+
+    Without a schema, every column is text under its name in the header. Then
+    a file whose header differs from the first one's, or a line with another
+    number of values, fails the job. An empty field is null, a quoted one empty
+    text.
 
     ``multiline=True`` reads quoted values that span lines, at the price of
     reading each file in one task; leave it off for large files without
@@ -26,8 +31,13 @@ def read_csv(
     reader = (
         spark.read.option("header", True).option("sep", sep).option("multiLine", multiline).option("escape", '"')
     )
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    # Unread columns are parsed all the same, as missing ones would go unnoticed.
+    strict = reader.option("enforceSchema", False).option("mode", "FAILFAST").option("columnPruning", False)
+    # The reader gives empty fields this value and then makes them null; by default, quoted ones would go with them.
+    strict = strict.option("nullValue", "\0")
+    return strict.schema(reader.csv(path).schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -1,10 +1,13 @@
 """Retail repair rules on hand-made rows."""
 
 import datetime as dt
+import math
+import os
 
 import pytest
 
 from tessera.operators import retail as R
+from tessera.plans.retail import load_sales_csv
 
 SCHEMA = (
     "transaction_id string, customer_id string, category string, item string, price_per_unit double, "
@@ -44,3 +47,61 @@ def test_null_required_field_fails_the_job(spark):
     rows = [("t1", None, "c", "x", 1.0, 1.0, 1.0, None, None, D, None)]
     with pytest.raises(Exception):
         R.clean_sales(spark.createDataFrame(rows, SCHEMA)).collect()
+
+
+HEADER = " Transaction ID,Customer ID,Category,Item,Price Per Unit,Quantity,Total Spent,Payment Method,Location,Transaction Date,discount applied \n"
+
+
+def load(spark, folder, *files):
+    inbox = f"{folder}/{len(os.listdir(folder))}"
+    os.makedirs(inbox)
+    for i, text in enumerate(files):
+        with open(f"{inbox}/{i}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    return load_sales_csv(spark, inbox, f"{inbox}-out"), f"{inbox}-out"
+
+
+def test_sales_files_keep_every_value(spark, tmp_dir):
+    # Made-up lines with commas, quotes, line breaks, outer spaces, empty text and NaN.
+    first = HEADER + 't1,c1,"a, ""b""\nc\r\nd", x ,2.0,3,,"",,2024-01-31,\nt2,c1, z ,,NaN,1.0,5,Cash,"\\",2024-02-01,True\n'
+    second = HEADER + "t2,c1, z ,,NaN,1.0,5,Cash,\\,2024-02-01,true\nt3,c2,k,,,,7,,,2024-01-01,false\n"
+    sales, _ = load(spark, tmp_dir, first, second)
+    rows = sorted(map(tuple, sales.collect()))
+    assert rows[0] == ("t1", "c1", 'a, "b"\nc\r\nd', " x ", 2.0, 3.0, 6.0, "", None, dt.date(2024, 1, 31), None, 4, 1)
+    assert [r[:4] + r[5:] for r in rows[1:]] == [("t2", "c1", " z ", None, 1.0, 5.0, "Cash", "\\", dt.date(2024, 2, 1), True, 5, 2)] * 2
+    assert all(math.isnan(r[4]) for r in rows[1:])
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        HEADER.replace(",Quantity", "") + "t,c,k,x,1,1,Cash,Web,2024-01-01,true\n",
+        HEADER.replace("Quantity", "Amount") + "t,c,k,x,1,1,1,Cash,Web,2024-01-01,true\n",
+        HEADER + "t,c,k,x,1,1,1,Cash,Web,2024-01-01\n",
+        HEADER + "t,c,k,x,1,1,1,Cash,Web,2024-01-01,true,more\n",
+        HEADER + "t,c,k,x,one,1,1,Cash,Web,2024-01-01,true\n",
+        HEADER + "t,c,k,x,1,1,1,Cash,Web,31.01.2024,true\n",
+        HEADER + "t,,k,x,1,1,1,Cash,Web,2024-01-01,true\n",
+    ],
+    ids=["missing column", "other column", "short line", "long line", "price", "date", "null customer"],
+)
+def test_bad_sales_files_fail_before_anything_is_written(spark, tmp_dir, text):
+    good = HEADER + "t,c,k,x,1,1,1,Cash,Web,2024-01-01,true\n"
+    with pytest.raises(Exception):
+        load(spark, tmp_dir, good, text)
+    assert not any(name.endswith("-out") for name in os.listdir(tmp_dir))
+
+
+def test_stored_reports_equal_those_of_the_sales(spark, tmp_dir):
+    lines = "".join(f"t{i},c{i % 13},k{i % 7},x,{i % 5}.5,{i % 4},,{['Cash', '', 'Card'][i % 3]},{'Web' if i % 2 else ''},2024-0{1 + i % 9}-1{i % 8},\n" for i in range(300))
+    sales, target = load(spark, tmp_dir, HEADER + lines)
+    want = {
+        "top_categories": R.top_categories(sales), "customer_lifetime_value": R.customer_lifetime_value(sales),
+        "avg_spend_by_payment": R.avg_spend_by_payment(sales), "avg_spend_by_location": R.avg_spend_by_location(sales),
+        "avg_spend_by_weekday": R.avg_spend_by_weekday(sales), "avg_spend_by_month": R.avg_spend_by_month(sales),
+    }
+    assert sorted(os.listdir(f"{target}/reports")) == sorted(want)
+    for name, report in want.items():
+        stored = spark.read.parquet(f"{target}/reports/{name}")
+        assert stored.columns == report.columns
+        assert sorted(map(str, stored.collect())) == sorted(map(str, report.collect())), name
