@@ -154,22 +154,25 @@ def decode_login_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def store_once(decoded: DataFrame) -> DataFrame:
-    """One row per message key from its earliest accepted message
-    (published_at, msg_partition, msg_offset); unkeyed messages once per
-    distinct payload with a null id. ``store_key`` names the stored unit, and
-    the columns of that order are kept."""
-    accepted = decoded.filter("accepted")
-    dedupe_key = F.when(F.col("msg_key").isNotNull(), F.concat(F.lit("k"), "msg_key")).otherwise(
-        F.concat(F.lit("p"), "payload")
-    )
-    order = F.struct(*ORDER_COLUMNS)
-    row = F.struct(*LOGIN_COLUMNS)
-    return (
-        accepted.groupBy(dedupe_key.alias("store_key"))
-        .agg(F.min_by(row, order).alias("_r"), F.min(order).alias("_o"))
-        .select("_r.*", "store_key", "_o.*")
+def earliest_messages(decoded: DataFrame) -> DataFrame:
+    """Each key's earliest accepted message (published_at, msg_partition,
+    msg_offset), as ``row`` beside its ``store_key``. An unkeyed message is its
+    payload's, and a rejected one stands for itself. Works on streams, too."""
+    place = F.concat_ws(":", "msg_partition", "msg_offset")
+    key = (
+        F.when(~F.col("accepted"), F.concat(F.lit("r"), place))
+        .when(F.col("msg_key").isNotNull(), F.concat(F.lit("k"), "msg_key"))
+        .otherwise(F.concat(F.lit("p"), "payload"))
     )
+    payload = F.when(~F.col("accepted"), F.col("payload")).alias("payload")  # of use for rejects only
+    row = F.struct("accepted", *LOGIN_COLUMNS, *ORDER_COLUMNS, payload)
+    return decoded.groupBy(key.alias("store_key")).agg(F.min_by(row, F.struct(*ORDER_COLUMNS)).alias("row"))
+
+
+def store_once(decoded: DataFrame) -> DataFrame:
+    """One row per message key from its earliest accepted message; unkeyed
+    messages once per distinct payload with a null id."""
+    return earliest_messages(decoded.filter("accepted")).select(*[f"row.{c}" for c in LOGIN_COLUMNS])
 
 
 def decode_activity_messages(messages: DataFrame) -> DataFrame:

@@ -11,14 +11,15 @@ from tessera.operators.replication import (
     ORDER_COLUMNS,
     decode_activity_messages,
     decode_login_messages,
-    store_once,
+    earliest_messages,
 )
-from tessera.operators.joins import checked_broadcast
 from tessera.operators.upserts import dedupe
 from tessera.session import checkpoint_root
 from tessera.sources.tables import read_or_empty
 from tessera.streaming.common import run_available, write_batch_partition
 
+# Keeps states on the executors' disks and in the checkpoint, not in memory alone.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LOGIN_TABLE_SCHEMA = (
     "id bigint, login string, balance decimal(9,2), registration_time timestamp, "
     "purchase_date timestamp, store_key string, published_at timestamp, msg_partition int, msg_offset bigint, "
@@ -32,37 +33,24 @@ EVENTS_TABLE_SCHEMA = "username string, event_type string, event_time timestamp,
 def ingest_logins(stream: DataFrame, target: str, rejects: str, checkpoint: str) -> None:
     """Consume login messages: quarantine rejects and store each key once.
 
-    The earliest accepted message per key wins, however the topic is cut into
-    batches: a batch stores a key that is new, or whose message is earlier than
-    the stored one, and ``login_table`` serves the earliest. The batch's keys
-    (bounded by the trigger size, and broadcast only after a size check) select
-    the matching stored keys with a broadcast semi-join, so the stored table is
-    scanned on its key and order columns but never shuffled. Only partitions of earlier batches are
-    consulted, so a replay of batch N rewrites exactly what batch N wrote.
+    The earliest accepted message of a key wins, however the topic is cut into
+    batches. Spark's state store holds it for each key, so a batch reads its own
+    messages and the states of their keys, and never what earlier batches
+    stored. It stores the keys that it met, and ``login_table`` serves the
+    earliest message of each. A rejected message is a key of its own.
     """
     spark = stream.sparkSession
     checkpoint_root(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds two outputs; keep it for the body so the source is
-        # read once (a micro-batch is bounded by the trigger size).
-        decoded = decode_login_messages(batch).persist()
-        write_batch_partition(decoded.filter(~F.col("accepted")).select(*REJECT_COLUMNS), rejects, batch_id)
-        candidates = store_once(decoded).checkpoint()
-        keys = checked_broadcast(candidates.select("store_key"))
-        stored = read_or_empty(spark, target, LOGIN_TABLE_SCHEMA)
-        seen = (
-            stored.filter(F.col("batch_id") < batch_id)
-            .join(keys, "store_key", "left_semi")
-            .groupBy("store_key")
-            .agg(F.min(F.struct(*ORDER_COLUMNS)).alias("_first"))
-        )
-        earlier = F.col("_first").isNull() | (F.struct(*ORDER_COLUMNS) < F.col("_first"))
-        fresh = candidates.join(seen, "store_key", "left").filter(earlier).drop("_first")
-        write_batch_partition(fresh, target, batch_id)
-        decoded.unpersist()
+        met = batch.select("store_key", "row.*").persist()  # feeds two outputs; bounded by the trigger size
+        write_batch_partition(met.filter(~F.col("accepted")).select(*REJECT_COLUMNS), rejects, batch_id)
+        write_batch_partition(met.filter("accepted").select(*LOGIN_COLUMNS, "store_key", *ORDER_COLUMNS), target, batch_id)
+        met.unpersist()
 
-    run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
+    earliest = earliest_messages(decode_login_messages(stream))
+    run_available(earliest.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
 
 
 def login_table(spark: SparkSession, target: str) -> DataFrame:
