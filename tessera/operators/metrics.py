@@ -1,13 +1,10 @@
 """Daily event metrics with exact distinct users, retention and expiry.
 
-Distinct users are kept as mergeable states: user ids are split into buckets of
-32,768 and each (day, type, bucket) holds a 4 KiB bitmap of the ids seen. Bitmap
-union is idempotent, points and actions are sums, so states from any split of
-the input merge to the same numbers as one pass over all of it.
-
-Bitmaps suit dense integer ids. For sparse ids, where a bitmap would hold a
-single user, :func:`daily_user_states` keeps states at (day, type, user)
-grain instead; they merge to the same metrics.
+Sets of users and of days are kept as mergeable states. A state holds which of
+64 neighbouring user ids, or of 32 neighbouring days, were seen, as the bits of
+one number. Union is idempotent, points and actions are sums, so states from any
+split of the input merge to the same numbers as one pass over all of it. Dense
+ids share their states, and a sparse id takes one of its own.
 """
 
 from __future__ import annotations
@@ -18,26 +15,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import event_day, timestamp_literal
+from tessera.operators.joins import measured
 from tessera.session import checkpoint_root
 
+SALTS = 16  # tasks that share the events of one user where users are too many to broadcast
 METRIC_COLUMNS = ["event_date", "event_type", "unique_users", "total_spent", "total_actions"]
-STATE_COLUMNS = ["event_date", "event_type", "user_bucket", "user_bitmap", "points", "actions"]
+STATE_COLUMNS = ["event_date", "event_type", "user_word", "user_bits", "points", "actions"]
+ACTIVE_DAY_COLUMNS = ["user_id", "day_word", "day_bits"]
 
 
 def daily_metric_states(events: DataFrame, time_col: str = "event_time") -> DataFrame:
-    """Partial states per (event_date, event_type, user_bucket).
+    """Partial states per (event_date, event_type, user_word): ``user_bits`` has a
+    bit for each of the 64 ids from ``64 * user_word`` on.
 
     Map-side partial aggregation folds a hot user into one bit before any
     shuffle, so skewed ids cost nothing extra.
     """
     return (
-        events.groupBy(
-            event_day(time_col).alias("event_date"),
-            F.col("event_type"),
-            F.bitmap_bucket_number("user_id").alias("user_bucket"),
-        )
+        events.groupBy(event_day(time_col).alias("event_date"), "event_type", F.shiftright("user_id", 6).alias("user_word"))
         .agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("user_bitmap"),
+            F.bit_or(F.expr("shiftleft(1L, CAST(user_id & 63 AS INT))")).alias("user_bits"),
             F.sum(F.col("point_spent").cast("long")).alias("points"),
             F.count(F.lit(1)).alias("actions"),
         )
@@ -45,47 +42,22 @@ def daily_metric_states(events: DataFrame, time_col: str = "event_time") -> Data
     )
 
 
-def merge_daily_metrics(states: DataFrame) -> DataFrame:
-    """Merge states into ``unique_users, total_spent, total_actions`` per day and type."""
-    per_bucket = states.groupBy("event_date", "event_type", "user_bucket").agg(
-        F.bitmap_count(F.bitmap_or_agg("user_bitmap")).alias("users"),
-        F.sum("points").alias("points"),
-        F.sum("actions").alias("actions"),
-    )
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state for each (event_date, event_type, user_word), from any number of them."""
     return (
-        per_bucket.groupBy("event_date", "event_type")
-        .agg(
-            F.sum("users").cast("long").alias("unique_users"),
-            F.sum("points").cast("long").alias("total_spent"),
-            F.sum("actions").cast("long").alias("total_actions"),
-        )
-        .orderBy("event_date", "event_type")
-    )
-
-
-USER_STATE_COLUMNS = ["event_date", "event_type", "user_id", "points", "actions"]
-
-
-def daily_user_states(events: DataFrame, time_col: str = "event_time") -> DataFrame:
-    """Partial states per (event_date, event_type, user_id): points and row
-    count. The form for sparse ids; partial aggregation folds a hot user into
-    one row per input partition before the shuffle."""
-    return events.groupBy(event_day(time_col).alias("event_date"), "event_type", "user_id").agg(
-        F.sum(F.col("point_spent").cast("long")).alias("points"),
-        F.count(F.lit(1)).alias("actions"),
+        states.groupBy("event_date", "event_type", "user_word")
+        .agg(F.bit_or("user_bits").alias("user_bits"), F.sum("points").alias("points"), F.sum("actions").alias("actions"))
+        .select(*STATE_COLUMNS)
     )
 
 
-def merge_daily_user_states(states: DataFrame) -> DataFrame:
-    """Merge per-user states into the daily metrics; a user seen in several
-    batches counts once."""
-    per_user = states.groupBy("event_date", "event_type", "user_id").agg(
-        F.sum("points").alias("points"), F.sum("actions").alias("actions")
-    )
+def merge_daily_metrics(states: DataFrame) -> DataFrame:
+    """Merge states into ``unique_users, total_spent, total_actions`` per day and type."""
     return (
-        per_user.groupBy("event_date", "event_type")
+        merge_states(states)
+        .groupBy("event_date", "event_type")
         .agg(
-            F.count("user_id").alias("unique_users"),
+            F.coalesce(F.sum(F.bit_count("user_bits")), F.lit(0)).cast("long").alias("unique_users"),
             F.sum("points").cast("long").alias("total_spent"),
             F.sum("actions").cast("long").alias("total_actions"),
         )
@@ -94,9 +66,8 @@ def merge_daily_user_states(states: DataFrame) -> DataFrame:
 
 
 def daily_metrics(events: DataFrame) -> DataFrame:
-    """Daily metrics straight from raw events, through per-user states: they
-    are hash-aggregated before the shuffle, and cost the same for sparse ids."""
-    return merge_daily_user_states(daily_user_states(events))
+    """Daily metrics straight from raw events, through one set of states."""
+    return merge_daily_metrics(daily_metric_states(events))
 
 
 def expire_rows(
@@ -138,20 +109,32 @@ def first_active_day(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id").agg(F.to_date(F.min("event_time")).alias("first_user_day"))
 
 
-def user_return_flags(events: DataFrame, days: int = 7) -> DataFrame:
+def active_day_states(events: DataFrame) -> DataFrame:
+    """Partial states per (user_id, day_word): ``day_bits`` has a bit for each of
+    the 32 days from day ``32 * day_word`` after 1970-01-01 on."""
+    day = F.unix_date(event_day("event_time"))
+    own = events.select("user_id", F.shiftright(day, 5).alias("day_word"), day.alias("day"))
+    return own.groupBy("user_id", "day_word").agg(F.bit_or(F.expr("shiftleft(1L, day & 31)")).alias("day_bits"))
+
+
+def return_flags(states: DataFrame, days: int = 7) -> DataFrame:
     """Per user: ``first_user_day`` and whether any event falls on a day in
-    ``(first, first + days]``.
+    ``(first, first + days]``, for up to 32 ``days``, from active-day states.
 
-    Each user's distinct event days are gathered in one aggregation that
-    combines partially on the map side, so a user with millions of rows
-    sends at most one day set per input partition through the single
-    shuffle, and no sort is needed. A set holds at most the number of
-    calendar days the log spans.
+    Those days lie in the user's first state or in the next. A user has one
+    merged state for each 32 days that the log spans.
     """
-    per_user = events.groupBy("user_id").agg(F.collect_set(event_day("event_time")).alias("_days"))
-    first = F.array_min("_days")
-    returned = F.exists("_days", lambda d: (d > first) & (d <= F.date_add(first, days)))
-    return per_user.select("user_id", first.alias("first_user_day"), returned.alias("returned"))
+    if days > 32:
+        raise ValueError("at most 32 days")
+    merged = states.groupBy("user_id", "day_word").agg(F.bit_or("day_bits").alias("day_bits"))
+    state = F.when(F.col("day_word").isNotNull(), F.struct("day_word", "day_bits"))
+    per_user = merged.groupBy("user_id").agg(F.sort_array(F.collect_list(state)).alias("all"))
+    first, second = F.get("all", F.lit(0)), F.get("all", F.lit(1))
+    following = F.when(second["day_word"] == first["day_word"] + 1, F.shiftleft(second["day_bits"], 32)).otherwise(0)
+    seen = per_user.select("user_id", first["day_word"].alias("word"), first["day_bits"].bitwiseOR(following).alias("bits"), first["day_bits"].alias("own"))
+    seen = seen.withColumn("place", F.bit_count(F.expr("(own & -own) - 1")))
+    later = F.expr(f"shiftrightunsigned(shiftrightunsigned(bits, place), 1) & {(1 << days) - 1}L")
+    return seen.select("user_id", F.date_from_unix_date(F.col("word") * 32 + F.col("place")).alias("first_user_day"), (later != 0).alias("returned"))
 
 
 def _percent(part: str, whole: str) -> F.Column:
@@ -159,12 +142,16 @@ def _percent(part: str, whole: str) -> F.Column:
 
 
 def retention(events: DataFrame, days: int = 7) -> DataFrame:
+    """:func:`merge_retention` straight from raw events."""
+    return merge_retention(active_day_states(events), days)
+
+
+def merge_retention(states: DataFrame, days: int = 7) -> DataFrame:
     """One row: ``total_users_day_0, returned_in_7_days, retention_7d_percent``.
 
     A global aggregate, so empty input still gives ``(0, 0, null)``.
     """
-    flags = user_return_flags(events, days)
-    return flags.agg(
+    return return_flags(states, days).agg(
         F.count(F.lit(1)).alias("total_users_day_0"),
         F.count_if(F.col("returned")).alias("returned_in_7_days"),
     ).select(
@@ -176,7 +163,7 @@ def retention(events: DataFrame, days: int = 7) -> DataFrame:
 
 def retention_by_cohort(events: DataFrame, days: int = 7) -> DataFrame:
     """Retention per first-day cohort; sums over cohorts give :func:`retention`."""
-    flags = user_return_flags(events, days)
+    flags = return_flags(active_day_states(events), days)
     return (
         flags.groupBy("first_user_day")
         .agg(
@@ -234,12 +221,29 @@ def event_type_variants(events: DataFrame) -> DataFrame:
     )
 
 
+def first_since(events: DataFrame, since: DataFrame, name: str) -> DataFrame:
+    """Each user's earliest ``event_time`` at or after their time in ``since``
+    (``user_id``, ``since``), as ``name``.
+
+    Few users are broadcast, so events are reduced before they are shuffled.
+    Otherwise each user's events are dealt out over ``SALTS`` tasks.
+    """
+    known, few = measured(since)
+    salt = F.pmod(F.xxhash64("event_time"), F.lit(SALTS)).cast("int")
+    if few:
+        found = events.withColumn("salt", F.lit(0)).join(F.broadcast(known), "user_id")
+    else:
+        everywhere = known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        found = events.withColumn("salt", salt).join(everywhere, ["user_id", "salt"])
+    earliest = found.filter("event_time >= since").groupBy("user_id", "salt").agg(F.min("event_time").alias("at"))
+    return earliest.groupBy("user_id").agg(F.min("at").alias(name))
+
+
 def purchase_funnel(events: DataFrame) -> DataFrame:
     """Per day of a user's first ``view``: how many users viewed, then added to
     the cart, then purchased, each at or after the step before.
 
-    Each step is one grouped minimum, reduced before the shuffle, so a busy
-    user is never gathered in one task.
+    No step gathers a busy user's events in one task (:func:`first_since`).
     """
 
     def step(kind: str) -> DataFrame:
@@ -247,13 +251,11 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
         return own.select("user_id", "event_time")
 
     viewed = step("view").groupBy("user_id").agg(F.min("event_time").alias("viewed_at"))
-    added = step("add_to_cart").join(viewed, "user_id").filter("event_time >= viewed_at")
-    added = added.groupBy("user_id").agg(F.min("event_time").alias("added_at"))
-    bought = step("purchase").join(added, "user_id").filter("event_time >= added_at")
-    bought = bought.groupBy("user_id").agg(F.lit(True).alias("bought"))
+    added = first_since(step("add_to_cart"), viewed.withColumnRenamed("viewed_at", "since"), "added_at")
+    bought = first_since(step("purchase"), added.withColumnRenamed("added_at", "since"), "bought_at")
     users = viewed.join(added, "user_id", "left").join(bought, "user_id", "left")
     return users.groupBy(event_day("viewed_at").alias("first_view_date")).agg(
-        F.count(F.lit(1)).alias("viewers"), F.count("added_at").alias("added_to_cart"), F.count("bought").alias("purchased")
+        F.count(F.lit(1)).alias("viewers"), F.count("added_at").alias("added_to_cart"), F.count("bought_at").alias("purchased")
     )
 
 

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import metrics as M
-from tessera.session import use_utc
+from tessera.session import scratch_path, use_utc
 from tessera.sources.tables import read_table, stream_path
+from tessera.streaming import metrics as S
 
 RAW_TTL_AS_OF = "2024-03-15 00:00:00"
 RAW_TTL_DAYS = 30
@@ -148,13 +149,20 @@ FROM user_events
 def maintain_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Stream the event table into a fresh states table and serve the merged
     metrics from it."""
-    from tessera.session import scratch_path
-    from tessera.streaming.metrics import event_stream, maintain_daily_metrics as maintain, serve_daily_metrics
-
     use_utc(spark)
     out = scratch_path(spark, "daily-metrics")
-    maintain(event_stream(spark, stream_path(root, "user_events")), f"{out}/states", f"{out}/checkpoint")
-    return serve_daily_metrics(spark, f"{out}/states")
+    S.maintain_daily_metrics(S.event_stream(spark, stream_path(root, "user_events")), f"{out}/states", f"{out}/checkpoint")
+    return S.serve_daily_metrics(spark, f"{out}/states")
+
+
+def maintain_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the event table into a fresh table of active days per user and
+    serve the retention from it."""
+    use_utc(spark)
+    out = scratch_path(spark, "retention")
+    S.maintain_retention(S.event_stream(spark, stream_path(root, "user_events")), f"{out}/states", f"{out}/checkpoint")
+    return S.serve_retention(spark, f"{out}/states")
+
 
 PURCHASE_FUNNEL_SQL = """
 WITH viewed AS (

@@ -1,33 +1,26 @@
-"""Maintaining daily metric states from a stream of events.
-
-Each micro-batch appends its partial states (bitmap per user bucket, points,
-actions) as its own ``batch_id`` partition of the states table; a replayed
-batch overwrites that partition, so neither replays nor restarts count twice.
-Late rows simply add states to their own day; no day is ever closed.
-
-States grow with every batch, so committed batches are compacted from time
-to time: their states are merged into one row per (day, type, user bucket)
-and written as a new version ``<states>_compacted/upto=<batch>``, then
-recorded in ``<states>_compactions``. Serving reads the latest recorded
-version plus the batches after it; nothing is deleted, and a compaction
-that stops half way is never recorded, so it is never read.
+"""Maintaining daily metrics and retention from a stream of events.
+
+Each micro-batch appends its partial states as its own ``batch_id`` partition of
+a states table; a replayed batch overwrites that partition, so neither replays
+nor restarts count twice. Late rows simply add states to their own day; no day
+is ever closed. Serving merges the stored states and never reads an event again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tessera.operators.metrics import STATE_COLUMNS, daily_metric_states, merge_daily_metrics
+from tessera.operators.metrics import active_day_states, daily_metric_states, merge_daily_metrics, merge_retention
 from tessera.sources.tables import read_or_empty
 from tessera.streaming.common import run_available, write_batch_partition
 
 EVENT_SCHEMA = "user_id bigint, event_type string, point_spent bigint, event_time timestamp"
 STATES_TABLE_SCHEMA = (
-    "event_date date, event_type string, user_bucket bigint, user_bitmap binary, points bigint, "
-    "actions bigint, batch_id bigint"
+    "event_date date, event_type string, user_word bigint, user_bits bigint, points bigint, actions bigint, batch_id bigint"
 )
-COMPACTED_TABLE_SCHEMA = STATES_TABLE_SCHEMA.replace("batch_id bigint", "upto bigint")
+ACTIVE_DAYS_TABLE_SCHEMA = "user_id bigint, day_word int, day_bits bigint, batch_id bigint"
 
 
 def event_stream(spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,91 +32,30 @@ def event_stream(spark: SparkSession, path: str, glob: str | None = None, max_fi
     return reader.parquet(path)
 
 
-def maintain_daily_metrics(
-    stream: DataFrame, states_path: str, checkpoint: str, compact_every: int | None = None
-) -> None:
-    """Run the stream until all available input is processed.
-
-    With ``compact_every = k``, every k-th batch also compacts the states of
-    the batches before it: inside batch N, batches up to N - 1 are committed.
-    A replayed batch repeats the same compaction, which gives the same table.
-    """
-    spark = stream.sparkSession
+def maintain_states(stream: DataFrame, to_states: Callable[[DataFrame], DataFrame], states_path: str, checkpoint: str) -> None:
+    """Append the states of each batch until all available input is processed."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(daily_metric_states(batch), states_path, batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact_daily_states(spark, states_path, batch_id - 1)
+        write_batch_partition(to_states(batch), states_path, batch_id)
 
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
-def compacted_path(states_path: str) -> str:
-    return f"{states_path.rstrip('/')}_compacted"
-
-
-def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
-    """The id of the last micro-batch the stream committed, from its checkpoint."""
-    jvm = spark.sparkContext._jvm
-    commits = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits")
-    fs = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(commits):
-        return None
-    ids = [int(st.getPath().getName()) for st in fs.listStatus(commits) if st.getPath().getName().isdigit()]
-    return max(ids) if ids else None
-
-
-def _done_path(states_path: str) -> str:
-    return f"{states_path.rstrip('/')}_compactions"
-
-
-def _latest_compaction(spark: SparkSession, states_path: str) -> tuple[DataFrame, int]:
-    """The compacted states and the batch the latest completed compaction
-    covers (-1 when none). A compaction counts once its marker row is
-    written, after its data, so one that stopped half way is never read."""
-    compacted = read_or_empty(spark, compacted_path(states_path), COMPACTED_TABLE_SCHEMA)
-    latest = read_or_empty(spark, _done_path(states_path), "upto bigint").agg(F.max("upto")).first()[0]
-    return compacted, -1 if latest is None else int(latest)
-
-
-def _current_states(spark: SparkSession, states_path: str, upto_batch: int | None = None) -> DataFrame:
-    """States as served: the latest compacted version and every batch after
-    it (up to ``upto_batch`` when given)."""
-    compacted, latest = _latest_compaction(spark, states_path)
-    batches = read_or_empty(spark, states_path, STATES_TABLE_SCHEMA).filter(F.col("batch_id") > latest)
-    if upto_batch is not None:
-        batches = batches.filter(F.col("batch_id") <= upto_batch)
-    return (
-        compacted.filter(F.col("upto") == latest)
-        .select(*STATE_COLUMNS)
-        .unionByName(batches.select(*STATE_COLUMNS))
-    )
-
-
-def compact_daily_states(spark: SparkSession, states_path: str, upto_batch: int) -> str:
-    """Merge the served states up to batch ``upto_batch`` (a committed batch,
-    see :func:`last_committed_batch`) into a new compacted version; returns
-    its path. Bitmaps are OR-ed and sums added per (day, type, user bucket),
-    so serving gives the same metrics before and after."""
-    _, latest = _latest_compaction(spark, states_path)
-    if upto_batch < latest:
-        raise ValueError(f"states are already compacted up to batch {latest}")
-    merged = (
-        _current_states(spark, states_path, upto_batch)
-        .groupBy("event_date", "event_type", "user_bucket")
-        .agg(
-            F.bitmap_or_agg("user_bitmap").alias("user_bitmap"),
-            F.sum("points").alias("points"),
-            F.sum("actions").alias("actions"),
-        )
-    )
-    out = f"{compacted_path(states_path)}/upto={upto_batch}"
-    merged.write.mode("overwrite").parquet(out)
-    marker = spark.createDataFrame([(upto_batch,)], "upto bigint")
-    marker.write.mode("overwrite").parquet(f"{_done_path(states_path)}/version={upto_batch}")
-    return out
+def maintain_daily_metrics(stream: DataFrame, states_path: str, checkpoint: str) -> None:
+    """Add new events to the daily metric states."""
+    maintain_states(stream, daily_metric_states, states_path, checkpoint)
 
 
 def serve_daily_metrics(spark: SparkSession, states_path: str) -> DataFrame:
     """Merged daily metrics from the stored states."""
-    return merge_daily_metrics(_current_states(spark, states_path))
+    return merge_daily_metrics(read_or_empty(spark, states_path, STATES_TABLE_SCHEMA))
+
+
+def maintain_retention(stream: DataFrame, states_path: str, checkpoint: str) -> None:
+    """Add new events to each user's set of active days."""
+    maintain_states(stream, active_day_states, states_path, checkpoint)
+
+
+def serve_retention(spark: SparkSession, states_path: str, days: int = 7) -> DataFrame:
+    """Retention over all users, from the stored states."""
+    return merge_retention(read_or_empty(spark, states_path, ACTIVE_DAYS_TABLE_SCHEMA), days)

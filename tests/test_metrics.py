@@ -3,19 +3,13 @@
 import datetime as dt
 import json
 import os
+import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics as M
 from tessera.streaming.common import write_batch_partition
-from tessera.streaming.metrics import (
-    compact_daily_states,
-    event_stream,
-    last_committed_batch,
-    maintain_daily_metrics,
-    serve_daily_metrics,
-)
+from tessera.streaming.metrics import event_stream, maintain_daily_metrics, serve_daily_metrics, serve_retention
 from tests.conftest import data_dir, duck
 
 SCHEMA = "user_id long, event_type string, point_spent long, event_time timestamp"
@@ -56,10 +50,6 @@ def test_states_merge_across_batches_equals_one_pass(spark):
     # A replayed batch adds the same bits again; the distinct count is unchanged.
     merged = M.merge_daily_metrics(states).collect()
     assert merged == whole
-    user_states = M.daily_user_states(parts[0])
-    for p in parts[1:]:
-        user_states = user_states.unionByName(M.daily_user_states(p))
-    assert M.merge_daily_user_states(user_states).collect() == whole
     r = whole[0]
     assert r["unique_users"] == 7 and r["total_actions"] == 9
     assert r["total_spent"] == 2 * 4294967295 + 5 * 3 + (3 + 4)
@@ -116,42 +106,38 @@ def test_stream_restart_and_replay_equal_one_pass(spark, tmp_dir):
     assert serve_daily_metrics(spark, states).collect() == expected
 
 
-def test_compaction_keeps_served_metrics_unchanged(spark, tmp_dir):
-    rows = [(u % 7, "view" if u % 3 else "buy", u, ts("2024-01-01 00:00") + dt.timedelta(hours=5 * u)) for u in range(80)]
-    events = spark.createDataFrame(rows, SCHEMA)
-    inbox, states, ckpt = f"{tmp_dir}/events", f"{tmp_dir}/states", f"{tmp_dir}/ckpt"
-    for k in range(3):
-        events.filter(F.col("point_spent") % 4 == k).coalesce(1).write.mode("append").parquet(inbox)
-    maintain_daily_metrics(event_stream(spark, inbox, max_files_per_trigger=1), states, ckpt)
-    first_three = events.filter(F.col("point_spent") % 4 < 3)
-    assert last_committed_batch(spark, ckpt) == 2
-    compact_daily_states(spark, states, last_committed_batch(spark, ckpt))
-    assert serve_daily_metrics(spark, states).collect() == M.daily_metrics(first_three).collect()
-    events.filter(F.col("point_spent") % 4 == 3).coalesce(1).write.mode("append").parquet(inbox)
-    maintain_daily_metrics(event_stream(spark, inbox, max_files_per_trigger=1), states, ckpt)
-    expected = M.daily_metrics(events).collect()
-    assert serve_daily_metrics(spark, states).collect() == expected
-    compact_daily_states(spark, states, last_committed_batch(spark, ckpt))
-    assert serve_daily_metrics(spark, states).collect() == expected
-    with pytest.raises(ValueError):
-        compact_daily_states(spark, states, 1)
-
-
-def test_user_states_equal_bitmap_states_on_the_event_log(spark):
-    events = spark.read.parquet(f"{data_dir()}/sf0.01/user_events.parquet")
-    assert M.merge_daily_user_states(M.daily_user_states(events)).collect() == M.daily_metrics(events).collect()
+def test_states_of_sparse_ids_are_small_and_exact(spark, tmp_dir):
+    r = random.Random(0)
+    ids = [r.getrandbits(64) - (1 << 63) for _ in range(30_000)] + [-(1 << 63), (1 << 63) - 1, -1, 63, 64, None]
+    events = spark.createDataFrame([(u, "view", 1, ts("2024-01-05 10:00")) for u in ids], SCHEMA)
+    M.daily_metric_states(events).coalesce(1).write.parquet(f"{tmp_dir}/states")
+    assert M.merge_daily_metrics(spark.read.parquet(f"{tmp_dir}/states")).collect()[0][2] == len(set(ids)) - 1
+    size = sum(os.path.getsize(f"{tmp_dir}/states/{f}") for f in os.listdir(f"{tmp_dir}/states"))
+    assert size < 14 * len(ids)
 
 
-def test_stream_compacting_as_it_goes_serves_one_pass_metrics(spark, tmp_dir):
-    rows = [(u % 9, "buy" if u % 4 else "view", u, ts("2024-02-01 00:00") + dt.timedelta(hours=3 * u)) for u in range(90)]
+def test_retention_equals_a_plain_search_over_days(spark, tmp_dir):
+    r, rows = random.Random(1), []
+    for user in range(400):
+        start = r.randrange(-40, 20_000)
+        rows += [(user, "view", 0, ts("1970-01-01 12:00") + dt.timedelta(days=start + r.choice([0, 1, 6, 7, 8, 31, 32, 33, 40]))) for _ in range(r.randrange(1, 4))]
     events = spark.createDataFrame(rows, SCHEMA)
-    inbox, states, ckpt = f"{tmp_dir}/events", f"{tmp_dir}/states", f"{tmp_dir}/ckpt"
-    for k in range(5):
-        events.filter(F.col("point_spent") % 5 == k).coalesce(1).write.mode("append").parquet(inbox)
-    maintain_daily_metrics(event_stream(spark, inbox, max_files_per_trigger=1), states, ckpt, compact_every=2)
-    assert sorted(os.listdir(f"{states}_compacted")) == ["upto=1", "upto=3"]
-    expected = M.daily_metrics(events).collect()
-    assert serve_daily_metrics(spark, states).collect() == expected
-    # A compaction that stopped before it was recorded is never served.
-    M.daily_metric_states(events).write.parquet(f"{states}_compacted/upto=9")
-    assert serve_daily_metrics(spark, states).collect() == expected
+    active = {}
+    for user, _, _, at in rows:
+        active.setdefault(user, set()).add(at.date())
+    for days in (1, 7, 32):
+        flags = {u: (min(d), any(min(d) < x <= min(d) + dt.timedelta(days=days) for x in d)) for u, d in active.items()}
+        found = M.return_flags(M.active_day_states(events), days).collect()
+        assert {f["user_id"]: (f["first_user_day"], f["returned"]) for f in found} == flags
+    # A later batch adds states, and earlier events aren't read again.
+    for k in range(2):
+        write_batch_partition(M.active_day_states(events.filter(F.hash("event_time") % 2 == k)), f"{tmp_dir}/days", k)
+        write_batch_partition(M.active_day_states(events.filter(F.hash("event_time") % 2 == -k)), f"{tmp_dir}/days", k + 2)
+    assert serve_retention(spark, f"{tmp_dir}/days").collect() == M.retention(events).collect()
+
+
+def test_funnel_is_the_same_with_users_dealt_out(spark, monkeypatch):
+    events = spark.read.parquet(f"{data_dir()}/sf0.001/user_events.parquet")
+    want = sorted(M.purchase_funnel(events).collect())
+    monkeypatch.setattr(M, "measured", lambda users: (users, False))
+    assert want and sorted(M.purchase_funnel(events).collect()) == want
