@@ -5,13 +5,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import metrics as M
 from tessera.session import scratch_path, use_utc
+from tessera.sources.expiry import expire_days
+from tessera.sources.files import append_sorted
 from tessera.sources.tables import read_table, stream_path
 from tessera.streaming import metrics as S
 
 RAW_TTL_AS_OF = "2024-03-15 00:00:00"
+STORE_EXPIRED_AT = dt.datetime(2024, 4, 15)
 RAW_TTL_DAYS = 30
 METRICS_TTL_AS_OF = dt.date(2024, 7, 1)
 METRICS_TTL_DAYS = 180
@@ -164,6 +168,48 @@ def maintain_retention(spark: SparkSession, root: str) -> DataFrame:
     return S.serve_retention(spark, f"{out}/states")
 
 
+def load_event_store(spark: SparkSession, events: DataFrame, store: str) -> None:
+    """Append events to the store's event table, and their states to those of its daily metrics."""
+    append_sorted(events, f"{store}/events", "event_time", ["user_id"])
+    M.daily_metric_states(events).write.mode("append").partitionBy("event_date").parquet(f"{store}/metrics")
+
+
+def expire_event_store(
+    spark: SparkSession, store: str, as_of: dt.datetime, raw_days: int = RAW_TTL_DAYS, metric_days: int = METRICS_TTL_DAYS
+) -> None:
+    """Take expired events and metrics out of the store's tables, each by its own
+    age. What expired is moved to ``<store>/expired``."""
+    expire_days(spark, f"{store}/events", f"{store}/expired/events", "event_day", as_of - dt.timedelta(days=raw_days), "event_time")
+    midnight = dt.datetime.combine(as_of.date(), dt.time())
+    expire_days(spark, f"{store}/metrics", f"{store}/expired/metrics", "event_date", midnight - dt.timedelta(days=metric_days))
+
+
+def event_store_summary(spark: SparkSession, store: str) -> DataFrame:
+    """The stored daily metrics, and how many of each group's events are still stored."""
+    events = spark.read.schema(f"{S.EVENT_SCHEMA}, event_day date").parquet(f"{store}/events")
+    states = spark.read.schema(S.STATES_TABLE_SCHEMA.replace(", batch_id bigint", "")).parquet(f"{store}/metrics")
+    stored = events.groupBy(F.col("event_day").alias("_day"), F.col("event_type").alias("_type")).agg(F.count(F.lit(1)).alias("stored_events"))
+    metrics = M.merge_daily_metrics(states)
+    same = metrics["event_date"].eqNullSafe(stored["_day"]) & metrics["event_type"].eqNullSafe(stored["_type"])
+    return metrics.join(stored, same, "left").select(*M.METRIC_COLUMNS, F.coalesce("stored_events", F.lit(0)).cast("long").alias("stored_events"))
+
+
+def run_event_store(spark: SparkSession, root: str, as_of: dt.datetime = STORE_EXPIRED_AT) -> DataFrame:
+    """The event store's whole cycle over a new store: load the event log, keep
+    its metrics, and expire both tables at ``as_of``."""
+    store = scratch_path(spark, "event-store")
+    load_event_store(spark, _events(spark, root), store)
+    expire_event_store(spark, store, as_of)
+    return event_store_summary(spark, store)
+
+
+RUN_EVENT_STORE_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, event_type, COUNT(DISTINCT user_id) AS unique_users,
+       CAST(SUM(point_spent) AS BIGINT) AS total_spent, COUNT(*) AS total_actions,
+       COUNT(*) FILTER (WHERE event_time > TIMESTAMPTZ '2024-03-16 00:00:00+00') AS stored_events
+FROM user_events GROUP BY 1, 2 HAVING CAST(event_time AS DATE) > DATE '2023-10-18'
+"""
+
 PURCHASE_FUNNEL_SQL = """
 WITH viewed AS (
   SELECT user_id, MIN(event_time) AS viewed_at FROM user_events
