@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tessera.functions.records import Field, RecordType
 from tessera.operators import extraction as X
 from tessera.operators.links import follow_links
 from tessera.plans.pages import pages_to_quote_warehouse
@@ -155,3 +156,28 @@ def test_book_warehouse_takes_the_latest_listing_whole(spark):
     books = spark.createDataFrame(rows, names).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
     found = [tuple(r)[:7] for r in X.books_to_warehouse(books).collect()]
     assert found == [("T", "A", None, None, None, 7, 1)]
+
+
+def test_one_table_holds_the_records_of_all_types(spark):
+    quotes = "https://quotes.demo-words.test/page/1/"
+    books = "https://books.demo-shelf.test/listview/biglist/~1"
+    html = {
+        quotes: '<div class="quote"><b class="text"> a <i>b</i></b><span><a>x</a><a href="/author/K">k</a></span>'
+        '<a class="tag" href="/tag/t#1">t</a><a class="tag" href="http://[bad"></a></div><p class="tag">u</p>',
+        books: '<div class="book-item__inner"><a class="book-item__title"> </a>' + "".join(f'<a class="icon-read-grey">{i}</a>' for i in range(5)) + "</div>",
+        "https://elsewhere.test/page/1/": '<div class="quote"><b class="text">no</b></div>',
+        quotes + "2": None,
+    }
+    rows = [(u, h, dt.datetime(2024, 1, 1), 200) for u, h in html.items()]
+    pages = spark.createDataFrame(rows, "url string, html string, fetched_at timestamp, status int")
+    found = sorted(tuple(r) for r in X.extract_records(pages).collect())
+    assert found == sorted([
+        ("quote", quotes, 1, "text", [" a "]), ("quote", quotes, 1, "author", []), ("quote", quotes, 1, "tags", ["t"]),
+        ("quote", quotes, 1, "author_url", ["https://quotes.demo-words.test/author/K"]),
+        ("tag", quotes, 1, "name", ["t"]), ("tag", quotes, 1, "link", ["https://quotes.demo-words.test/tag/t#1"]),
+        ("tag", quotes, 2, "name", []), ("tag", quotes, 2, "link", []), ("tag", quotes, 3, "name", ["u"]), ("tag", quotes, 3, "link", []),
+        ("book", books, 1, "title", [""]), ("book", books, 1, "author", []), ("book", books, 1, "rating", []), ("book", books, 1, "counters", list("01234")),
+    ])
+    other = RecordType("bold", "elsewhere.test", ("b", ()), (Field("all"),))
+    more = sorted(tuple(r) for r in X.extract_records(pages, (*X.RECORD_TYPES, other)).collect())
+    assert more == sorted([*found, ("bold", "https://elsewhere.test/page/1/", 1, "all", ["no"])])
