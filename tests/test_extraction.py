@@ -181,3 +181,19 @@ def test_one_table_holds_the_records_of_all_types(spark):
     other = RecordType("bold", "elsewhere.test", ("b", ()), (Field("all"),))
     more = sorted(tuple(r) for r in X.extract_records(pages, (*X.RECORD_TYPES, other)).collect())
     assert more == sorted([*found, ("bold", "https://elsewhere.test/page/1/", 1, "all", ["no"])])
+
+
+def test_latest_pages_are_found_without_moving_bodies(spark, tmp_dir):
+    later = T + dt.timedelta(days=1)
+    rows = [("a", "old", later, 200), ("a", "new", later + dt.timedelta(days=1), 200), ("b", "only", T, 200), ("c", "x", T, 200), ("c", "y", T, 200), ("c", "z", T - dt.timedelta(days=1), 200)]
+    rows += [("d", "same", T, 200)] * 2
+    want = [("a", "new"), ("b", "only"), ("c", "y"), ("d", "same")]
+    fetches = spark.createDataFrame(rows, SCHEMA)
+    fetches.repartition(3).write.parquet(f"{tmp_dir}/pages")
+    for given in (fetches, spark.read.parquet(f"{tmp_dir}/pages")):
+        assert sorted((r["url"], r["html"]) for r in X.latest_pages(given).collect()) == want
+    single = spark.read.parquet(f"{tmp_dir}/pages").filter("url < 'c'")
+    found = X.latest_pages(single)
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
