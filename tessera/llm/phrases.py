@@ -26,10 +26,12 @@ LONGEST = 5  # words of a phrase
 MARKS = b".,;:!?\n\v\f\r"  # a phrase never goes across one
 SEPARATE = bytes.maketrans(MARKS + b"\t", b"." * len(MARKS) + b" ")
 CHUNK = 1_000_000  # words counted together before they are passed on
-FILTER_BITS = 26  # the filter of survivors takes 2**FILTER_BITS bits at any size of the corpus
+FILTER_BITS = 26  # the filter of survivors takes 2**FILTER_BITS bits; raise it, to 32 at most, for corpora of many terabytes
 # Phrase lengths whose survivors are found together. Longer phrases are only
 # counted where their parts survived.
 STEPS = ((1, 1), (2, 2), (3, LONGEST))
+SUMMARY = ["part", "mass", "keys", "counts"]
+COUNTED = ["lang", "phrase", "size", "f"]
 
 
 class Numbers(dict):
@@ -103,7 +105,7 @@ class Summary:
 
     def __init__(self, threshold: int, mass: int = 0):
         self.threshold, self.mass, self.short = threshold, mass, 0
-        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.keys, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
@@ -154,8 +156,9 @@ def find_survivors(texts: DataFrame, threshold: int, parts: int, step: tuple[int
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             found = [key for n, _, key in chunk.phrases(shared.value, step[0] - 1, step[1]) if n >= step[0]]
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            part = (keys >> np.uint64(64 - part_bits)).astype(np.int64)
+            # Half of the hash is more than the filter holds. If phrases share it, they survive together.
+            keys, counts = np.unique((np.concatenate(found) >> np.uint64(32)).astype(np.uint32), return_counts=True)
+            part = keys.astype(np.int64) >> (32 - part_bits)
             used, starts = np.unique(part, return_index=True)
             if not len(used):
                 continue
@@ -163,15 +166,15 @@ def find_survivors(texts: DataFrame, threshold: int, parts: int, step: tuple[int
             pieces = [[x.tobytes() for x in np.split(a, starts[1:])] for a in (keys, counts)]
             none = [None] * len(used)
             # A partition's masses come before its summaries, as they set its capacity.
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(mass), pa.array(none, pa.binary()), pa.array(none, pa.binary())], NAMES)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(mass), pa.array(none, pa.binary()), pa.array(none, pa.binary())], SUMMARY)
             for k in range(len(used)):
-                yield pa.RecordBatch.from_arrays([pa.array(used[k : k + 1]), pa.array([0]), *[pa.array(p[k : k + 1], pa.binary()) for p in pieces]], NAMES)
+                yield pa.RecordBatch.from_arrays([pa.array(used[k : k + 1]), pa.array([0]), *[pa.array(p[k : k + 1], pa.binary()) for p in pieces]], SUMMARY)
 
     def segment(part: int, summary: Summary) -> pa.RecordBatch:
         """The part's share of the filter."""
         size = 1 << (FILTER_BITS - part_bits)
         bits = np.zeros(size, bool)
-        bits[(summary.survivors() >> np.uint64(64 - FILTER_BITS)).astype(np.int64) - part * size] = True
+        bits[(summary.survivors().astype(np.int64) >> (32 - FILTER_BITS)) - part * size] = True
         return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["part", "bits"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +187,7 @@ def find_survivors(texts: DataFrame, threshold: int, parts: int, step: tuple[int
                     part, summary = own, Summary(threshold)
                 summary.mass += mass
                 if keys is not None:
-                    summary.add(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64))
+                    summary.add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.int64))
         if summary:
             yield segment(part, summary)
 
@@ -197,31 +200,40 @@ def find_survivors(texts: DataFrame, threshold: int, parts: int, step: tuple[int
     return bits
 
 
-NAMES = ["part", "mass", "keys", "counts"]
-
-
 def count_survivors(texts: DataFrame, shared: Broadcast) -> DataFrame:
     """Exact counts of all phrases that the filter holds: ``lang``, ``phrase``,
     ``size`` (words) and ``f``; with size 0, the number of all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The counts of all chunks, added up while they are few enough to keep."""
+        kept = None
         for chunk in chunks(batches):
-            totals = np.bincount(chunk.lang[chunk.numbers > 0], minlength=len(chunk.langs))
-            yield batch_of(chunk.langs, [""] * len(totals), 0, totals)
-            name = chunk.lang  # of the phrase one word shorter, by where it starts
-            for n, start, _ in chunk.phrases(shared.value, LONGEST, LONGEST):
-                pairs = name[start] * len(chunk.words) + chunk.numbers[start + n - 1]
-                _, first, names, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
-                name = np.zeros(len(chunk.numbers), np.int64)
-                name[start] = names
-                at = start[first]
-                words = [map(chunk.words.__getitem__, chunk.numbers[at + k].tolist()) for k in range(n)]
-                phrases = [b" ".join(w).decode() for w in zip(*words)]
-                yield batch_of([chunk.langs[i] for i in chunk.lang[at].tolist()], phrases, n, counts)
+            found = pa.Table.from_batches(count_chunk(chunk))
+            both = pa.concat_tables([found] if kept is None else [found, kept]).group_by(COUNTED[:3]).aggregate([("f", "sum")])
+            kept = both.select([*COUNTED[:3], "f_sum"]).rename_columns(COUNTED)
+            if len(kept) > 2 * CHUNK:
+                yield from kept.to_batches()
+                kept = None
+        if kept is not None:
+            yield from kept.to_batches()
+
+    def count_chunk(chunk: Chunk) -> Iterator[pa.RecordBatch]:
+        totals = np.bincount(chunk.lang[chunk.numbers > 0], minlength=len(chunk.langs))
+        yield batch_of(chunk.langs, [""] * len(totals), 0, totals)
+        name = chunk.lang  # of the phrase one word shorter, by where it starts
+        for n, start, _ in chunk.phrases(shared.value, LONGEST, LONGEST):
+            pairs = name[start] * len(chunk.words) + chunk.numbers[start + n - 1]
+            _, first, names, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
+            name = np.zeros(len(chunk.numbers), np.int64)
+            name[start] = names
+            at = start[first]
+            words = [map(chunk.words.__getitem__, chunk.numbers[at + k].tolist()) for k in range(n)]
+            phrases = [b" ".join(w).decode() for w in zip(*words)]
+            yield batch_of([chunk.langs[i] for i in chunk.lang[at].tolist()], phrases, n, counts)
 
     def batch_of(langs: list[str], phrases: list[str], size: int, counts: np.ndarray) -> pa.RecordBatch:
         columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array([size] * len(phrases), pa.int32()), pa.array(counts, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "f"])
+        return pa.RecordBatch.from_arrays(columns, COUNTED)
 
     counted = texts.mapInArrow(count, "lang string, phrase string, size int, f long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))

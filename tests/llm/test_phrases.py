@@ -46,6 +46,13 @@ def test_phrases_equal_a_plain_count(spark):
         assert sorted(map(tuple, phrases.mine_phrases(table, threshold, keep).collect())) == plain(rows, threshold, keep)
 
 
+def test_counts_add_up_over_chunks_of_one_task(spark):
+    long = "w" * 3000
+    rows = [("x", f"{long} {long}b, {long} end " * 700) for _ in range(3)]
+    table = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    assert sorted(map(tuple, phrases.mine_phrases(table, 2000).collect())) == plain(rows, 2000, 2000)
+
+
 def test_no_phrases(spark, no_documents):
     assert phrases.mine_phrases(no_documents).count() == 0
     assert phrases.mine_phrases(spark.createDataFrame([("x", "a b")], "lang string, text string")).count() == 0
