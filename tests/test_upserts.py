@@ -1,13 +1,23 @@
 """Keyed updates and surrogate ids."""
 
 import contextlib
+import glob
 import io
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import checked_broadcast
-from tessera.operators.upserts import assign_ids, dedupe, number_within, read_upserted, upsert_columns, upsert_rows
+from tessera.operators.upserts import (
+    assign_ids,
+    dedupe,
+    number_within,
+    read_upserted,
+    store_by_bucket,
+    upsert_columns,
+    upsert_rows,
+    upsert_stored_columns,
+)
 
 
 def test_upsert_rows_is_idempotent_and_writes_only_changes(spark, tmp_dir):
@@ -76,3 +86,35 @@ def test_checked_broadcast_respects_row_and_byte_bounds(spark):
         assert not broadcasts(checked_broadcast(small, max_bytes=1000))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_stored_columns_change_only_their_bucket(spark, tmp_dir):
+    schema, path = "id long, key string, v string, w long", f"{tmp_dir}/table"
+    start = [(i, f"k{i}", "old", i) for i in range(1, 200)] + [(200, None, "no key", 0)]
+    store_by_bucket(spark.createDataFrame(start, schema), path, "key", 16)
+
+    def upsert(*changes):
+        before = set(glob.glob(f"{path}/**/*.parquet", recursive=True))
+        upsert_stored_columns(spark.createDataFrame(changes, "key string, v string"), path, schema, "key", ["v"], buckets=16)
+        new = set(glob.glob(f"{path}/**/*.parquet", recursive=True)) - before
+        return len(new), {r["key"]: tuple(r) for r in read_upserted(spark, path, schema, "key").collect()}
+
+    want = {key: (i, key, v, w) for i, key, v, w in start}
+    want["k7"] = (7, "k7", None, 7)
+    assert upsert(("k7", None), ("k8", "old")) == (1, want)
+    assert upsert(("k7", None)) == (0, want)
+    want["k7"], want["new"] = (7, "k7", "again", 7), (201, "new", "n", None)
+    assert upsert(("k7", "again"), ("new", "n"))[1] == want
+
+
+def test_stored_columns_read_only_touched_buckets(spark, tmp_dir):
+    schema, path = "id long, key string", f"{tmp_dir}/table"
+    store_by_bucket(spark.range(100).select("id", F.concat(F.lit("k"), "id").alias("key")), path, "key", 8)
+    some = read_upserted(spark, path, schema, "key", [3])
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        some.explain("formatted")
+    scans = [line for line in out.getvalue().splitlines() if line.startswith("PartitionFilters:")]
+    assert len(scans) == 2 and all("(bucket#" in line and "= 3)" in line for line in scans)
+    stored = spark.read.parquet(path).filter("bucket = 3")
+    assert 0 < some.count() == stored.count() < 100
