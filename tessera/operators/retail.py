@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tessera.functions import calendar_parts
 from tessera.operators.cleaning import keep_complete, require_columns
 from tessera.operators.joins import checked_broadcast
+from tessera.operators.ranks import cut_values
+from tessera.session import checkpoint_root
 
 SALES_COLUMNS = [
     "transaction_id", "customer_id", "category", "item", "price_per_unit", "quantity",
@@ -192,6 +194,35 @@ def customer_category_spend(sales: DataFrame) -> DataFrame:
     )
 
 
+def customer_rfm_scores(sales: DataFrame) -> DataFrame:
+    """Per customer: days since the last purchase (counted from the latest sale of
+    all), purchases and spend, each with a score from 1 to 5.
+
+    A score is 1 more than the number of whole fifths of all customers who do
+    strictly worse, so equal values share it and 5 is best.
+    """
+    checkpoint_root(sales.sparkSession)
+    customers = (
+        sales.groupBy("customer_id")
+        .agg(
+            F.max("transaction_date").alias("latest"),
+            F.count_distinct("transaction_id").alias("frequency"),
+            F.round(F.sum("total_spent"), 2).alias("monetary"),
+        )
+        .checkpoint(eager=True)
+    )
+    last = customers.agg(F.max("latest")).first()[0]
+    scored = customers.withColumn("recency_days", F.datediff(F.lit(last), "latest"))
+    better = {"recency": -F.col("recency_days"), "frequency": F.col("frequency"), "monetary": F.col("monetary")}
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), v.cast("double").alias("value")) for m, v in better.items()])
+    cuts = cut_values(scored.select(F.inline(measures)), 5)
+    scores = [
+        sum([F.when(v.cast("double") > F.lit(cut), 1).otherwise(0) for cut in cuts.get(m, [])], F.lit(1)).alias(f"{m}_score")
+        for m, v in better.items()
+    ]
+    return scored.select("customer_id", "recency_days", "frequency", "monetary", *scores)
+
+
 # Key of each spend report.
 REPORT_KEYS = ["category", "payment_method", "location", "day_of_week", "transaction_month", "customer_id"]
 

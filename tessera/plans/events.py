@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import habits as H
 from tessera.operators import metrics as M
 from tessera.session import scratch_path, use_utc
 from tessera.sources.expiry import expire_days
@@ -17,6 +18,7 @@ from tessera.streaming import metrics as S
 RAW_TTL_AS_OF = "2024-03-15 00:00:00"
 STORE_EXPIRED_AT = dt.datetime(2024, 4, 15)
 RAW_TTL_DAYS = 30
+FORECAST_AS_OF = "2024-03-16 00:00:00"
 METRICS_TTL_AS_OF = dt.date(2024, 7, 1)
 METRICS_TTL_DAYS = 180
 
@@ -44,6 +46,15 @@ def expire_daily_metrics(
     return M.expire_daily_metrics_from_events(_events(spark, root), as_of, days)
 
 
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return H.user_sessions(_events(spark, root))
+
+
+def dormancy_forecast(spark: SparkSession, root: str, as_of: str = FORECAST_AS_OF) -> DataFrame:
+    """Who is likely to stay idle for two weeks, to win them back before they are archived."""
+    return H.dormancy_forecast(_events(spark, root), as_of)
+
+
 def first_active_day(spark: SparkSession, root: str) -> DataFrame:
     return M.first_active_day(_events(spark, root))
 
@@ -235,3 +246,14 @@ SELECT CAST(event_time AS DATE) AS event_date, COUNT(*) AS total_rows,
        COUNT(*) FILTER (WHERE event_time < newest - INTERVAL 24 HOUR) AS late_rows
 FROM judged GROUP BY 1
 """
+
+USER_SESSIONS_SQL = """
+WITH breaks AS (
+  SELECT *, COALESCE(event_time > LAG(event_time) OVER w + INTERVAL 30 MINUTES, TRUE)::INT AS starts
+  FROM user_events WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
+visits AS (
+  SELECT *, SUM(starts) OVER (PARTITION BY user_id ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS visit FROM breaks)
+SELECT user_id, MIN(event_time) AS session_start, MAX(event_time) AS session_end,
+       COUNT(*) AS actions, CAST(SUM(point_spent) AS BIGINT) AS total_spent
+FROM visits GROUP BY user_id, visit
+"""

@@ -97,6 +97,10 @@ def customer_category_spend(spark: SparkSession, root: str) -> DataFrame:
     return R.customer_category_spend(_repaired(spark, root))
 
 
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return R.customer_rfm_scores(_repaired(spark, root))
+
+
 def product_catalog(spark: SparkSession, root: str) -> DataFrame:
     return R.product_catalog(_raw(spark, root))
 
@@ -216,3 +220,14 @@ CUSTOMER_CATEGORY_SPEND_SQL = _report_sql(
     "SELECT customer_id, category, COUNT(*) AS rows, SUM(quantity) AS quantity, "
     "round(SUM(total_spent), 2) AS spend FROM clean GROUP BY 1, 2"
 )
+
+CUSTOMER_RFM_SCORES_SQL = "WITH clean AS (" + CLEAN_SALES_SQL + """),
+customers AS (
+  SELECT customer_id, CAST((SELECT MAX(transaction_date) FROM clean) - MAX(transaction_date) AS INTEGER) AS recency_days,
+         COUNT(DISTINCT transaction_id) AS frequency, ROUND(SUM(total_spent), 2) AS monetary
+  FROM clean GROUP BY customer_id)
+SELECT *, CAST(1 + 5 * (RANK() OVER (ORDER BY recency_days DESC) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY frequency) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY monetary) - 1) // COUNT(*) OVER () AS INTEGER) AS monetary_score
+FROM customers
+"""

@@ -197,3 +197,17 @@ def test_latest_pages_are_found_without_moving_bodies(spark, tmp_dir):
     found.collect()
     final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
+
+
+def test_frontier_has_new_targets_and_failed_pages(spark):
+    shop, t = f"https://{X.SHOP_HOST}", dt.datetime(2024, 1, 1)
+    later = t + dt.timedelta(days=1)
+    links = '<a href=" /new#top ">x</a><a href="/new">x<a name=n><a href="http://[bad"><a href="/broken"><a href="//elsewhere.test/"><a href="mailto:a@b.c">'
+    pages = [
+        (f"{shop}/a", links, t, 200), (f"{shop}/a", links, t, 200), (f"{shop}/a", "<a href='old'>", later, 200), (f"{shop}/b", links, t, 200),
+        (f"{shop}/broken", "", t, 200), (f"{shop}/broken", None, later, 404), (f"{shop}/broken", "", later, 503),
+        (f"{shop}/gone", "", t, 503), (f"{shop}/gone", "", later, 404), (f"{shop}/busy", "<a href=/unread>", t, 429), ("https://elsewhere.test/x", links, t, 503),
+    ]
+    found = X.crawl_frontier(spark.createDataFrame(pages, "url string, html string, fetched_at timestamp, status int")).collect()
+    want = {(f"{shop}/new", "new", 2), (f"{shop}/old", "new", 1), (f"{shop}/broken", "retry", 2), (f"{shop}/busy", "retry", 0)}
+    assert {tuple(r) for r in found} == want and len(found) == 4

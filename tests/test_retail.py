@@ -105,3 +105,17 @@ def test_stored_reports_equal_those_of_the_sales(spark, tmp_dir):
         stored = spark.read.parquet(f"{target}/reports/{name}")
         assert stored.columns == report.columns
         assert sorted(map(str, stored.collect())) == sorted(map(str, report.collect())), name
+
+
+def test_customer_scores_share_ties_and_rank_nan_highest(spark):
+    # Made-up customers: every value of each measure occurs several times.
+    nan, day = math.nan, lambda d: dt.date(2024, 1, d)
+    rows = [(f"c{i}", f"t{i}-{k}", day(1 + i % 7), nan if i == 3 else float(i // 4)) for i in range(23) for k in range(1 + i % 3)]
+    sales = spark.createDataFrame(rows, "customer_id string, transaction_id string, transaction_date date, total_spent double")
+    found = R.customer_rfm_scores(sales.repartition(5)).collect()
+    rank = lambda v: (v != v, 0 if v != v else v)
+    for measure, better in {"recency": lambda r: -r["recency_days"], "frequency": lambda r: r["frequency"], "monetary": lambda r: r["monetary"]}.items():
+        for r in found:
+            worse = sum(rank(better(o)) < rank(better(r)) for o in found)
+            assert r[f"{measure}_score"] == 1 + 5 * worse // len(found)
+    assert len(found) == 23 and R.customer_rfm_scores(sales.limit(0)).count() == 0
