@@ -76,7 +76,9 @@ def close_pairs(distinct: DataFrame, count: int, distance: int, crowded: int = 2
     With r = distance // segments, two such fingerprints differ by at most r
     bits in one of the first (distance % segments + 1) segments or by at most
     r - 1 in one of the others. There are as many segments as give each value
-    of a segment about one fingerprint.
+    of a segment about one fingerprint. Both sides of the comparison name the
+    values within half of that reach: two values that are close enough have one
+    in common, and no fingerprint needs more than about a hundred rows.
 
     A segment value with over ``crowded`` fingerprints isn't compared pair by
     pair. Whoever looks it up names all numbers within half the distance of
@@ -98,8 +100,8 @@ def close_pairs(distinct: DataFrame, count: int, distance: int, crowded: int = 2
 
         value = F.shiftrightunsigned("f", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
         key = value + F.lit(s << 40)
-        tables.append(key)
-        probes += [key.bitwiseXOR(F.lit(m)) for m in ball(high - low, reach)]
+        tables += [key.bitwiseXOR(F.lit(m)) for m in ball(high - low, reach // 2)]
+        probes += [key.bitwiseXOR(F.lit(m)) for m in ball(high - low, reach - reach // 2)]
     table = distinct.select(F.explode(F.array(*tables)).alias("key"), F.col("f").alias("b"))
     lookups = distinct.select(F.explode(F.array(*probes)).alias("key"), F.col("f").alias("a"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance

@@ -9,6 +9,8 @@ too small for the difference, a larger one is tried.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,32 +94,53 @@ def written(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda x: F.concat(F.lpad(F.hex(x["d"]), 16, "0"), F.lpad(F.hex(x["c"]), 16, "0"))), "")
 
 
-def with_next(documents: DataFrame, ranges: int = 200) -> DataFrame:
+def _below(limits: list[int], value: Column) -> Column:
+    """How many of the ascending ``limits`` are less than the value, by halving."""
+    known = F.split(F.lit(",".join(map(str, limits))), ",").cast("array<long>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(limits).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(known, n + step - 1) < value, n + step).otherwise(n))
+
+
+def with_next(documents: DataFrame, per_range: int = 100_000, least: int = 200) -> DataFrame:
     """Each document with the one that follows it by descending ``doc_id``, the
     first following the last: ``doc_id``, ``text``, ``own`` (its digests),
     ``next_text`` and ``next_own``.
 
-    Rows are put in order within ranges of ``doc_id``. The first row of each
+    Rows are put in order within ranges of ``doc_id``, of about ``per_range``
+    rows each, or ``least`` ranges if that makes more. The first row of each
     range also stands at the end of the range before it, so no task holds more
     than a range. Null ids come last, equal ids in the order of their texts'
-    hashes, and a single row follows itself.
+    hashes, and a single row follows itself. An id that fills several ranges is
+    cut by these hashes, so only copies of a whole row can't be parted.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    ranges = max(documents.count() // per_range, least)
     shares = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(documents.select(F.percentile_approx(place, shares, 10 * ranges)).first()[0] or []))
-    limits = F.array(*map(F.lit, bounds)).cast("array<long>")
-    of_range = F.size(F.filter(limits, lambda b: b < place))
-    tops = {r["range"]: r["top"] for r in documents.groupBy(of_range.alias("range")).agg(F.max(place).alias("top")).collect()}
-    used = sorted(tops)
-    follows = {tops[used[i]]: used[(i + 1) % len(used)] for i in range(len(used))}  # the range that a first row also ends
-    also = F.lit(None).cast("int")
-    if follows:
-        also = F.create_map(*[F.lit(x) for pair in follows.items() for x in pair])[place]
-    seats = F.array(F.struct(of_range.alias("range"), F.lit(False).alias("guest")), F.struct(also.alias("range"), F.lit(True).alias("guest")))
+    bounds = documents.select(F.percentile_approx(place, shares, 10 * ranges)).first()[0] or [0]
+    filled = {v: n for v, n in Counter(bounds).items() if n > 1}  # ids that fill several ranges, and how many
+    part, within = F.lit(max(filled.values(), default=0)), F.lit(0).cast("long")
+    if filled:
+        parts = F.map_from_arrays(*[F.split(F.lit(",".join(map(str, c))), ",").cast("array<long>") for c in (filled, filled.values())])[place]
+        share = F.floor((F.xxhash64(text) / F.lit(2.0**64) + 0.5) * parts)
+        part, within = F.coalesce(F.least(share, parts - 1), part), F.when(parts.isNotNull(), F.xxhash64(text)).otherwise(within)
+    of_range = (part - _below(sorted(set(bounds)), place) * (max(filled.values(), default=0) + 1)).cast("long")
+
+    # One row for each range: its first row, and the range before it, which that row also ends.
+    first = F.max(F.struct(place.alias("place"), F.bitwise_not(within).alias("within"))).alias("first")
+    tops = documents.groupBy(of_range.alias("range")).agg(first)
+    chain = Window.orderBy("range")
+    last = F.max("range").over(chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ends = tops.select(F.col("range").alias("own_range"), "first", F.coalesce(F.lag("range").over(chain), last).alias("also"))
+
+    rows = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("hash"), of_range.alias("own_range"),
+        F.struct(place.alias("place"), F.bitwise_not(within).alias("within")).alias("first"),
+    ).join(F.broadcast(ends), ["own_range", "first"], "left")
+    seats = F.array(F.struct(F.col("own_range").alias("range"), F.lit(False).alias("guest")), F.struct(F.col("also").alias("range"), F.lit(True).alias("guest")))
     window = Window.partitionBy("range").orderBy("guest", F.desc_nulls_last("doc_id"), "hash")
     return (
-        rows.select("*", F.xxhash64("text").alias("hash"), digests(F.col("text")).alias("own"), F.explode(F.filter(seats, lambda s: s["range"].isNotNull())).alias("seat"))
+        rows.select("doc_id", "text", "hash", digests(F.col("text")).alias("own"), F.explode(F.filter(seats, lambda s: s["range"].isNotNull())).alias("seat"))
         .select("doc_id", "text", "hash", "own", "seat.range", "seat.guest")
         .select("*", F.lead("text").over(window).alias("next_text"), F.lead("own").over(window).alias("next_own"))
         .filter(~F.col("guest"))

@@ -47,3 +47,17 @@ def test_peeling_counts_the_difference_or_fails(spark):
     small = [i for i in got if i < cells // 3]
     assert all(got[i] == i - 1 for i in small) and got[89] is None
     assert all(d in (None, i - 1) for i, d in got.items())
+
+
+def test_next_document_across_ranges_and_repeated_ids(spark):
+    # A third of the rows have no id and another third share one.
+    rows = [(i % 3 and (i if i % 3 == 1 else 70), f"text {i}") for i in range(300)]
+    given = spark.createDataFrame([(i or None, t) for i, t in rows], "doc_id long, text string").repartition(4)
+    hashed = given.select("doc_id", "text", F.xxhash64("text").alias("h")).collect()
+    order = [r["text"] for r in sorted(hashed, key=lambda r: (r["doc_id"] is None, -(r["doc_id"] or 0), r["h"]))]
+    for least in (1, 2, 20, 200):
+        found = sketches.with_next(given, least=least).collect()
+        assert len(found) == 300
+        assert {r["text"]: r["next_text"] for r in found} == dict(zip(order, order[1:] + order[:1]))
+    spread = sketches.with_next(given, per_range=10, least=1)
+    assert spread.count() == 300
