@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.functions.records import Field, RecordType
@@ -211,3 +212,15 @@ def test_frontier_has_new_targets_and_failed_pages(spark):
     found = X.crawl_frontier(spark.createDataFrame(pages, "url string, html string, fetched_at timestamp, status int")).collect()
     want = {(f"{shop}/new", "new", 2), (f"{shop}/old", "new", 1), (f"{shop}/broken", "retry", 2), (f"{shop}/busy", "retry", 0)}
     assert {tuple(r) for r in found} == want and len(found) == 4
+
+
+def test_records_are_passed_on_before_a_batch_of_pages_is_done(spark, monkeypatch):
+    pages = spark.createDataFrame([("https://quotes.demo-words.test/page/1/", QUOTES, T, 200)], SCHEMA)
+    tasks = []
+    monkeypatch.setattr(type(pages), "mapInPandas", lambda df, task, schema: tasks.append((task, df.toPandas())) or df)
+    X.extract_records(pages)
+    X.timed_books(pages.withColumn("url", F.lit("https://books.demo-shelf.test/x")).withColumn("html", F.lit(BOOKS)))
+    for task, batch in tasks:
+        parts = list(task(iter([pd.concat([batch] * 3000)])))
+        assert sum(map(len, parts)) == 3000 * sum(map(len, task(iter([batch]))))
+        assert max(map(len, parts)) < 2100
