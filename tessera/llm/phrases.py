@@ -202,7 +202,12 @@ def find_survivors(texts: DataFrame, threshold: int, parts: int, step: tuple[int
 
 def count_survivors(texts: DataFrame, shared: Broadcast) -> DataFrame:
     """Exact counts of all phrases that the filter holds: ``lang``, ``phrase``,
-    ``size`` (words) and ``f``; with size 0, the number of all words."""
+    ``size`` (words) and ``f``; with size 0, the number of all words.
+
+    A place in a text counts for the longest phrase that starts there. The
+    shorter ones are its first words, so they get their counts from the totals,
+    and no task has to pass them on.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The counts of all chunks, added up while they are few enough to keep."""
@@ -221,12 +226,17 @@ def count_survivors(texts: DataFrame, shared: Broadcast) -> DataFrame:
         totals = np.bincount(chunk.lang[chunk.numbers > 0], minlength=len(chunk.langs))
         yield batch_of(chunk.langs, [""] * len(totals), 0, totals)
         name = chunk.lang  # of the phrase one word shorter, by where it starts
-        for n, start, _ in chunk.phrases(shared.value, LONGEST, LONGEST):
+        found = [(n, start) for n, start, _ in chunk.phrases(shared.value, LONGEST, LONGEST)]
+        longest = np.zeros(len(chunk.numbers), np.int8)  # words of the longest phrase at each place
+        for n, start in found:
+            longest[start] = n
+        for n, start in found:
             pairs = name[start] * len(chunk.words) + chunk.numbers[start + n - 1]
-            _, first, names, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
+            _, first, names = np.unique(pairs, return_index=True, return_inverse=True)
             name = np.zeros(len(chunk.numbers), np.int64)
             name[start] = names
-            at = start[first]
+            counts = np.bincount(names[longest[start] == n], minlength=len(first))
+            at, counts = start[first[counts > 0]], counts[counts > 0]
             words = [map(chunk.words.__getitem__, chunk.numbers[at + k].tolist()) for k in range(n)]
             phrases = [b" ".join(w).decode() for w in zip(*words)]
             yield batch_of([chunk.langs[i] for i in chunk.lang[at].tolist()], phrases, n, counts)
@@ -236,7 +246,10 @@ def count_survivors(texts: DataFrame, shared: Broadcast) -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, COUNTED)
 
     counted = texts.mapInArrow(count, "lang string, phrase string, size int, f long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
+    totals = counted.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
+    sizes = F.explode(F.sequence(F.least("size", F.lit(1)), "size")).alias("words")
+    starts = totals.select("lang", "phrase", "f", sizes).select("lang", words("words").alias("phrase"), F.col("words").alias("size"), "f")
+    return starts.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
 
 
 def frequent_phrases(documents: DataFrame, threshold: int = 100) -> DataFrame:
