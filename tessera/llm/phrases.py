@@ -200,27 +200,33 @@ def find_survivors(texts: DataFrame, threshold: int, parts: int, step: tuple[int
     return bits
 
 
-def count_survivors(texts: DataFrame, shared: Broadcast) -> DataFrame:
-    """Exact counts of all phrases that the filter holds: ``lang``, ``phrase``,
-    ``size`` (words) and ``f``; with size 0, the number of all words.
+def add_up(tables: list[pa.Table]) -> pa.Table:
+    """One table of counts, with each phrase once."""
+    return pa.concat_tables(tables).group_by(COUNTED[:3]).aggregate([("f", "sum")]).select([*COUNTED[:3], "f_sum"]).rename_columns(COUNTED)
 
-    A place in a text counts for the longest phrase that starts there. The
-    shorter ones are its first words, so they get their counts from the totals,
-    and no task has to pass them on.
+
+def count_places(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """Counts of phrases that the filter holds, to be added up over the tasks:
+    ``lang``, ``phrase``, ``size`` (words) and ``f``; with size 0, the number
+    of all words. A place in a text counts for the longest phrase that starts
+    there.
+
+    Frequent phrases occur in nearly every task, and both grow in number with
+    the texts. So there is one task for each core, however many partitions the
+    texts have, and each phrase is passed on once for a core.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The counts of all chunks, added up while they are few enough to keep."""
-        kept = None
+        tables = []  # the first one is added up, the others wait
         for chunk in chunks(batches):
-            found = pa.Table.from_batches(count_chunk(chunk))
-            both = pa.concat_tables([found] if kept is None else [found, kept]).group_by(COUNTED[:3]).aggregate([("f", "sum")])
-            kept = both.select([*COUNTED[:3], "f_sum"]).rename_columns(COUNTED)
-            if len(kept) > 2 * CHUNK:
-                yield from kept.to_batches()
-                kept = None
-        if kept is not None:
-            yield from kept.to_batches()
+            tables.append(pa.Table.from_batches(count_chunk(chunk)))
+            if sum(map(len, tables[1:])) > CHUNK // 2:
+                tables = [add_up(tables)]
+                if len(tables[0]) > 2 * CHUNK:
+                    yield from tables.pop().to_batches()
+        if tables:
+            yield from add_up(tables).to_batches()
 
     def count_chunk(chunk: Chunk) -> Iterator[pa.RecordBatch]:
         totals = np.bincount(chunk.lang[chunk.numbers > 0], minlength=len(chunk.langs))
@@ -245,8 +251,18 @@ def count_survivors(texts: DataFrame, shared: Broadcast) -> DataFrame:
         columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array([size] * len(phrases), pa.int32()), pa.array(counts, pa.int64())]
         return pa.RecordBatch.from_arrays(columns, COUNTED)
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, size int, f long")
-    totals = counted.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(cores).mapInArrow(count, "lang string, phrase string, size int, f long")
+
+
+def count_survivors(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """Exact counts of all phrases that the filter holds: ``lang``, ``phrase``,
+    ``size`` (words) and ``f``; with size 0, the number of all words.
+
+    The first words of a phrase that was counted at a place are phrases there
+    too. They get their counts from the totals, so no task has to pass them on.
+    """
+    totals = count_places(texts, shared).groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
     sizes = F.explode(F.sequence(F.least("size", F.lit(1)), "size")).alias("words")
     starts = totals.select("lang", "phrase", "f", sizes).select("lang", words("words").alias("phrase"), F.col("words").alias("size"), "f")
     return starts.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))

@@ -53,6 +53,20 @@ def test_counts_add_up_over_chunks_of_one_task(spark):
     assert sorted(map(tuple, phrases.mine_phrases(table, 2000).collect())) == plain(rows, 2000, 2000)
 
 
+def test_each_core_passes_a_phrase_on_once(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [("x", b"one two three. four")] * (40 * cores)
+    texts = spark.createDataFrame(rows, "lang string, text binary").repartition(8 * cores)
+    every = spark.sparkContext.broadcast(np.full(1 << (phrases.FILTER_BITS - 3), 255, np.uint8))
+    counts = [tuple(row) for row in phrases.count_places(texts, every).collect()]
+    places = {("x", "", 0): 4, ("x", "one two three", 3): 1, ("x", "two three", 2): 1, ("x", "three", 1): 1, ("x", "four", 1): 1}
+    total = Counter()
+    for *phrase, f in counts:
+        total[tuple(phrase)] += f
+    assert total == {phrase: n * len(rows) for phrase, n in places.items()}
+    assert len(counts) <= cores * len(places)
+
+
 def test_no_phrases(spark, no_documents):
     assert phrases.mine_phrases(no_documents).count() == 0
     assert phrases.mine_phrases(spark.createDataFrame([("x", "a b")], "lang string, text string")).count() == 0
