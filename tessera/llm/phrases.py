@@ -25,7 +25,8 @@ from tessera.session import checkpoint_root
 LONGEST = 5  # words of a phrase
 MARKS = b".,;:!?\n\v\f\r"  # a phrase never goes across one
 SEPARATE = bytes.maketrans(MARKS + b"\t", b"." * len(MARKS) + b" ")
-CHUNK = 1_000_000  # words counted together before they are passed on
+CHUNK = 1_000_000  # words counted together
+KEPT = 2_000_000  # different phrases that a task adds up before it passes them on
 FILTER_BITS = 26  # the filter of survivors takes 2**FILTER_BITS bits; raise it, to 32 at most, for corpora of many terabytes
 # Phrase lengths whose survivors are found together. Longer phrases are only
 # counted where their parts survived.
@@ -95,6 +96,17 @@ def is_set(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
 
+def totals(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts of all ``pieces`` together, with each key once and in order."""
+    keys, counts = (np.concatenate(column) for column in zip(*pieces))
+    order = np.argsort(keys, kind="stable")  # fast, as each piece is in order
+    keys, counts = keys[order], counts[order]
+    if len(keys):
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, counts = keys[first], np.add.reduceat(counts, first)
+    return keys, counts
+
+
 class Summary:
     """A Misra-Gries summary of weighted keys, to which others can be added.
 
@@ -114,18 +126,14 @@ class Summary:
             self.merge()
 
     def merge(self) -> None:
-        keys = np.concatenate([self.keys, *[k for k, _ in self.waiting]])
-        counts = np.concatenate([self.counts, *[c for _, c in self.waiting]])
+        keys, counts = totals([(self.keys, self.counts), *self.waiting])
         self.waiting = []
-        keys, place = np.unique(keys, return_inverse=True)
-        totals = np.zeros(len(keys), np.int64)
-        np.add.at(totals, place, counts)
         capacity = self.mass // self.threshold
         if len(keys) > capacity:
-            taken = int(np.partition(totals, len(keys) - capacity - 1)[len(keys) - capacity - 1])
+            taken = int(np.partition(counts, len(keys) - capacity - 1)[len(keys) - capacity - 1])
             self.short += taken
-            totals -= taken
-        self.keys, self.counts = keys[totals > 0], totals[totals > 0]
+            counts -= taken
+        self.keys, self.counts = keys[counts > 0], counts[counts > 0]
 
     def survivors(self) -> np.ndarray:
         """All keys whose weight can be the threshold or more."""
@@ -148,28 +156,49 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
         yield Chunk(texts)
 
 
+def summarize(texts: DataFrame, part_bits: int, step: tuple[int, int], shared: Broadcast) -> DataFrame:
+    """Summaries of the phrases with a length of ``step``, by the ``part_bits``
+    top bits of their hashes: ``part``, ``mass``, ``keys`` and ``counts``.
+
+    A task adds up its chunks while their phrases are few enough to keep, so a
+    phrase that many chunks hold is passed on once.
+    """
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        kept = none
+        for chunk in chunks(batches):
+            kept = totals([kept, of_chunk(chunk)])
+            if len(kept[0]) > KEPT:
+                yield from by_part(*kept)
+                kept = none
+        if len(kept[0]):
+            yield from by_part(*kept)
+
+    def of_chunk(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        # Half of the hash is more than the filter holds. If phrases share it, they survive together.
+        found = [(key >> np.uint64(32)).astype(np.uint32) for n, _, key in chunk.phrases(shared.value, step[0] - 1, step[1]) if n >= step[0]]
+        return np.unique(np.concatenate(found), return_counts=True)
+
+    def by_part(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        part = keys.astype(np.int64) >> (32 - part_bits)
+        used, starts = np.unique(part, return_index=True)
+        mass = np.add.reduceat(counts, starts)
+        pieces = [[x.tobytes() for x in np.split(a, starts[1:])] for a in (keys, counts)]
+        none = [None] * len(used)
+        # A partition's masses come before its summaries, as they set its capacity.
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(mass), pa.array(none, pa.binary()), pa.array(none, pa.binary())], SUMMARY)
+        for k in range(len(used)):
+            yield pa.RecordBatch.from_arrays([pa.array(used[k : k + 1]), pa.array([0]), *[pa.array(p[k : k + 1], pa.binary()) for p in pieces]], SUMMARY)
+
+    return texts.mapInArrow(of_task, "part long, mass long, keys binary, counts binary")
+
+
 def find_survivors(texts: DataFrame, threshold: int, parts: int, step: tuple[int, int], shared: Broadcast) -> np.ndarray:
     """The filter ``shared``, and in it all phrases with a length of ``step``
     that can occur ``threshold`` times. ``parts`` is a power of two."""
     part_bits = parts.bit_length() - 1
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            found = [key for n, _, key in chunk.phrases(shared.value, step[0] - 1, step[1]) if n >= step[0]]
-            # Half of the hash is more than the filter holds. If phrases share it, they survive together.
-            keys, counts = np.unique((np.concatenate(found) >> np.uint64(32)).astype(np.uint32), return_counts=True)
-            part = keys.astype(np.int64) >> (32 - part_bits)
-            used, starts = np.unique(part, return_index=True)
-            if not len(used):
-                continue
-            mass = np.add.reduceat(counts, starts)
-            pieces = [[x.tobytes() for x in np.split(a, starts[1:])] for a in (keys, counts)]
-            none = [None] * len(used)
-            # A partition's masses come before its summaries, as they set its capacity.
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(mass), pa.array(none, pa.binary()), pa.array(none, pa.binary())], SUMMARY)
-            for k in range(len(used)):
-                yield pa.RecordBatch.from_arrays([pa.array(used[k : k + 1]), pa.array([0]), *[pa.array(p[k : k + 1], pa.binary()) for p in pieces]], SUMMARY)
-
     def segment(part: int, summary: Summary) -> pa.RecordBatch:
         """The part's share of the filter."""
         size = 1 << (FILTER_BITS - part_bits)
@@ -191,7 +220,7 @@ def find_survivors(texts: DataFrame, threshold: int, parts: int, step: tuple[int
         if summary:
             yield segment(part, summary)
 
-    summaries = texts.mapInArrow(summarize, "part long, mass long, keys binary, counts binary")
+    summaries = summarize(texts, part_bits, step, shared)
     ordered = summaries.repartition(parts, "part").sortWithinPartitions("part", F.col("keys").isNotNull())
     bits = shared.value.copy()
     for row in ordered.mapInArrow(merge, "part long, bits binary").collect():  # the filter's size at most

@@ -53,6 +53,22 @@ def test_counts_add_up_over_chunks_of_one_task(spark):
     assert sorted(map(tuple, phrases.mine_phrases(table, 2000).collect())) == plain(rows, 2000, 2000)
 
 
+def test_each_task_passes_a_summary_of_all_its_chunks(spark):
+    long = "w" * 3000
+    texts = spark.createDataFrame([("x", f"{long} {long}b end. ".encode() * 1100)] * 4, "lang string, text binary").coalesce(1)
+    none = spark.sparkContext.broadcast(np.zeros(1 << (phrases.FILTER_BITS - 3), np.uint8))
+    rows = phrases.summarize(texts, 6, (1, 1), none).collect()
+    counts = [np.frombuffer(row["counts"], np.int64).tolist() for row in rows if row["counts"]]
+    assert sorted(sum(counts, [])) == [4400] * 3
+    assert sum(row["mass"] for row in rows) == 3 * 4400
+
+
+def test_totals_have_each_key_once():
+    none, some = (np.zeros(0, np.uint32), np.zeros(0, np.int64)), (np.array([0, 5, 2**32 - 1], np.uint32), np.array([1, 2, 3]))
+    for pieces, want in (([none, none], []), ([none, some], [(0, 1), (5, 2), (2**32 - 1, 3)]), ([some, some], [(0, 2), (5, 4), (2**32 - 1, 6)])):
+        assert list(zip(*map(np.ndarray.tolist, phrases.totals(pieces)))) == want
+
+
 def test_each_core_passes_a_phrase_on_once(spark):
     cores = spark.sparkContext.defaultParallelism
     rows = [("x", b"one two three. four")] * (40 * cores)
