@@ -27,7 +27,7 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.min("event_time").alias("first"), F.max("event_time").alias("last"),
         F.count(F.lit(1)).alias("actions"), F.sum("point_spent").alias("spent"),
     )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
+    in_order = Window.partitionBy("user_id").orderBy("first")
     goes_on = F.col("first") <= F.lag("last").over(in_order) + F.make_dt_interval(mins=F.lit(gap_minutes))
     starts = slots.withColumn("starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
     numbered = starts.withColumn("visit", F.sum("starts").over(in_order))

@@ -27,6 +27,11 @@ def test_sessions_break_after_more_than_the_gap(spark):
     }
 
 
+def test_visits_are_put_in_order_without_the_slot(spark):
+    plan = user_sessions(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS first#" in plan and "AS slot#" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_forecast_beats_one_guess_for_everyone(spark, scale):
     events = spark.read.parquet(f"{data_dir()}/{scale}/user_events.parquet")
