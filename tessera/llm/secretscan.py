op5_secrets: send a filter of the candidates to the texts, not the texts to the candidates

Symptom: op5_secrets shuffles more than it reads.
Evidence: every text was shuffled and sorted for the join with the few documents that the trigram index picks; that exchange wrote 567 of the 575 MB on an input of 0.51 GB.
Fix: the picked documents are marked in a bitmap of fixed size (8 MB at most), which is broadcast; texts are searched where they are read. A text that is marked by chance is searched in vain, so results stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 427 -> 408 s, shuffle 0.70 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1 -> 34 MB; at 6 GB of input CPU 2658 -> 2666 s, shuffle 6.98 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 41 -> 46 s, peak JVM execution memory of a task 6 -> 102 MB; with hot keys, at 0.6 GB of input CPU 293 -> 264 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1 -> 34 MB.

@@ -2,9 +2,10 @@
 
 Each rule's pattern yields the trigrams that a match must contain. The index
 lists, for each of these trigrams, the documents that have it. Intersecting
-the lists gives the few documents in which a rule can match at all, and only
-they are searched with its pattern. A rule that needs no trigram searches
-every text.
+the lists gives the few documents in which a rule can match at all. A filter of
+fixed size takes them back to the texts, so these are never shuffled, and only
+texts that it holds are searched with the patterns. A rule that needs no
+trigram searches every text.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ RULES = (
 BASE = ("assign", "access", "hex")
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 BLOCK = 50_000
+FILTER_BITS = 26  # the filter of candidates takes 2**FILTER_BITS bits; raise it for corpora of many terabytes
+PIECE_BITS = 15  # a piece of it has 2**PIECE_BITS bits, as bitmap_construct_agg makes them
 
 
 def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
@@ -77,8 +80,7 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
 
 
 def candidates(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents (``key``) that hold the trigrams of at least one rule, with
-    the ``kinds`` of those rules.
+    """The documents (``key``) that hold the trigrams of at least one rule.
 
     ``documents`` has ``key``, a hash of the row, and ``text``. Postings are
     cut into blocks of about ``BLOCK`` documents, so a common trigram doesn't
@@ -87,7 +89,7 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     grams = sorted(set().union(*[own for query in queries.values() for own in query]))
     if not grams:
-        return documents.select("key", F.array().cast("array<string>").alias("kinds")).limit(0)
+        return documents.select("key").limit(0)
     seen = Observation()
     present = let(F.lower("text"), lambda t: F.filter(F.array(*map(F.lit, grams)), lambda g: F.contains(t, g)))
     postings = (
@@ -101,15 +103,27 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     index = postings.groupBy(F.pmod("key", F.lit(blocks)).alias("block")).agg(*lists)
     column = {g: F.col(f"g{i}") for i, g in enumerate(grams)}
 
-    def hits(kind: str) -> Column:
-        lists = [reduce(F.array_intersect, [column[g] for g in sorted(own)]) for own in queries[kind]]
-        return F.transform(reduce(F.array_union, lists), lambda key: F.struct(key.alias("key"), F.lit(kind).alias("kind")))
+    hits = [reduce(F.array_intersect, [column[g] for g in sorted(own)]) for query in queries.values() for own in query]
+    return index.select(F.explode(reduce(F.array_union, hits)).alias("key"))
 
-    return (
-        index.select(F.explode(F.concat(*map(hits, queries))).alias("hit"))
-        .groupBy(F.col("hit.key").alias("key"))
-        .agg(F.collect_set("hit.kind").alias("kinds"))
-    )
+
+def piece_and_bit(key: Column) -> tuple[Column, Column]:
+    """Where the filter marks a key: the number of the piece and of the bit in it."""
+    piece = F.pmod(F.shiftright(key, PIECE_BITS), F.lit(1 << (FILTER_BITS - PIECE_BITS)))
+    return piece, F.pmod(key, F.lit(1 << PIECE_BITS)).cast("int")
+
+
+def key_filter(keys: DataFrame) -> DataFrame:
+    """A filter that holds every ``key``, and few others: its pieces (``piece``,
+    ``bits``). However many keys there are, it takes ``2**FILTER_BITS`` bits at most."""
+    piece, bit = piece_and_bit(F.col("key"))
+    return keys.groupBy(piece.alias("piece")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+
+
+def is_set(bits: Column, bit: Column) -> Column:
+    """Whether a piece of the filter has a bit set. Null if there is no such piece."""
+    byte = F.conv(F.hex(F.substring(bits, F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, bit % 8) == 1
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, whole: bool = False) -> DataFrame:
@@ -123,17 +137,17 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, whole: b
     checkpoint_root(documents.sparkSession)
     text = F.col("text").cast("string")
     keyed = documents.select(document(documents, whole), text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
-    may = candidates(keyed.select("key", "text"), rules).withColumnRenamed("key", "found_key")
-    text = F.coalesce("text", F.lit(""))
+    piece, bit = piece_and_bit(F.col("key"))
+    held = key_filter(candidates(keyed.select("key", "text"), rules))
+    marked = keyed.join(F.broadcast(held), piece == F.col("piece"), "left").select("document", "text", is_set(F.col("bits"), bit).alias("may_match"))
+    text, none = F.coalesce("text", F.lit("")), F.array().cast(SPANS)
     own = [
         rule_spans(text, rule, rank)
         if trigram_query(rule.pattern) is None
-        else F.when(F.array_contains("kinds", rule.kind), rule_spans(text, rule, rank)).otherwise(F.array().cast(SPANS))
+        else F.when(F.col("may_match"), rule_spans(text, rule, rank)).otherwise(none)
         for rank, rule in enumerate(rules)
     ]
-    return keyed.join(may, F.col("key") == F.col("found_key"), "left").select(
-        "document", "text", F.sort_array(F.concat(*own)).alias("spans")
-    )
+    return marked.select("document", "text", F.sort_array(F.concat(*own)).alias("spans"))
 
 
 def mask(text: Column, spans: Column, mark: str = "[secret]") -> Column:

@@ -66,6 +66,27 @@ def test_secrets_equal_plain_search(spark, documents, no_documents):
     assert secretscan.find_secrets(no_documents).count() == 0
 
 
+def test_texts_stay_where_they_are(spark):
+    # The credentials are made up for the test.
+    rows = [(i, f"AKIA{'ABCDEFGH12345678' * (i % 3)} text") for i in range(200)] + [(None, None), (7, None)]
+    placed = spark.createDataFrame(rows, "doc_id long, text string").repartition(5).withColumn("part", F.spark_partition_id()).checkpoint()
+    found = secretscan.find_secrets(placed, whole=True).select("document.*", "spans", F.spark_partition_id().alias("now")).collect()
+    assert len(found) == len(rows) and all(row["part"] == row["now"] for row in found)
+    assert sum(len(row["spans"]) for row in found) == sum(i % 3 > 0 for i in range(200))
+
+
+def test_filter_holds_its_keys_and_few_others(spark):
+    keys = spark.range(-3000, 3000).select("id", F.xxhash64("id").alias("key"))
+    edges = spark.createDataFrame([(0, k) for k in (0, -1, 2**63 - 1, -(2**63), 2**15, 7)], "id long, key long")
+    pieces = secretscan.key_filter(keys.filter("id < 0").union(edges).select("key"))
+    piece, bit = secretscan.piece_and_bit(F.col("key"))
+    held = F.coalesce(secretscan.is_set(F.col("bits"), bit), F.lit(False)).alias("held")
+    rows = keys.union(edges).join(pieces, piece == F.col("piece"), "left").select("id", "key", held).collect()
+    wanted = {row["key"] for row in edges.collect()}
+    assert all(row["held"] for row in rows if row["id"] < 0 or row["key"] in wanted)
+    assert sum(row["held"] for row in rows) < 3000 + len(wanted) + 10
+
+
 def test_masked_text_has_no_secret(documents):
     found = secretscan.find_secrets(documents).select("text", secretscan.mask(F.col("text"), F.col("spans")).alias("masked"), "spans")
     for row in found.collect():
